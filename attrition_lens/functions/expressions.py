@@ -50,16 +50,19 @@ def truncate_to_long(col: Column | str) -> Column:
     return c.cast("double").cast("long")
 
 
-def number_text(col: Column | str, max_decimals: int = 17) -> Column:
+def number_text(col: Column | str, max_decimals: int = 6) -> Column:
     """The shortest plain decimal text that reads back to the same double.
 
     At least one digit follows the point and there is no exponent and no
     thousands separator: 40.0, 14.37, 79600.0.  The shortest form is found
-    by trying 1, 2, ... decimals and keeping the first that round-trips.
+    by trying 1, 2, ... ``max_decimals`` decimals and keeping the first that
+    round-trips; beyond that the 17-decimal form is written without its
+    trailing zeros.
     """
     c = (F.col(col) if isinstance(col, str) else col).cast("double")
-    result = F.format_string(f"%.{max_decimals}f", c)
-    for d in range(max_decimals - 1, 0, -1):
+    result = F.regexp_replace(F.format_string("%.17f", c), "(\\.[0-9]*?)0+$", "$1")
+    result = F.regexp_replace(result, "\\.$", ".0")
+    for d in range(max_decimals, 0, -1):
         text = F.format_string(f"%.{d}f", c)
         result = F.when(text.cast("double") == c, text).otherwise(result)
     return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string")).otherwise(result)

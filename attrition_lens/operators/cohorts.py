@@ -71,19 +71,22 @@ def cohort_rows(df: DataFrame, cohort: Cohort) -> DataFrame:
     return df.where(cohort.predicate())
 
 
-def default_cohort_predicate(df: DataFrame) -> Column:
+def default_cohort_predicate(df: DataFrame, bounds: DataFrame | None = None) -> Column:
     """The dashboard's untouched sliders: each range from the truncated min to
     the truncated max of the column, every Department and Gender kept.
 
-    The bounds are scalar subqueries, evaluated once on the cluster, so no
-    value is fetched to the driver.  A fractional top value above its
-    truncation falls out, as the sliders' integer ends imply.
+    ``bounds`` is a :func:`facet_bounds` table of ``df`` if one is at hand;
+    otherwise it is computed.  The ends are scalar subqueries over that
+    three-row table, evaluated on the cluster, so nothing is fetched to the
+    driver.  A fractional top value above its truncation falls out, as the
+    sliders' integer ends imply.
     """
+    bounds = bounds if bounds is not None else facet_bounds(df)
     cond = F.lit(True)
     for name in (S.AGE, S.SALARY, S.EXPERIENCE):
-        bounds = df.agg(F.min(name).alias("lo"), F.max(name).alias("hi"))
-        lo = bounds.select(truncate_to_long("lo")).scalar()
-        hi = bounds.select(truncate_to_long("hi")).scalar()
+        row = bounds.where(F.col("column_name") == name)
+        lo = row.select(F.max("min_int")).scalar()
+        hi = row.select(F.max("max_int")).scalar()
         cond = cond & F.col(name).between(lo, hi)
     return cond
 

@@ -76,7 +76,11 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence
         lo = vals.agg(F.min("_v")).scalar()
         hi = vals.agg(F.max("_v")).scalar()
         lo_e, hi_e = effective_bounds(lo, hi)
-        binned = vals.select(*by, bin_index(F.col("_v"), lo_e, hi_e, bins).alias("bin"), "_w")
+        # Bounds become columns first, so the bin expression refers to them
+        # instead of repeating the subquery expressions once per edge.
+        bounded = vals.select(*by, "_v", "_w", lo_e.alias("_lo"), hi_e.alias("_hi"))
+        binned = bounded.select(
+            *by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_w")
         if by:
             keyset = groups.select(*by) if groups is not None else binned.select(*by).distinct()
             grid = keyset.select(*by, lo_e.alias("_lo"), hi_e.alias("_hi"))
