@@ -88,22 +88,26 @@ def box_summary(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.A
     """One row per group: n, q1, median, q3, whiskers and outlier counts.
 
     Whiskers and outlier counts are conditional aggregates over the distinct
-    ``(group, value, n)`` table joined to each group's fences (one row per
-    group, which AQE broadcasts), so the detail rows are read once.
+    ``(group, value, n)`` table joined to each group's fences, so the detail
+    rows are read once.  The fence table has one row per group and is
+    broadcast: box summaries are meant for categorical groupings (a class, a
+    department, a site, a saved filter), whose count is small next to the
+    rows.
     """
     by = list(by)
     dist = value_counts(df, measure, by, weight)
     q = quartiles(df, measure, by, weight, approx, dist=dist)
     f = fences(q, by)
     v, n = F.col("_v"), F.col("_n")
-    joined = dist.join(f.select(*by, "q1", "q3", "_lo_fence", "_hi_fence"), by)
+    # One row per group: the fences are broadcast to the (group, value) rows.
+    joined = dist.join(F.broadcast(f.select(*by, "q1", "q3", "_lo_fence", "_hi_fence")), by)
     tails = joined.groupBy(*by).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_wh"),
         F.sum(F.when(v < F.col("_lo_fence"), n).otherwise(0)).cast("long").alias("n_low_outliers"),
         F.sum(F.when(v > F.col("_hi_fence"), n).otherwise(0)).cast("long").alias("n_high_outliers"),
     )
-    out = f.join(tails, by)
+    out = F.broadcast(f).join(tails, by)
     cols = [*by, F.col("n").cast("long").alias("n"), "q1", "median", "q3"]
     if whiskers:
         cols += [F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
@@ -117,14 +121,14 @@ def box_outliers(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.
     """The rows a box plot draws beyond its whiskers, with the side they lie on.
 
     The fences (one row per group) are computed from the distinct values and
-    joined back to the detail rows; AQE turns that into a broadcast join, so
-    the detail rows stream through once without a shuffle.
+    broadcast to the detail rows, which stream through once without a
+    shuffle.
     """
     by = list(by)
     f = fences(quartiles(df, measure, by), by).select(*by, "_lo_fence", "_hi_fence")
     m = F.col(measure)
     side = (F.when(m < F.col("_lo_fence"), F.lit("low"))
             .when(m > F.col("_hi_fence"), F.lit("high")))
-    return (df.join(f, by)
+    return (df.join(F.broadcast(f), by)
             .select(key, *by, m.alias(measure), side.alias("side"))
             .where(F.col("side").isNotNull()))

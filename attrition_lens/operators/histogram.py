@@ -69,7 +69,8 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence
         bounds = keyset.join(stats, by, "left")
         lo_e, hi_e = effective_bounds(F.col("_lo"), F.col("_hi"))
         bounds = bounds.select(*by, lo_e.alias("_lo"), hi_e.alias("_hi"))
-        binned = vals.join(bounds, by).select(
+        # One row per group (the reported groups), broadcast to the values.
+        binned = vals.join(F.broadcast(bounds), by).select(
             *by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_w")
         grid = bounds
     else:

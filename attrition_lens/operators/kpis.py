@@ -16,18 +16,21 @@ KPI_COLUMNS = ["total_employees", "employees_left", "attrition_rate", "avg_salar
 
 
 def kpi_aggregates(target: str = S.ATTRITION, positive: str = S.LEAVER,
-                   measure: str = S.SALARY, weight: str | None = None) -> list[Column]:
+                   measure: str = S.SALARY, weight: str | None = None,
+                   measure_sum: str | None = None) -> list[Column]:
     """Partial-aggregable sums from which the figures are derived.
 
     With ``weight`` each input row stands for that many records (a
     pre-aggregated cube); the figures are the same as over the records.
+    ``measure_sum`` names a column already holding the measure's sum per row.
     """
     w = F.col(weight) if weight else F.lit(1)
     leaver = F.col(target) == F.lit(positive)
+    total = F.col(measure_sum) if measure_sum else F.col(measure) * w
     return [
         F.sum(w).cast("long").alias("_n"),
         F.sum(F.when(leaver, w).otherwise(0)).cast("long").alias("_left"),
-        F.sum(F.col(measure) * w).alias("_salary_sum"),
+        F.sum(total).alias("_salary_sum"),
     ]
 
 

@@ -82,19 +82,23 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """The whole dashboard for every saved filter state over one cleaned base.
 
-    The cube of filtered columns is matched to the filters once and written;
-    every per-filter table is a weighted aggregate over that written match.
+    The cube of filtered columns (exact and salary-banded) is matched to the
+    filters once and written; every per-filter table is a weighted aggregate
+    over one of those written matches.
     Returns the per-filter KPIs with tile labels.
     """
     out = out_dir or new_job_dir(spark, "dashboard_refresh_by_filter")
     filters = read_cohort_filters(spark, base_dir)
     clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
-    matched = _materialize(spark, SF.match_filters(SF.staff_cube(clean), filters), f"{out}/_matched")
-    _write(FR.class_shares_by_filter(matched), f"{out}/class_shares")
-    _write(FR.crosstab_by_filter(matched), f"{out}/department_crosstab")
-    _write(FR.age_histogram_by_filter(matched, filters), f"{out}/age_histogram")
-    _write(FR.salary_box_by_filter(matched), f"{out}/salary_box")
-    _write(FR.correlation_by_filter(matched, filters), f"{out}/correlation_matrix")
-    _write(FR.points_by_filter(matched), f"{out}/experience_salary_points")
-    figures = kpis.with_kpi_labels(FR.kpis_by_filter(matched, filters))
+    cube = _materialize(spark, SF.staff_cube(clean), f"{out}/_cube")
+    banded = _materialize(spark, SF.banded_cube(cube, filters), f"{out}/_banded_cube")
+    exact = _materialize(spark, SF.match_filters(cube, filters), f"{out}/_matched")
+    summed = _materialize(spark, SF.match_filters(banded, filters), f"{out}/_matched_banded")
+    _write(FR.class_shares_by_filter(summed), f"{out}/class_shares")
+    _write(FR.crosstab_by_filter(summed), f"{out}/department_crosstab")
+    _write(FR.age_histogram_by_filter(summed, filters), f"{out}/age_histogram")
+    _write(FR.correlation_by_filter(summed, filters), f"{out}/correlation_matrix")
+    _write(FR.salary_box_by_filter(exact), f"{out}/salary_box")
+    _write(FR.points_by_filter(exact), f"{out}/experience_salary_points")
+    figures = kpis.with_kpi_labels(FR.kpis_by_filter(summed, filters))
     return _materialize(spark, figures, f"{out}/kpis")

@@ -11,12 +11,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "attrition_lens",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the operators expect.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned
     at run time.  ``checkpoint_dir`` is applied only when the cluster has not
-    named one already.
+    named one already.  ``driver_memory`` matters in local mode, where the
+    driver also runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "attrition_lens",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     return spark
 

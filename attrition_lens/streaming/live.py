@@ -136,7 +136,7 @@ def live_cohort_kpis_by_filter(spark: SparkSession, staff_path: str, filters: Da
     out = f"{out_dir}/result"
 
     def finish(batch: DataFrame) -> DataFrame:
-        return kpis_by_filter(SF.match_filters(batch, filters), filters)
+        return kpis_by_filter(SF.match_filters(SF.banded_cube(batch, filters), filters), filters)
 
     _run(start_stream(cube, out_dir, _overwrite(out, finish)))
     return _result(spark, out, lambda: finish(
