@@ -64,8 +64,9 @@ def latest_delivery(lines: DataFrame) -> DataFrame:
     without its carriage return, and without a byte-order mark on line 1.
     """
     latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    kept = lines.join(latest, ["file_name", "received_at"], "left_semi") \
-                .dropDuplicates(["file_name", "line_no", "received_at"])
+    # Copies of a line are equal in every column, so a plain distinct (a hash
+    # aggregate on the four columns) removes them.
+    kept = lines.join(latest, ["file_name", "received_at"], "left_semi").distinct()
     text = F.regexp_replace(F.col("line"), "\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
     return kept.withColumn("text", text)
@@ -76,29 +77,54 @@ def _fields(text: Column) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
 
 
+def _position_column(column: str) -> str:
+    return f"_pos_{column}"
+
+
 def headers(latest: DataFrame) -> DataFrame:
-    """One row per file: its header fields and whether it names all ten columns."""
+    """One row per file: its header fields, whether it names all ten columns,
+    and the (1-based) position of each of the ten columns in it (0 if absent).
+
+    Positions are found once per file here, so each data line only indexes
+    into its fields.
+    """
     h = latest.where(F.col("line_no") == 1).select("file_name", _fields(F.col("text")).alias("header"))
-    ok = F.lit(True)
-    for c in S.STAFF_COLUMNS:
-        ok = ok & F.array_contains(F.col("header"), c)
-    return h.withColumn("header_ok", F.coalesce(ok, F.lit(False)))
+    positions = [F.coalesce(F.array_position(F.col("header"), c), F.lit(0)).cast("int")
+                 .alias(_position_column(c)) for c in S.STAFF_COLUMNS]
+    # One compact test (all ten names among the header's fields), so that
+    # when the optimizer pushes it down to the scan the header is split once.
+    required = F.array(*[F.lit(c) for c in S.STAFF_COLUMNS])
+    ok = F.size(F.array_intersect(F.col("header"), required)) == len(S.STAFF_COLUMNS)
+    return h.select("file_name", "header", *positions, ok.alias("header_ok"))
+
 
+# Above this many delivered files the per-file header table is joined with
+# a shuffle instead of being broadcast to the data lines.
+BROADCAST_FILE_LIMIT = 200_000
 
-def data_lines(latest: DataFrame) -> DataFrame:
+
+def data_lines(latest: DataFrame, broadcast_headers: bool | None = None) -> DataFrame:
     """Non-blank lines after the header, with their split fields and header.
 
-    Joined to the per-file header table on ``file_name``; AQE broadcasts the
-    header table when it is small and otherwise shuffles both sides.
+    Joined to the per-file header table (one row per file) on ``file_name``.
+    The header table is broadcast when the number of files is within
+    :data:`BROADCAST_FILE_LIMIT`, checked by counting the files; beyond that
+    both sides are shuffled and AQE splits a file with a large share of the
+    lines.  Broadcasting also keeps the header parsing out of the data lines'
+    generated code.
     """
     body = latest.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
+    hdr = headers(latest)
+    if broadcast_headers is None:
+        broadcast_headers = latest.select("file_name").distinct().count() <= BROADCAST_FILE_LIMIT
+    hdr = F.broadcast(hdr) if broadcast_headers else hdr
     return body.select("file_name", "line_no", "received_at", _fields(F.col("text")).alias("fields")) \
-               .join(headers(latest), "file_name")
+               .join(hdr, "file_name")
 
 
 def field_of(column: str) -> Column:
     """The raw text of a header column in a data line; null when absent."""
-    pos = F.array_position(F.col("header"), column).cast("int")
+    pos = F.col(_position_column(column))
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
