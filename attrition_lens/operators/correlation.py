@@ -105,11 +105,16 @@ def correlation_from_moments(moments: DataFrame, columns: Sequence[str] = tuple(
 
 
 def weighted_centres(df: DataFrame, columns: Sequence[str], weight: str | None) -> list[Column]:
-    """Overall (weighted) means as scalar subqueries, used to centre moments."""
+    """Overall (weighted) means, used to centre moments.
+
+    One scalar subquery returns all means as a struct; Spark evaluates it
+    once and reuses it for every reference.
+    """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    total = df.agg(F.sum(w)).scalar()
-    return [F.coalesce(df.agg(F.sum(F.col(c).cast("double") * w)).scalar() / total, F.lit(0.0))
-            for c in columns]
+    means = df.agg(F.struct(*[
+        F.try_divide(F.sum(F.col(c).cast("double") * w), F.sum(w)).alias(f"m{i}")
+        for i, c in enumerate(columns)])).scalar()
+    return [F.coalesce(means.getField(f"m{i}"), F.lit(0.0)) for i in range(len(columns))]
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = tuple(S.MEASURES),

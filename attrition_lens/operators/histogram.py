@@ -74,9 +74,9 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence
             *by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_w")
         grid = bounds
     else:
-        lo = vals.agg(F.min("_v")).scalar()
-        hi = vals.agg(F.max("_v")).scalar()
-        lo_e, hi_e = effective_bounds(lo, hi)
+        # One scalar subquery yields both bounds; Spark reuses it for each use.
+        span = vals.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+        lo_e, hi_e = effective_bounds(span.getField("lo"), span.getField("hi"))
         # Bounds become columns first, so the bin expression refers to them
         # instead of repeating the subquery expressions once per edge.
         bounded = vals.select(*by, "_v", "_w", lo_e.alias("_lo"), hi_e.alias("_hi"))

@@ -91,9 +91,15 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
     filters = read_cohort_filters(spark, base_dir)
     clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
     cube = _materialize(spark, SF.staff_cube(clean), f"{out}/_cube")
-    banded = _materialize(spark, SF.banded_cube(cube, filters), f"{out}/_banded_cube")
-    exact = _materialize(spark, SF.match_filters(cube, filters), f"{out}/_matched")
-    summed = _materialize(spark, SF.match_filters(banded, filters), f"{out}/_matched_banded")
+    few = SF.banding_possible(filters)
+    exact = _materialize(spark, SF.match_filters(cube, filters, broadcast=few), f"{out}/_matched")
+    if few:
+        bounds = SF.salary_bounds(filters)
+        banded = _materialize(spark, SF.banded_cube(cube, filters, bounds), f"{out}/_banded_cube")
+        summed = _materialize(spark, SF.match_filters(banded, filters, broadcast=few,
+                                                      bounds=bounds), f"{out}/_matched_banded")
+    else:
+        summed = exact
     _write(FR.class_shares_by_filter(summed), f"{out}/class_shares")
     _write(FR.crosstab_by_filter(summed), f"{out}/department_crosstab")
     _write(FR.age_histogram_by_filter(summed, filters), f"{out}/age_histogram")

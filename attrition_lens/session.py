@@ -61,3 +61,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and gives later stages a columnar, vectorized scan
+    with exact size statistics.
+    """
+    spark = df.sparkSession
+    path = new_job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

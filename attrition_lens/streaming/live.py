@@ -135,8 +135,15 @@ def live_cohort_kpis_by_filter(spark: SparkSession, staff_path: str, filters: Da
     cube = SF.staff_cube(_staff_stream(spark, staff_path, files_per_trigger))
     out = f"{out_dir}/result"
 
+    few = SF.banding_possible(filters)
+    bounds = SF.salary_bounds(filters) if few else None
+
     def finish(batch: DataFrame) -> DataFrame:
-        return kpis_by_filter(SF.match_filters(SF.banded_cube(batch, filters), filters), filters)
+        if bounds is None:
+            return kpis_by_filter(SF.match_filters(batch, filters, broadcast=few), filters)
+        banded = SF.banded_cube(batch, filters, bounds, moments=False)
+        return kpis_by_filter(SF.match_filters(banded, filters, broadcast=few, bounds=bounds),
+                              filters)
 
     _run(start_stream(cube, out_dir, _overwrite(out, finish)))
     return _result(spark, out, lambda: finish(
