@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrition_lens import schema as S
 from attrition_lens.functions.expressions import is_complete
@@ -32,3 +33,51 @@ def cleaning_summary(df: DataFrame, measure: str = S.SALARY) -> DataFrame:
         F.count_if(~complete).alias("dropped_rows"),
         F.count_if(missing_measure).alias("null_salary_rows"),
     )
+
+
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def numeric_text_votes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per string column, how many values are not integers and not decimals.
+
+    One aggregate pass with two conditional counts per column.  A value
+    parses only if it is plain text of a number: surrounding spaces, ``NA``,
+    ``NaN``, ``Infinity``, thousands separators and type suffixes fail (the
+    regular expressions guard the casts, which would accept some of those).
+    """
+    aggs = []
+    for c in columns:
+        v = F.col(c)
+        is_int = v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
+        is_dec = v.rlike(DECIMAL_TEXT) & v.try_cast("double").isNotNull()
+        aggs += [F.count(v).alias(f"{c}__values"),
+                 F.count_if(v.isNotNull() & ~is_int).alias(f"{c}__not_long"),
+                 F.count_if(v.isNotNull() & ~is_dec).alias(f"{c}__not_double")]
+    return df.agg(*aggs)
+
+
+def coerce_numeric(df: DataFrame) -> DataFrame:
+    """Make each string column numeric when every one of its values parses.
+
+    All or nothing per column: ``bigint`` when every value is an integer,
+    else ``double`` when every value is a decimal number, else the column is
+    left as text.  Numeric columns keep their type and a column without
+    values stays text.  Runs one aggregate job before returning (the schema
+    depends on the data).
+    """
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not strings:
+        return df
+    votes = numeric_text_votes(df, strings).first()
+    casts = {}
+    for c in strings:
+        if votes[f"{c}__values"] == 0:
+            continue
+        if votes[f"{c}__not_long"] == 0:
+            casts[c] = "bigint"
+        elif votes[f"{c}__not_double"] == 0:
+            casts[c] = "double"
+    return df.select(*[F.col(f"`{f.name}`").try_cast(casts[f.name]).alias(f.name)
+                       if f.name in casts else F.col(f"`{f.name}`") for f in df.schema.fields])
