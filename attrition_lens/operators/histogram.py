@@ -60,7 +60,10 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence
     """
     by = list(by)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    vals = df.select(*by, F.col(column).cast("double").alias("_v"), w.alias("_w"))
+    # Distinct values with their multiplicity (combined map-side): the bounds
+    # and the bins both read this one shuffle, so the rows are scanned once.
+    vals = (df.select(*by, F.col(column).cast("double").alias("_v"), w.alias("_w"))
+            .groupBy(*by, "_v").agg(F.sum("_w").alias("_w")))
     spark = df.sparkSession
 
     if edges_per_group and by:
