@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 from attrition_lens.operators import classes, cleaning, kpis
-from attrition_lens.operators import saved_filters as SF
 from attrition_lens.plans import saved_filter_reports as FR
 from attrition_lens.sources import export_files as X
 from attrition_lens.sources.tables import read_cohort_filters, read_staff
@@ -65,7 +64,7 @@ def test_live_kpis_by_filter_match_batch(spark, sf001, tmp_path):
 def test_export_ingest_keeps_latest_delivery_in_any_order(spark, tmp_path):
     t0, t1 = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 9)
     # Invented deliveries: the file is sent twice; the later copy raises a salary.
-    early = [(f"f.csv", 1, HEADER, t0), ("f.csv", 2, "1,30,Female,Sales,Analyst,3,Bachelor,Austin,50000,No", t0)]
+    early = [("f.csv", 1, HEADER, t0), ("f.csv", 2, "1,30,Female,Sales,Analyst,3,Bachelor,Austin,50000,No", t0)]
     late = [("f.csv", 1, HEADER, t1), ("f.csv", 2, "1,30,Female,Sales,Analyst,3,Bachelor,Austin,57000,No", t1),
             ("f.csv", 3, "2,41,Male,HR,Analyst,9,Master,Boston,61000,Yes", t1)]
     other = [("g.csv", 1, HEADER, t0), ("g.csv", 2, "3,29,Female,HR,Analyst,2,Master,Boston,45000,No", t0)]
