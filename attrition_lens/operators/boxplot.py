@@ -7,20 +7,22 @@ beyond the fences.
 
 Exact quartiles work on the distinct values of each group with their
 multiplicities: the rows are first combined map-side to ``(group, value, n)``
-and Spark's ``percentile`` takes the multiplicity as its frequency, so a
-group's memory grows with its distinct values, not its rows.  The approximate
-variant uses ``percentile_approx`` (a bounded-size sketch) for continuous or
-very large measures.
+and the values at the wanted ranks are found by iterative histogram
+narrowing (:mod:`attrition_lens.operators.quantiles`), so no task ever holds
+a whole group, however hot.  The approximate variant uses
+``percentile_approx`` (a bounded-size sketch) on rows; on weighted rows (a
+cube) it picks the nearest-rank value by the same narrowing.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
+from attrition_lens.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER_IQR = 1.5
@@ -35,26 +37,6 @@ def value_counts(df: DataFrame, measure: str, by: Sequence[str],
             .groupBy(*by, "_v").agg(F.sum("_w").alias("_n")))
 
 
-def _ranked_quartiles(dist: DataFrame, by: list[str]) -> DataFrame:
-    """Quartiles as actual values of the group (nearest rank), from counts.
-
-    Used for approximate quartiles of weighted input, where no sketch takes
-    weights: the value whose rank range covers ``round(p * (n - 1))``.  The
-    window sees one group's distinct values, not its rows.
-    """
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = dist.withColumn("_cum", F.sum("_n").over(w)) \
-                 .withColumn("_total", F.sum("_n").over(Window.partitionBy(*by)))
-    picks = []
-    for idx, p in enumerate(QUARTILES):
-        target = F.round(F.lit(p) * (F.col("_total") - 1)).cast("long")
-        hit = (F.col("_cum") - F.col("_n") <= target) & (target <= F.col("_cum") - 1)
-        picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"_q{idx}"))
-    return (ranked.groupBy(*by)
-            .agg(F.max("_total").cast("long").alias("n"), *picks)
-            .select(*by, "n", F.array("_q0", "_q1", "_q2").alias("_q")))
-
-
 def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
               weight: str | None = None, approx: bool = False,
               dist: DataFrame | None = None) -> DataFrame:
@@ -66,11 +48,7 @@ def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATT
             F.percentile_approx(F.col(measure).cast("double"), QUARTILES,
                                 APPROX_ACCURACY).alias("_q"))
     dist = dist if dist is not None else value_counts(df, measure, by, weight)
-    if approx:
-        return _ranked_quartiles(dist, by)
-    return dist.groupBy(*by).agg(
-        F.sum("_n").cast("long").alias("n"),
-        F.expr(f"percentile(_v, array({', '.join(map(str, QUARTILES))}), _n)").alias("_q"))
+    return exact_quantiles(dist, by, QUARTILES, nearest=approx)
 
 
 def fences(q: DataFrame, by: Sequence[str]) -> DataFrame:
