@@ -291,15 +291,16 @@ def drop_incomplete_records(records: DataFrame, columns: Sequence[str]) -> DataF
     return records.where(cond)
 
 
-def numeric_coercion(lines: DataFrame) -> DataFrame:
+def numeric_coercion(lines: DataFrame, schema_rows: DataFrame | None = None) -> DataFrame:
     """Which text columns of the cleaned, inferred-type export become numbers.
 
     After dropping incomplete records, a string column becomes bigint when
     every remaining value is an optional sign and digits within 64 bits, else
     double when every value is a plain decimal with an optional exponent,
     else it stays string.  Numeric columns keep their inferred type.
+    ``schema_rows`` is the :func:`inferred_schema` result if already at hand.
     """
-    schema_rows = inferred_schema(lines)
+    schema_rows = inferred_schema(lines) if schema_rows is None else schema_rows
     types = schema_dict(schema_rows)
     clean = drop_incomplete_records(inferred_records(lines, types), list(types))
     strings = [c for c, t in types.items() if t == "string"]
@@ -322,10 +323,13 @@ def numeric_coercion(lines: DataFrame) -> DataFrame:
 def coerce_numeric_records(lines: DataFrame) -> DataFrame:
     """The cleaned inferred-type export with text columns converted where
     :func:`numeric_coercion` says every value parses."""
+    # The inferred schema is a few rows; fetch it once and reuse it as a table.
+    fetched = inferred_schema(lines).collect()
+    types = {r["column_name"]: r["data_type"] for r in fetched}
+    schema_rows = lines.sparkSession.createDataFrame(
+        [tuple(r) for r in fetched], "position int, column_name string, data_type string")
     decisions = {r["column_name"]: r["final_type"]
-                 for r in numeric_coercion(lines).orderBy("position").collect()}
-    schema_rows = inferred_schema(lines)
-    types = schema_dict(schema_rows)
+                 for r in numeric_coercion(lines, schema_rows).collect()}
     clean = drop_incomplete_records(inferred_records(lines, types), list(types))
     cols = ["file_name", "line_no"]
     for name, dtype in types.items():
