@@ -137,28 +137,40 @@ def typed(raw: Column, data_type: str) -> Column:
     return raw
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
+def typed_records(lines: DataFrame, with_delivery: bool = False) -> DataFrame:
     """Every data line of a well-headed file, typed with the employee schema.
 
     Incomplete records are kept; :func:`load_records` drops them.
+    ``with_delivery`` adds the delivery time (``received_at``) last.
     """
     data = data_lines(latest_delivery(lines)).where(F.col("header_ok"))
     cols = []
     for field in S.STAFF_SCHEMA.fields:
         dtype = NUMERIC_TYPES.get(field.name, "string")
         cols.append(typed(field_of(field.name), dtype).cast(field.dataType).alias(field.name))
+    if with_delivery:
+        cols.append(F.col("received_at"))
     return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
 
 
-def load_records(lines: DataFrame) -> DataFrame:
+def load_records(lines: DataFrame, with_delivery: bool = False) -> DataFrame:
     """Complete typed employee records of the latest delivery of each file."""
-    records = typed_records(lines)
+    records = typed_records(lines, with_delivery)
     cond = F.lit(True)
     for c in S.STAFF_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     return records.where(cond & ~F.isnan(F.col(S.SALARY)))
 
 
+def delivery_state(lines: DataFrame) -> DataFrame:
+    """Per file: its latest delivery time and whether that delivery's header
+    names the ten required columns."""
+    latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    hdr = headers(latest_delivery(lines)).select("file_name", "header_ok")
+    return latest.join(hdr, "file_name", "left").select(
+        "file_name", "received_at", F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"))
+
+
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` raw data records by (file_name, line_no), unparsed.
 

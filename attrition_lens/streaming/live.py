@@ -160,15 +160,23 @@ def ingest_exports(spark: SparkSession, lines_path: str, out_dir: str,
 
     Each micro-batch appends its lines to a landing table partitioned by
     (file_name, batch_id) (rewriting the same partitions on replay), then
-    rebuilds the records of just the files it touched from all their landed
-    lines: the latest delivery wins whatever the arrival order, each line
-    counts once, and the header is checked.  The records table is
-    partitioned by file_name and written with dynamic partition overwrite,
-    so a redelivered file replaces its own records and nothing else.
+    rebuilds just the files it touched from all their landed lines: the
+    latest delivery wins whatever the arrival order, each line counts once,
+    and the header is checked.  Two tables partitioned by file_name are
+    written with dynamic partition overwrite: ``records`` (complete typed
+    records with their delivery time) and ``files`` (each file's latest
+    delivery and header check).  The result serves the records of each
+    file's latest delivery when its header passed, so a redelivery that
+    fails the check, or whose lines are all incomplete, hides the older
+    records instead of leaving them in place.
     """
-    landing, records = f"{out_dir}/landing", f"{out_dir}/records"
+    landing, records, files = f"{out_dir}/landing", f"{out_dir}/records", f"{out_dir}/files"
     lines = stream_table(spark, lines_path, S.EXPORT_LINE_SCHEMA, files_per_trigger)
 
+    def overwrite_files(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(path))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -176,14 +184,17 @@ def ingest_exports(spark: SparkSession, lines_path: str, out_dir: str,
         touched = batch.select("file_name").distinct()
         landed = spark.read.parquet(landing).drop("batch_id") \
                       .join(touched, "file_name", "left_semi")
-        rebuilt = X.load_records(landed)
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(records))
+        overwrite_files(X.delivery_state(landed), files)
+        overwrite_files(X.load_records(landed, with_delivery=True), records)
 
     _run(start_stream(lines, out_dir, write, mode="append"))
     columns = ["file_name", "line_no", *S.STAFF_COLUMNS]
-    return _result(spark, records, lambda: X.load_records(
-        spark.createDataFrame([], S.EXPORT_LINE_SCHEMA))).select(*columns)
+    try:
+        current = spark.read.parquet(files).where(F.col("header_ok"))
+        stored = spark.read.parquet(records)
+    except Exception:
+        return X.load_records(spark.createDataFrame([], S.EXPORT_LINE_SCHEMA)).select(*columns)
+    return stored.join(current, ["file_name", "received_at"], "left_semi").select(*columns)
 
 
 # --- jobs over the tables under a base folder -----------------------------

@@ -77,3 +77,19 @@ def test_export_ingest_keeps_latest_delivery_in_any_order(spark, tmp_path):
     lines = spark.read.parquet(src)
     batch = sorted((r.file_name, r.line_no, r.Salary) for r in X.load_records(lines).collect())
     assert got == batch
+
+
+def test_failed_redelivery_hides_older_records(spark, tmp_path):
+    t0, t1, t2 = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 9), dt.datetime(2025, 1, 12)
+    # Invented deliveries of one file: a good one, then a bad header, then all lines incomplete.
+    good = [("f.csv", 1, HEADER, t0), ("f.csv", 2, "1,30,Female,Sales,Analyst,3,Bachelor,Austin,50000,No", t0)]
+    bad_header = [("f.csv", 1, "id,age", t1), ("f.csv", 2, "1,30", t1)]
+    incomplete = [("f.csv", 1, HEADER, t2), ("f.csv", 2, "1,30,Female,Sales", t2)]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame(good, S.EXPORT_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    assert live.ingest_exports(spark, src, out).count() == 1
+    spark.createDataFrame(bad_header, S.EXPORT_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    assert live.ingest_exports(spark, src, out).count() == 0
+    spark.createDataFrame(incomplete, S.EXPORT_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    assert live.ingest_exports(spark, src, out).count() == 0
+    assert X.load_records(spark.read.parquet(src)).count() == 0
