@@ -6,10 +6,13 @@ its fence, clamped so it never falls inside the box; outliers lie strictly
 beyond the fences.
 
 Exact quartiles work on the distinct values of each group with their
-multiplicities: the rows are first combined map-side to ``(group, value, n)``
-and the values at the wanted ranks are found by iterative histogram
-narrowing (:mod:`attrition_lens.operators.quantiles`), so no task ever holds
-a whole group, however hot.  The approximate variant uses
+multiplicities: the rows are first combined map-side to ``(group, value, n)``.
+When the widest group is checked to hold at most
+:data:`PERCENTILE_DISTINCT_LIMIT` distinct values, Spark's ``percentile``
+takes the multiplicity as its frequency (its per-group map is then of a
+proven size); beyond that, the values at the wanted ranks are found by
+iterative histogram narrowing (:mod:`attrition_lens.operators.quantiles`),
+so no task ever holds a whole group, however hot.  The approximate variant uses
 ``percentile_approx`` (a bounded-size sketch) on rows; on weighted rows (a
 cube) it picks the nearest-rank value by the same narrowing.
 """
@@ -25,6 +28,10 @@ from attrition_lens import schema as S
 from attrition_lens.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
+# Spark's exact ``percentile`` merges a group's distinct values into one map
+# in one task; it is used only when the widest group is checked to be within
+# this many distinct values, and histogram narrowing is used beyond it.
+PERCENTILE_DISTINCT_LIMIT = 1_000_000
 WHISKER_IQR = 1.5
 APPROX_ACCURACY = 10000
 
@@ -48,9 +55,20 @@ def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATT
             F.percentile_approx(F.col(measure).cast("double"), QUARTILES,
                                 APPROX_ACCURACY).alias("_q"))
     dist = dist if dist is not None else value_counts(df, measure, by, weight)
+    if not approx and widest_group(dist, by) <= PERCENTILE_DISTINCT_LIMIT:
+        return dist.groupBy(*by).agg(
+            F.sum("_n").cast("long").alias("n"),
+            F.expr(f"percentile(_v, array({', '.join(map(str, QUARTILES))}), _n)").alias("_q"))
     return exact_quantiles(dist, by, QUARTILES, nearest=approx)
 
 
+def widest_group(dist: DataFrame, by: Sequence[str]) -> int:
+    """The largest number of distinct values in one group (one small job)."""
+    counts = dist.groupBy(*by).agg(F.count(F.lit(1)).alias("_k")) if by else dist.select(
+        F.count(F.lit(1)).alias("_k"))
+    return counts.agg(F.max("_k")).first()[0] or 0
+
+
 def fences(q: DataFrame, by: Sequence[str]) -> DataFrame:
     """Quartiles and fences, one small row per group."""
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]

@@ -89,13 +89,14 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
     """
     out = out_dir or new_job_dir(spark, "dashboard_refresh_by_filter")
     filters = read_cohort_filters(spark, base_dir)
-    clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
-    cube = _materialize(spark, SF.staff_cube(clean), f"{out}/_cube")
+    # Cleaning happens once, inside the cube's scan; the written cube is the
+    # base every filter is served from.
+    cube = _materialize(spark, SF.staff_cube(cleaned_staff(spark, base_dir)), f"{out}/_cube")
     few = SF.banding_possible(filters)
     exact = _materialize(spark, SF.match_filters(cube, filters, broadcast=few), f"{out}/_matched")
     if few:
         bounds = SF.salary_bounds(filters)
-        banded = _materialize(spark, SF.banded_cube(cube, filters, bounds), f"{out}/_banded_cube")
+        banded = SF.banded_cube(cube, filters, bounds)
         summed = _materialize(spark, SF.match_filters(banded, filters, broadcast=few,
                                                       bounds=bounds), f"{out}/_matched_banded")
     else:
