@@ -15,6 +15,10 @@ iterative histogram narrowing (:mod:`attrition_lens.operators.quantiles`),
 so no task ever holds a whole group, however hot.  The approximate variant uses
 ``percentile_approx`` (a bounded-size sketch) on rows; on weighted rows (a
 cube) it picks the nearest-rank value by the same narrowing.
+
+The per-group tables (fences, quantile targets) are broadcast only when the
+same small job that measures the widest group has counted at most
+:data:`BROADCAST_GROUP_LIMIT` groups; beyond that they are shuffle-joined.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ QUARTILES = [0.25, 0.5, 0.75]
 # in one task; it is used only when the widest group is checked to be within
 # this many distinct values, and histogram narrowing is used beyond it.
 PERCENTILE_DISTINCT_LIMIT = 1_000_000
+# Groups (one small row each) up to which per-group tables are broadcast.
+BROADCAST_GROUP_LIMIT = 100_000
 WHISKER_IQR = 1.5
 APPROX_ACCURACY = 10000
 
@@ -46,8 +52,13 @@ def value_counts(df: DataFrame, measure: str, by: Sequence[str],
 
 def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
               weight: str | None = None, approx: bool = False,
-              dist: DataFrame | None = None) -> DataFrame:
-    """``by..., n, _q`` where ``_q`` holds the three quartiles."""
+              dist: DataFrame | None = None,
+              shape: tuple[int, int] | None = None) -> DataFrame:
+    """``by..., n, _q`` where ``_q`` holds the three quartiles.
+
+    ``shape`` is ``(groups, widest group)`` from :func:`group_shape` when the
+    caller has measured it already.
+    """
     by = list(by)
     if approx and weight is None:
         return df.groupBy(*by).agg(
@@ -55,18 +66,26 @@ def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATT
             F.percentile_approx(F.col(measure).cast("double"), QUARTILES,
                                 APPROX_ACCURACY).alias("_q"))
     dist = dist if dist is not None else value_counts(df, measure, by, weight)
-    if not approx and widest_group(dist, by) <= PERCENTILE_DISTINCT_LIMIT:
+    groups, widest = shape if shape is not None else group_shape(dist, by)
+    if not approx and widest <= PERCENTILE_DISTINCT_LIMIT:
         return dist.groupBy(*by).agg(
             F.sum("_n").cast("long").alias("n"),
             F.expr(f"percentile(_v, array({', '.join(map(str, QUARTILES))}), _n)").alias("_q"))
-    return exact_quantiles(dist, by, QUARTILES, nearest=approx)
+    return exact_quantiles(dist, by, QUARTILES, nearest=approx,
+                           broadcast=groups <= BROADCAST_GROUP_LIMIT)
+
+
+def group_shape(dist: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of groups and the most distinct values in one (one small job)."""
+    if not by:
+        return 1, dist.count()
+    counts = dist.groupBy(*by).agg(F.count(F.lit(1)).alias("_k"))
+    row = counts.agg(F.count(F.lit(1)).alias("g"), F.max("_k").alias("w")).first()
+    return row["g"] or 0, row["w"] or 0
 
 
-def widest_group(dist: DataFrame, by: Sequence[str]) -> int:
-    """The largest number of distinct values in one group (one small job)."""
-    counts = dist.groupBy(*by).agg(F.count(F.lit(1)).alias("_k")) if by else dist.select(
-        F.count(F.lit(1)).alias("_k"))
-    return counts.agg(F.max("_k")).first()[0] or 0
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
 
 
 def fences(q: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,25 +104,25 @@ def box_summary(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.A
 
     Whiskers and outlier counts are conditional aggregates over the distinct
     ``(group, value, n)`` table joined to each group's fences, so the detail
-    rows are read once.  The fence table has one row per group and is
-    broadcast: box summaries are meant for categorical groupings (a class, a
-    department, a site, a saved filter), whose count is small next to the
-    rows.
+    rows are read once.  The fence table has one row per group; it is
+    broadcast when the groups are counted to be few (a class, a department,
+    a site, saved filters) and shuffle-joined on the group otherwise.
     """
     by = list(by)
     dist = value_counts(df, measure, by, weight)
-    q = quartiles(df, measure, by, weight, approx, dist=dist)
+    shape = group_shape(dist, by)
+    small = shape[0] <= BROADCAST_GROUP_LIMIT
+    q = quartiles(df, measure, by, weight, approx, dist=dist, shape=shape)
     f = fences(q, by)
     v, n = F.col("_v"), F.col("_n")
-    # One row per group: the fences are broadcast to the (group, value) rows.
-    joined = dist.join(F.broadcast(f.select(*by, "q1", "q3", "_lo_fence", "_hi_fence")), by)
+    joined = dist.join(_small(f.select(*by, "q1", "q3", "_lo_fence", "_hi_fence"), small), by)
     tails = joined.groupBy(*by).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_wh"),
         F.sum(F.when(v < F.col("_lo_fence"), n).otherwise(0)).cast("long").alias("n_low_outliers"),
         F.sum(F.when(v > F.col("_hi_fence"), n).otherwise(0)).cast("long").alias("n_high_outliers"),
     )
-    out = F.broadcast(f).join(tails, by)
+    out = _small(f, small).join(tails, by)
     cols = [*by, F.col("n").cast("long").alias("n"), "q1", "median", "q3"]
     if whiskers:
         cols += [F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
@@ -116,15 +135,18 @@ def box_outliers(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.
                  key: str = S.EMPLOYEE_ID) -> DataFrame:
     """The rows a box plot draws beyond its whiskers, with the side they lie on.
 
-    The fences (one row per group) are computed from the distinct values and
-    broadcast to the detail rows, which stream through once without a
-    shuffle.
+    The fences (one row per group) are computed from the distinct values; when
+    the groups are counted to be few they are broadcast to the detail rows,
+    which then stream through once without a shuffle.
     """
     by = list(by)
-    f = fences(quartiles(df, measure, by), by).select(*by, "_lo_fence", "_hi_fence")
+    dist = value_counts(df, measure, by)
+    shape = group_shape(dist, by)
+    f = fences(quartiles(df, measure, by, dist=dist, shape=shape), by).select(
+        *by, "_lo_fence", "_hi_fence")
     m = F.col(measure)
     side = (F.when(m < F.col("_lo_fence"), F.lit("low"))
             .when(m > F.col("_hi_fence"), F.lit("high")))
-    return (df.join(F.broadcast(f), by)
+    return (df.join(_small(f, shape[0] <= BROADCAST_GROUP_LIMIT), by)
             .select(key, *by, m.alias(measure), side.alias("side"))
             .where(F.col("side").isNotNull()))

@@ -15,7 +15,8 @@ and each wanted rank the value at that rank is found by narrowing:
 Every step that touches many rows is a map-side combined aggregate; the
 windows see at most ``buckets`` rows per target, then the values left after
 narrowing (the range shrinks by about ``buckets`` per level).  The targets
-table has a handful of rows per group and is broadcast.
+table has a handful of rows per group; it is broadcast when the caller has
+checked that the groups are few, and shuffle-joined otherwise.
 
 Linear interpolation between the two ranks around ``p * (n - 1)`` gives the
 same quantiles as Spark's ``percentile``; ``nearest`` picks the value at
@@ -50,7 +51,12 @@ def _targets(stats: DataFrame, by: list[str], probabilities: Sequence[float],
                         F.inline(F.array(*items)))
 
 
-def _narrow(dist: DataFrame, targets: DataFrame, by: list[str], buckets: int) -> DataFrame:
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def _narrow(dist: DataFrame, targets: DataFrame, by: list[str], buckets: int,
+            broadcast: bool) -> DataFrame:
     """Keep, for each target, the bucket of its range that holds its rank.
 
     Bucket counts are computed once per distinct range (targets of a group
@@ -63,7 +69,7 @@ def _narrow(dist: DataFrame, targets: DataFrame, by: list[str], buckets: int) ->
     bucket = F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(
         F.try_divide(v - F.col("_lo"), F.col("_width"))).cast("int")))
     bucket = F.coalesce(bucket, F.lit(0))
-    inside = dist.join(F.broadcast(ranges), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    inside = dist.join(_small(ranges, broadcast), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
     counts = inside.groupBy(*by, "_lo", "_hi", bucket.alias("_b")).agg(
         F.sum("_n").alias("_cnt"), F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
     w = (Window.partitionBy(*by, "_lo", "_hi").orderBy("_b")
@@ -79,17 +85,21 @@ def _narrow(dist: DataFrame, targets: DataFrame, by: list[str], buckets: int) ->
 
 def exact_quantiles(dist: DataFrame, by: Sequence[str], probabilities: Sequence[float],
                     nearest: bool = False, buckets: int = BUCKETS,
-                    levels: int = LEVELS) -> DataFrame:
-    """``by..., n, _q`` (an array of quantiles) from ``(by..., _v, _n)`` rows."""
+                    levels: int = LEVELS, broadcast: bool = True) -> DataFrame:
+    """``by..., n, _q`` (an array of quantiles) from ``(by..., _v, _n)`` rows.
+
+    ``broadcast`` says the groups are few enough (checked by the caller) for
+    the per-group range and target tables to be broadcast.
+    """
     by = list(by)
     stats = dist.groupBy(*by).agg(F.sum("_n").alias("_total"), F.min("_v").alias("_lo"),
                                   F.max("_v").alias("_hi"))
     targets = _targets(stats, by, probabilities, nearest)
     for _ in range(levels):
-        targets = _narrow(dist, targets, by, buckets)
+        targets = _narrow(dist, targets, by, buckets, broadcast)
     keys = by + ["_q", "_side"]
     v = F.col("_v")
-    left = dist.join(F.broadcast(targets), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    left = dist.join(_small(targets, broadcast), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
     w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = left.withColumn("_cum", F.col("_below") + F.sum("_n").over(w))
     picked = ranked.where((F.col("_cum") - F.col("_n") <= F.col("_rank"))

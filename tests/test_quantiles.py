@@ -41,3 +41,48 @@ def test_nearest_rank_returns_members(spark):
     xs = sorted(v for _, v in rows)
     # Spark's round is half-up: position 4.5 picks rank 5.
     assert out._q == [xs[int(p * (len(xs) - 1) + 0.5)] for p in PROBS]
+
+
+def _hinted(df) -> bool:
+    return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("approx", [False, True])
+def test_many_groups_are_shuffle_joined_with_same_result(spark, sf001, monkeypatch, approx):
+    from attrition_lens.operators import boxplot
+    from attrition_lens.plans.staff_reports import cleaned_staff
+
+    clean = cleaned_staff(spark, sf001)
+    by = ["Department", "Attrition"]
+    few = boxplot.box_summary(clean, "Salary", by=by, weight=None, approx=approx)
+    assert _hinted(few)
+    monkeypatch.setattr(boxplot, "BROADCAST_GROUP_LIMIT", 0)
+    many = boxplot.box_summary(clean, "Salary", by=by, approx=approx)
+    assert not _hinted(many)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
+
+
+def test_many_groups_outliers_and_histogram(spark, sf001, monkeypatch):
+    from attrition_lens.operators import boxplot, histogram
+    from attrition_lens.plans.staff_reports import cleaned_staff
+
+    clean = cleaned_staff(spark, sf001)
+    few_out = boxplot.box_outliers(clean, "Salary", by=["Department"])
+    few_hist = histogram.histogram(clean, "Age", by=["Department"], edges_per_group=True)
+    assert _hinted(few_out) and _hinted(few_hist)
+    monkeypatch.setattr(boxplot, "BROADCAST_GROUP_LIMIT", 0)
+    monkeypatch.setattr(histogram, "BROADCAST_GROUP_LIMIT", 0)
+    many_out = boxplot.box_outliers(clean, "Salary", by=["Department"])
+    many_hist = histogram.histogram(clean, "Age", by=["Department"], edges_per_group=True)
+    assert not _hinted(many_out) and not _hinted(many_hist)
+    assert sorted(map(tuple, many_out.collect())) == sorted(map(tuple, few_out.collect()))
+    assert sorted(map(tuple, many_hist.collect())) == sorted(map(tuple, few_hist.collect()))
+
+
+def test_narrowing_without_broadcast_matches(spark):
+    rows = [("a", float(x)) for x in [5, 1, 9, 9, 3, 7, 2]] + [("b", 4.0), ("b", 8.0)]
+    hinted = exact_quantiles(_dist(spark, rows), ["g"], PROBS, buckets=2, levels=2)
+    plain = exact_quantiles(_dist(spark, rows), ["g"], PROBS, buckets=2, levels=2,
+                            broadcast=False)
+    assert _hinted(hinted) and not _hinted(plain)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hinted.collect()))
