@@ -84,8 +84,9 @@ def predicted_leavers_by_department(spark: SparkSession, base_dir: str) -> DataF
 
 def _evaluate(model: M.AttritionModel, train: DataFrame, test: DataFrame) -> DataFrame:
     scored = model.score(test)
-    log.info("ten test rows (label, prediction): %s",
-             scored.select(FE.LABEL, "prediction").limit(10).collect())
+    if log.isEnabledFor(logging.INFO):
+        log.info("ten test rows (label, prediction): %s",
+                 scored.select(FE.LABEL, "prediction").limit(10).collect())
     metrics = M.classification_metrics(scored)
     train_rows = train.agg(F.count(F.lit(1))).scalar()
     return metrics.select(
@@ -97,7 +98,8 @@ def train_evaluate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training script end to end, on the seeded random 70/30 split."""
     raw = read_staff(spark, base_dir)
     log.info("input schema: %s", raw.schema.simpleString())
-    log.info("first five uncleaned rows: %s", raw.limit(5).collect())
+    if log.isEnabledFor(logging.INFO):
+        log.info("first five uncleaned rows: %s", raw.limit(5).collect())
     clean = cleaned_staff(spark, base_dir)
     split = FE.random_split(clean)
     train = split.where(F.col("split") == "train").drop("split")

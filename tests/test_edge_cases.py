@@ -60,6 +60,17 @@ def test_discovered_crosstab_keeps_case_variants_apart(spark):
     assert tuple(out.first()) == ("Sales", 1, 1, 1)
 
 
+def test_discovered_crosstab_refuses_more_classes_than_a_pivot_allows(spark):
+    df = staff(spark, [(30, 5, 1, "Yes"), (30, 5, 1, "Maybe"), (30, 5, 1, "No")])
+    old = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        with pytest.raises(ValueError, match="more than 2 distinct"):
+            classes.class_crosstab_discovered(df)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", old)
+
+
 def test_histogram_of_constant_column(spark):
     rows = histogram.histogram(values(spark, [30, 30, 30], "int"), "v").orderBy("bin").collect()
     assert rows[0].lower_edge == 29.5 and rows[-1].upper_edge == 30.5
