@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
@@ -14,6 +14,8 @@ from attrition_lens.functions.expressions import (
 
 KPI_COLUMNS = ["total_employees", "employees_left", "attrition_rate", "avg_salary"]
 
+DEFAULT_BAND_WIDTH = 5
+
 
 def kpi_aggregates(target: str = S.ATTRITION, positive: str = S.LEAVER,
                    measure: str = S.SALARY, weight: str | None = None,
@@ -76,3 +78,33 @@ def with_kpi_labels(kpis: DataFrame) -> DataFrame:
 def kpi_labels(df: DataFrame) -> DataFrame:
     """Only the two tile texts of one cohort's figures."""
     return with_kpi_labels(headline_figures(df)).select("rate_label", "salary_label")
+
+
+def band_figures(df: DataFrame, column: str = S.EXPERIENCE, width: int = DEFAULT_BAND_WIDTH,
+                 target: str = S.ATTRITION, positive: str = S.LEAVER,
+                 measure: str = S.SALARY) -> DataFrame:
+    """The four KPIs per fixed-width band of an integer column.
+
+    A value ``v`` falls in the band ``[floor(v / width) * width, start +
+    width - 1]``, so negative outliers get bands of their own and only bands
+    that hold rows appear.  ``leaver_share`` is the band's percentage of all
+    leavers (2 decimals, ties to even; null when there are none): it shows
+    where exits concentrate, which the rate alone hides when bands differ in
+    size.  The grouping is one partially aggregated hash aggregate; the share
+    window runs over the band rows, whose number is bounded by the column's
+    range over ``width``, never over detail rows.
+    """
+    if width < 1:
+        raise ValueError("band width must be at least 1")
+    start = (F.floor(F.col(column) / F.lit(width)) * F.lit(width)).cast("int")
+    grouped = df.groupBy(start.alias("band_start")).agg(*kpi_aggregates(target, positive, measure))
+    figures = finish_kpis(grouped, ["band_start"])
+    all_left = F.sum("employees_left").over(Window.partitionBy())
+    return figures.select(
+        "band_start",
+        (F.col("band_start") + F.lit(width - 1)).alias("band_end"),
+        *KPI_COLUMNS,
+        round_half_even(F.try_divide(F.col("employees_left").cast("double"),
+                                     F.nullif(all_left, F.lit(0)).cast("double")) * 100.0,
+                        2).alias("leaver_share"),
+    )

@@ -83,6 +83,11 @@ def experience_year_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return _grouped_kpis(spark, base_dir, S.EXPERIENCE)
 
 
+def attrition_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leavers, rate and share of all leavers per five-year band of experience."""
+    return kpis.band_figures(cleaned_staff(spark, base_dir), S.EXPERIENCE)
+
+
 # --- classes and crosstabs ------------------------------------------------
 
 def class_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,26 @@ def test_fractional_top_salary_is_truncated_in_slider_bounds(spark):
     assert kept.count() == 1
 
 
+def test_experience_bands_place_outliers_and_edges(spark):
+    rows = [(30, -1, 10, "Yes"), (30, 0, 20, "No"), (30, 4, 30, "Yes"), (30, 5, 40, "Yes"),
+            (30, 5, 40, "Yes"), (30, 11, 50, "No")]
+    out = {r.band_start: r for r in kpis.band_figures(staff(spark, rows)).collect()}
+    assert sorted(out) == [-5, 0, 5, 10]
+    assert tuple(out[-5])[:4] == (-5, -1, 1, 1)
+    assert tuple(out[0]) == (0, 4, 2, 1, 50.0, 25.0, 25.0)
+    assert tuple(out[5])[2:] == (2, 2, 100.0, 40.0, 50.0)
+    assert out[10].leaver_share == 0.0
+    assert sum(r.total_employees for r in out.values()) == len(rows)
+
+
+def test_experience_bands_without_leavers_have_null_share(spark):
+    out = kpis.band_figures(staff(spark, [(30, 3, 1, "No"), (30, 7, 1, "No")]), width=1)
+    assert [(r.band_start, r.band_end, r.leaver_share) for r in out.orderBy("band_start").collect()] \
+        == [(3, 3, None), (7, 7, None)]
+    with pytest.raises(ValueError):
+        kpis.band_figures(staff(spark, [(30, 3, 1, "No")]), width=0)
+
+
 def test_crosstab_without_leavers_has_zero_yes_column(spark):
     df = staff(spark, [(30, 5, 1, "No"), (40, 5, 1, "No")])
     assert [tuple(r) for r in classes.class_crosstab(df).collect()] == [("Sales", 2, 0)]
