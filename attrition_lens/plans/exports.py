@@ -25,6 +25,11 @@ def export_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.file_summary(read_export_lines(spark, base_dir))
 
 
+def export_records_by_delivery_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export day: files, late and redelivered files, lines loaded and dropped."""
+    return X.day_summary(read_export_lines(spark, base_dir))
+
+
 def export_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.preview(read_export_lines(spark, base_dir))
 

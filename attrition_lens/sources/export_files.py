@@ -34,6 +34,9 @@ _FIELD_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
 
 NUMERIC_TYPES = {S.EMPLOYEE_ID: "bigint", S.AGE: "int", S.EXPERIENCE: "int", S.SALARY: "double"}
 
+# Export file names: "hr_export_", the export day as YYYYMMDD, a batch and a sequence number.
+EXPORT_DAY_PATTERN = r"^hr_export_([0-9]{8})_"
+
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Turn delivered CSV files into the lines table.
@@ -204,6 +207,49 @@ def file_summary(lines: DataFrame) -> DataFrame:
                       F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"))
 
 
+def export_day(file_name: Column) -> Column:
+    """The export day a file name carries; null when it names no valid day."""
+    digits = F.regexp_extract(file_name, EXPORT_DAY_PATTERN, 1)
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def day_summary(lines: DataFrame) -> DataFrame:
+    """Per export day named in the file names: how its files arrived and loaded.
+
+    Built on :func:`file_summary` (one row per file), so a file counts by
+    its latest delivery.  ``delay_days`` of a file is the number of days
+    from its export day to the UTC day its latest delivery arrived; a file
+    is late when that is positive.  Files whose name carries no valid day
+    form the row with a null ``export_day``.  The per-day aggregate is
+    partially combined in each task, so a day with most of the files is
+    never gathered whole.
+    """
+    files = file_summary(lines).select(
+        "*", export_day(F.col("file_name")).alias("export_day"),
+        F.datediff(utc_date(F.col("received_at")),
+                   export_day(F.col("file_name"))).alias("delay_days"))
+
+    def count_if(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return files.groupBy("export_day").agg(
+        F.count(F.lit(1)).alias("files"),
+        count_if(F.col("delay_days") > 0).alias("late_files"),
+        count_if(F.col("deliveries") > 1).alias("redelivered_files"),
+        count_if(~F.col("header_ok")).alias("bad_header_files"),
+        F.sum("data_lines").cast("long").alias("data_lines"),
+        F.sum("loaded_rows").cast("long").alias("loaded_rows"),
+        F.sum("dropped_lines").cast("long").alias("dropped_lines"),
+        F.max("delay_days").alias("max_delay_days"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
 # --- type inference -------------------------------------------------------
 
 def _header_columns(latest: DataFrame) -> DataFrame:

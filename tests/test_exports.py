@@ -136,3 +136,32 @@ def test_missing_required_column_fails_at_load(spark, tmp_path):
     path.write_text("Employee_ID,Age\n1,30\n")
     with pytest.raises(ValueError):
         csv_files.read_csv(spark, str(path), required=S.STAFF_COLUMNS)
+
+
+def test_day_summary_groups_files_by_export_day(spark):
+    good = "1,30,Female,Sales,Analyst,3,Bachelor,Austin,50000,No"
+    bad = "2,NA,Male,Sales,Analyst,3,Bachelor,Austin,50000,Yes"
+    utc = dt.timezone.utc
+    evening = dt.datetime(2025, 3, 1, 20, 0, 0, tzinfo=utc)
+    later = dt.datetime(2025, 3, 9, 8, 0, 0, tzinfo=utc)
+    lines = lines_df(spark, [
+        ("hr_export_20250301_p0_1.csv", evening, [HEADER, good, good, bad]),
+        ("hr_export_20250301_p0_2.csv", evening, [HEADER, good, good]),
+        ("hr_export_20250301_p0_2.csv", later, [HEADER, good]),
+        ("hr_export_20250301_p1_1.csv", evening, ["Employee_ID,Age", good]),
+        ("hr_export_20251399_p0_1.csv", evening, [HEADER, good]),
+        ("other_name.csv", evening, [HEADER, good]),
+    ])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        rows = {r.export_day: r for r in X.day_summary(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    day = rows[dt.date(2025, 3, 1)]
+    assert (day.files, day.late_files, day.redelivered_files, day.bad_header_files) == (3, 1, 1, 1)
+    assert (day.data_lines, day.loaded_rows, day.dropped_lines, day.max_delay_days) == (5, 3, 2, 8)
+    unnamed = rows[None]
+    assert (unnamed.files, unnamed.late_files, unnamed.loaded_rows, unnamed.max_delay_days) \
+        == (2, 0, 2, None)
+    assert set(rows) == {dt.date(2025, 3, 1), None}
