@@ -4,12 +4,17 @@ Each flow cleans the staff table once and writes the cleaned rows as a
 Parquet table in a fresh folder under the cluster's shared folder.  Every
 chart table is computed from that written base (not by re-running the
 cleaning lineage) and written beside it, so a lost executor costs at most
-the stage it was running.  The flow returns its headline table; the others
-are listed by :func:`report_tables`.
+the stage it was running.  The chart tables do not depend on each other,
+so they are written as concurrent Spark jobs: each is small (a few tasks
+after the partial aggregate), and submitted together they keep the
+executors busy instead of running one by one.  The flow returns its
+headline table; the others are listed by :func:`report_tables`.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from attrition_lens import schema as S
@@ -31,6 +36,21 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(_write(df, path))
 
 
+CONCURRENT_WRITES = 4
+
+
+def _write_all(tables: dict[str, DataFrame], out: str, workers: int = CONCURRENT_WRITES) -> None:
+    """Write independent tables under ``out`` as concurrent jobs.
+
+    Every write is awaited; the first failure is raised after the others
+    finish, so no job is left running behind the caller.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = [pool.submit(_write, df, f"{out}/{name}") for name, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def report_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables a flow wrote under ``out_dir``, by name."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
@@ -48,11 +68,14 @@ def descriptive_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out = out_dir or new_job_dir(spark, "descriptive_report")
     clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
-    _write(classes.class_crosstab(clean, S.DEPARTMENT), f"{out}/department_crosstab")
-    _write(histogram.histogram(clean, S.AGE), f"{out}/age_histogram")
-    _write(boxplot.box_summary(clean, S.SALARY, by=[S.ATTRITION]), f"{out}/salary_box")
-    _write(scatter.point_counts(clean), f"{out}/experience_salary_points")
-    return _materialize(spark, classes.class_counts(clean), f"{out}/class_counts")
+    _write_all({
+        "department_crosstab": classes.class_crosstab(clean, S.DEPARTMENT),
+        "age_histogram": histogram.histogram(clean, S.AGE),
+        "salary_box": boxplot.box_summary(clean, S.SALARY, by=[S.ATTRITION]),
+        "experience_salary_points": scatter.point_counts(clean),
+        "class_counts": classes.class_counts(clean),
+    }, out)
+    return spark.read.parquet(f"{out}/class_counts")
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,16 +89,19 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out = out_dir or new_job_dir(spark, "dashboard_refresh")
     clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
-    _write(cohorts.facet_values(clean), f"{out}/facet_values")
     bounds = _materialize(spark, cohorts.facet_bounds(clean), f"{out}/facet_bounds")
     cohort = clean.where(cohorts.default_cohort_predicate(clean, bounds))
-    _write(classes.class_shares(cohort), f"{out}/class_shares")
-    _write(classes.class_crosstab(cohort, S.DEPARTMENT), f"{out}/department_crosstab")
-    _write(histogram.histogram(cohort, S.AGE), f"{out}/age_histogram")
-    _write(boxplot.box_summary(cohort, S.SALARY, by=[S.ATTRITION]), f"{out}/salary_box")
-    _write(scatter.point_counts(cohort, hue=S.ATTRITION), f"{out}/experience_salary_points")
-    _write(correlation.correlation_matrix(cohort), f"{out}/correlation_matrix")
-    return _materialize(spark, kpis.with_kpi_labels(kpis.headline_figures(cohort)), f"{out}/kpis")
+    _write_all({
+        "facet_values": cohorts.facet_values(clean),
+        "class_shares": classes.class_shares(cohort),
+        "department_crosstab": classes.class_crosstab(cohort, S.DEPARTMENT),
+        "age_histogram": histogram.histogram(cohort, S.AGE),
+        "salary_box": boxplot.box_summary(cohort, S.SALARY, by=[S.ATTRITION]),
+        "experience_salary_points": scatter.point_counts(cohort, hue=S.ATTRITION),
+        "correlation_matrix": correlation.correlation_matrix(cohort),
+        "kpis": kpis.with_kpi_labels(kpis.headline_figures(cohort)),
+    }, out)
+    return spark.read.parquet(f"{out}/kpis")
 
 
 def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
@@ -101,11 +127,13 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
                                                       bounds=bounds), f"{out}/_matched_banded")
     else:
         summed = exact
-    _write(FR.class_shares_by_filter(summed), f"{out}/class_shares")
-    _write(FR.crosstab_by_filter(summed), f"{out}/department_crosstab")
-    _write(FR.age_histogram_by_filter(summed, filters), f"{out}/age_histogram")
-    _write(FR.correlation_by_filter(summed, filters), f"{out}/correlation_matrix")
-    _write(FR.salary_box_by_filter(exact), f"{out}/salary_box")
-    _write(FR.points_by_filter(exact), f"{out}/experience_salary_points")
-    figures = kpis.with_kpi_labels(FR.kpis_by_filter(summed, filters))
-    return _materialize(spark, figures, f"{out}/kpis")
+    _write_all({
+        "class_shares": FR.class_shares_by_filter(summed),
+        "department_crosstab": FR.crosstab_by_filter(summed),
+        "age_histogram": FR.age_histogram_by_filter(summed, filters),
+        "correlation_matrix": FR.correlation_by_filter(summed, filters),
+        "salary_box": FR.salary_box_by_filter(exact),
+        "experience_salary_points": FR.points_by_filter(exact),
+        "kpis": kpis.with_kpi_labels(FR.kpis_by_filter(summed, filters)),
+    }, out)
+    return spark.read.parquet(f"{out}/kpis")
