@@ -19,6 +19,11 @@ cube) it picks the nearest-rank value by the same narrowing.
 The per-group tables (fences, quantile targets) are broadcast only when the
 same small job that measures the widest group has counted at most
 :data:`BROADCAST_GROUP_LIMIT` groups; beyond that they are shuffle-joined.
+
+The ``(group, value, n)`` table feeds the shape check, every narrowing pass
+and the whisker aggregate, so it is written once as a table in the shared
+folder and read by all of them: the detail rows (and whatever plan produced
+them) are read once per box summary, not once per pass.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 from attrition_lens.operators.quantiles import exact_quantiles
+from attrition_lens.session import materialize
 
 QUARTILES = [0.25, 0.5, 0.75]
 # Spark's exact ``percentile`` merges a group's distinct values into one map
@@ -50,6 +56,12 @@ def value_counts(df: DataFrame, measure: str, by: Sequence[str],
             .groupBy(*by, "_v").agg(F.sum("_w").alias("_n")))
 
 
+def written_value_counts(df: DataFrame, measure: str, by: Sequence[str],
+                         weight: str | None = None) -> DataFrame:
+    """:func:`value_counts` written as a table, for plans that read it several times."""
+    return materialize(value_counts(df, measure, by, weight), "box_values")
+
+
 def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
               weight: str | None = None, approx: bool = False,
               dist: DataFrame | None = None,
@@ -65,7 +77,7 @@ def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATT
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx(F.col(measure).cast("double"), QUARTILES,
                                 APPROX_ACCURACY).alias("_q"))
-    dist = dist if dist is not None else value_counts(df, measure, by, weight)
+    dist = dist if dist is not None else written_value_counts(df, measure, by, weight)
     groups, widest = shape if shape is not None else group_shape(dist, by)
     if not approx and widest <= PERCENTILE_DISTINCT_LIMIT:
         return dist.groupBy(*by).agg(
@@ -109,7 +121,7 @@ def box_summary(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.A
     a site, saved filters) and shuffle-joined on the group otherwise.
     """
     by = list(by)
-    dist = value_counts(df, measure, by, weight)
+    dist = written_value_counts(df, measure, by, weight)
     shape = group_shape(dist, by)
     small = shape[0] <= BROADCAST_GROUP_LIMIT
     q = quartiles(df, measure, by, weight, approx, dist=dist, shape=shape)
@@ -140,7 +152,7 @@ def box_outliers(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.
     which then stream through once without a shuffle.
     """
     by = list(by)
-    dist = value_counts(df, measure, by)
+    dist = written_value_counts(df, measure, by)
     shape = group_shape(dist, by)
     f = fences(quartiles(df, measure, by, dist=dist, shape=shape), by).select(
         *by, "_lo_fence", "_hi_fence")
