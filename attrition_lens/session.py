@@ -31,11 +31,11 @@ def build_session(master: str | None = None, app_name: str = "attrition_lens",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if checkpoint_dir:
-        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
+    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 

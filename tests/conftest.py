@@ -20,9 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="attrition_lens_tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="attrition-lens-tests-"))
+    session = build_session("local[4]", app_name="attrition_lens_tests", shuffle_partitions=4,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="attrition-lens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
