@@ -36,3 +36,9 @@ def id_type(docs: DataFrame) -> str:
 def held_back(parts: int, part: int) -> Column:
     """True for ids whose CRC-32, taken of the id as text, leaves ``part`` when divided by ``parts``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str, value: Column) -> DataFrame:
+    """``docs`` less the rows whose ``value`` is among the ``key`` column of ``dropped``; null values stay."""
+    gone = dropped.select(F.col(key).alias("_dropped_key"))
+    return docs.join(gone, value == F.col("_dropped_key"), "left_anti")

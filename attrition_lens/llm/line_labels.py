@@ -65,6 +65,11 @@ def describe_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     return np.array(found).reshape(-1, FEATURES), np.array(sizes, float), repeated
 
 
+def fails_limits(n_words: int, n_repeated: int) -> bool:
+    """True for texts that are too short or repeat themselves too much."""
+    return n_words < LEAST_WORDS or 100 * n_repeated > MOST_REPEATED * n_words
+
+
 @dataclass
 class LineField:
     """Weights of a two-label chain; label 1 is boilerplate, label 0 scores nothing by itself."""
@@ -86,6 +91,17 @@ class LineField:
             labels.append(choice[labels[-1]])
         return np.array(labels[::-1])
 
+    def content_share(self, lines: np.ndarray, sizes: np.ndarray) -> float:
+        """The part of the characters in words that content lines hold."""
+        return float((sizes * (self.decode(lines) == 0)).sum() / sizes.sum()) if len(lines) else 0.0
+
+    def keeps(self, text: bytes, n_repeated: int) -> bool:
+        """Whether a text with that many repeated words is worth keeping."""
+        if fails_limits(len(text.split()), n_repeated):
+            return False
+        lines, sizes, _ = describe_lines(text)
+        return self.content_share(lines, sizes) >= LEAST_CONTENT
+
     @classmethod
     def fit(cls, documents: list[np.ndarray], labels: list[int], rounds: int = 200) -> LineField:
         """Maximum likelihood, by forward and backward sums over all chains at once."""
@@ -172,10 +188,10 @@ def judge_documents(docs: DataFrame, field: LineField) -> DataFrame:
             counts, content, kept, failed = [], [], [], []
             for text, own, n_again in zip(texts, words, again.tolist(), strict=True):
                 lines, sizes, n_lines = describe_lines(text)
-                share = float((sizes * (field.decode(lines) == 0)).sum() / sizes.sum()) if len(lines) else 0.0
+                share = field.content_share(lines, sizes)
                 counts.append((len(own), len(b"".join(own).decode("utf-8", "replace")),
                                len(text) - len(text.translate(None, SYMBOLS)), n_lines, n_again))
-                failed.append(len(own) < LEAST_WORDS or 100 * n_again > MOST_REPEATED * len(own))
+                failed.append(fails_limits(len(own), n_again))
                 content.append(share)
                 kept.append(not failed[-1] and share >= LEAST_CONTENT)
             columns = list(zip(*counts, strict=True)) or [[]] * 5
@@ -198,3 +214,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is worth keeping."""
     docs = read_documents(spark, base_dir)
     return judge_documents(docs, fit_lines(docs, read_labels(spark, base_dir)))
+
+
+def keep_documents(docs: DataFrame, field: LineField) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are worth keeping."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = [(t or "").encode() for t in batch.column(place).to_pylist()]
+            again = repeated_words([t.split() for t in texts]).tolist()
+            yield batch.filter(pa.array([field.keeps(t, n) for t, n in zip(texts, again, strict=True)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
