@@ -172,20 +172,22 @@ class ContextTree:
                 parent = np.searchsorted(chain[-1]["keys"], keys & ((_ONE << np.uint64(8 * (d - 1) + j)) - _ONE)) if d else None
                 own = (log_gamma(ones + 0.5) + log_gamma(both - ones + 0.5) - log_gamma(both + 1) - math.log(math.pi))
                 chain.append({"keys": keys, "parent": parent, "own": own, "kt": (ones + 0.5) / (both + 1), "n": both})
-            below = chain[depth]["own"]
+            below = chain[depth].pop("own")
             chain[depth]["weight"] = np.ones(len(below))
             for d in range(depth - 1, -1, -1):
                 children = np.bincount(chain[d + 1]["parent"], weights=below, minlength=len(chain[d]["keys"]))
-                mixed = np.logaddexp(chain[d]["own"], children)
-                chain[d]["weight"] = np.exp(chain[d]["own"] - mixed)
+                own = chain[d].pop("own")
+                mixed = np.logaddexp(own, children)
+                chain[d]["weight"] = np.exp(own - mixed)
                 below = mixed - math.log(2)
             done, rest = 0.0, 1.0
             for d, node in enumerate(chain):
                 if d:
                     done, rest = done[node["parent"]], rest[node["parent"]]
                 node["chance"] = done + rest * node["kt"]
-                done = done + rest * node["weight"] * node["kt"]
-                rest = rest * (1 - node["weight"])
+                if d < depth:
+                    weight = node.pop("weight")
+                    done, rest = done + rest * weight * node.pop("kt"), rest * (1 - weight)
                 nodes[d][j] = (node["keys"], node["chance"].astype(np.float32))
             last = chain[depth]
             if depth:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,11 @@ SPECIAL = "<|endoftext|>"
 CACHED_WORDS = 400_000
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Ids of a word with the blank before it, as bytes, kept for words seen before."""
 
@@ -46,7 +52,7 @@ class WordIds(dict):
         self.encoding = encoding
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(" " + word), "<u4").tobytes()
+        ids = as_bytes(self.encoding.encode_ordinary(" " + word))
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) < 64:
@@ -71,14 +77,14 @@ def encode_text(text: str, encoding, word_ids: WordIds) -> bytes:
     can be encoded one by one and looked up when they come again.
     """
     if SPECIAL in text:
-        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return as_bytes(encoding.encode(text, allowed_special="all"))
     if not text:
         return b""
     words = text.split(" ")
-    if "" in words or any(not w[0].strip() or not w[-1].strip() for w in words):
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
-    first = np.array(encoding.encode_ordinary(words[0]), "<u4").tobytes()
-    return first + b"".join([word_ids[w] for w in words[1:]])
+    # Equal only if all white space is single blanks and line ends between words.
+    if len(text.split()) != len(words) + text.count("\n"):
+        return as_bytes(encoding.encode_ordinary(text))
+    return as_bytes(encoding.encode_ordinary(words[0])) + b"".join(map(word_ids.__getitem__, words[1:]))
 
 
 def tokenize(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABULARY) -> DataFrame:
