@@ -9,7 +9,6 @@ does not depend on partitioning.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from attrition_lens import schema as S
 from attrition_lens.operators import features as FE
 from attrition_lens.operators import modeling as M
 from attrition_lens.plans.staff_reports import cleaned_staff, fixed_rule_predictions
+from attrition_lens.session import materialize
 from attrition_lens.sources.tables import read_staff
 
-log = logging.getLogger(__name__)
 
 
 def category_dictionaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,9 +83,7 @@ def predicted_leavers_by_department(spark: SparkSession, base_dir: str) -> DataF
 
 def _evaluate(model: M.AttritionModel, train: DataFrame, test: DataFrame) -> DataFrame:
     scored = model.score(test)
-    if log.isEnabledFor(logging.INFO):
-        log.info("ten test rows (label, prediction): %s",
-                 scored.select(FE.LABEL, "prediction").limit(10).collect())
+    scored.select(FE.LABEL, "prediction").show(10)
     metrics = M.classification_metrics(scored)
     train_rows = train.agg(F.count(F.lit(1))).scalar()
     return metrics.select(
@@ -97,11 +94,11 @@ def _evaluate(model: M.AttritionModel, train: DataFrame, test: DataFrame) -> Dat
 def train_evaluate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training script end to end, on the seeded random 70/30 split."""
     raw = read_staff(spark, base_dir)
-    log.info("input schema: %s", raw.schema.simpleString())
-    if log.isEnabledFor(logging.INFO):
-        log.info("first five uncleaned rows: %s", raw.limit(5).collect())
+    raw.printSchema()
+    raw.show(5)
     clean = cleaned_staff(spark, base_dir)
-    split = FE.random_split(clean)
+    # Written once, so that fitting and scoring see the same random draw.
+    split = materialize(FE.random_split(clean), "random-split")
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = M.train_attrition_model(clean, train)

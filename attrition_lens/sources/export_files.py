@@ -20,17 +20,17 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition_lens import schema as S
 
-MAX_FIELDS = 12
 BOM = "﻿"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_FIELD_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+# A field after its comma: quoted, with inner quotes doubled, or plain.
+_FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 NUMERIC_TYPES = {S.EMPLOYEE_ID: "bigint", S.AGE: "int", S.EXPERIENCE: "int", S.SALARY: "double"}
 
@@ -76,8 +76,11 @@ def latest_delivery(lines: DataFrame) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    parsed = F.from_csv(text, _FIELD_SCHEMA)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """All fields of a line, however many; an empty field is null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), F.lit(1))
+    return F.transform(raw, lambda x: F.nullif(F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x), F.lit("")))
 
 
 def _position_column(column: str) -> str:
@@ -193,7 +196,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.countDistinct("received_at").alias("deliveries"),
         F.max("received_at").alias("received_at"))
     hdr = headers(latest).select("file_name", "header_ok")
-    body = data_lines(latest)
+    body = latest.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
     loaded = load_records(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
     counts = body.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
     out = (deliveries.join(hdr, "file_name", "left")
@@ -253,13 +256,12 @@ def day_summary(lines: DataFrame) -> DataFrame:
 # --- type inference -------------------------------------------------------
 
 def _header_columns(latest: DataFrame) -> DataFrame:
-    """Header columns in order, from the first file by name."""
-    hdr = headers(latest)
-    first = hdr.agg(F.min("file_name")).scalar()
-    return (hdr.where(F.col("file_name") == first)
-            .select(F.posexplode("header").alias("pos", "column_name"))
-            .where(F.col("column_name").isNotNull())
-            .select((F.col("pos") + 1).cast("int").alias("position"), "column_name"))
+    """The columns of all headers: those of the first file by name in its order, then what later files add."""
+    places = (headers(latest).select("file_name", F.posexplode("header").alias("pos", "column_name"))
+              .where(F.col("column_name").isNotNull())
+              .groupBy("column_name").agg(F.min(F.struct("file_name", "pos")).alias("first")))
+    # One row per column name.
+    return places.select(F.row_number().over(Window.orderBy("first")).alias("position"), "column_name")
 
 
 def _column_values(data: DataFrame) -> DataFrame:
@@ -321,7 +323,7 @@ def inferred_records(lines: DataFrame, types: dict[str, str]) -> DataFrame:
     data = data_lines(latest_delivery(lines))
     cols = []
     for name, dtype in types.items():
-        raw = field_of(name)
+        raw = F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
         raw = F.when(raw != "", raw)
         if dtype == "double":
             val = F.when(raw == "NaN", F.lit(float("nan"))).otherwise(typed(raw, "double"))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ["staff", "cohort_filters", "staff_export_lines"]
 
 
+def table_root() -> str:
+    """The folder that holds the test table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -73,11 +73,13 @@ def test_crosstab_without_leavers_has_zero_yes_column(spark):
     assert [tuple(r) for r in classes.class_crosstab(df).collect()] == [("Sales", 2, 0)]
 
 
-def test_discovered_crosstab_keeps_case_variants_apart(spark):
+def test_discovered_crosstab_keeps_case_variants_apart(spark, scratch):
     df = staff(spark, [(30, 5, 1, "Yes"), (30, 5, 1, "yes"), (30, 5, 1, "No")])
     out = classes.class_crosstab_discovered(df)
-    assert out.columns == [S.DEPARTMENT, "No", "Yes", "yes"]
-    assert tuple(out.first()) == ("Sales", 1, 1, 1)
+    out.write.parquet(f"{scratch}/crosstab")
+    written = spark.read.parquet(f"{scratch}/crosstab")
+    assert written.columns == [S.DEPARTMENT, "No", "Yes", "yes_2"]
+    assert tuple(written.first()) == ("Sales", 1, 1, 1)
 
 
 def test_discovered_crosstab_refuses_more_classes_than_a_pivot_allows(spark):

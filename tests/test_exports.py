@@ -165,3 +165,21 @@ def test_day_summary_groups_files_by_export_day(spark):
     assert (unnamed.files, unnamed.late_files, unnamed.loaded_rows, unnamed.max_delay_days) \
         == (2, 0, 2, None)
     assert set(rows) == {dt.date(2025, 3, 1), None}
+
+
+def test_wide_and_differing_headers(spark):
+    """Made up for the test: three leading columns, a later file with one more, and a file without its first line."""
+    import datetime as dt
+
+    from attrition_lens import schema as S
+    from attrition_lens.sources import export_files as X
+
+    now, names, values = dt.datetime(2026, 1, 2), ",".join(S.STAFF_COLUMNS), '7,30,Female,Sales,"Director, Sales",5,PhD,Remote,100.5,No'
+    lines = spark.createDataFrame([("a.csv", 1, f"X,Y,Z,{names}", now), ("a.csv", 2, f"1,2,,{values}", now),
+                                   ("b.csv", 1, f"{names},Notes,More", now), ("b.csv", 2, f"{values},said \"\",9", now),
+                                   ("c.csv", 2, values, now)], "file_name string, line_no int, line string, received_at timestamp")
+    assert [(r.Employee_ID, r.Job_Title, r.Attrition) for r in X.load_records(lines).collect()] == [(7, "Director, Sales", "No")] * 2
+    types = X.schema_dict(X.inferred_schema(lines))
+    assert list(types) == ["X", "Y", "Z", *S.STAFF_COLUMNS, "Notes", "More"] and types["More"] == "int"
+    assert {(r.file_name, r.X, r.More) for r in X.inferred_records(lines, types).collect()} == {("a.csv", 1, None), ("b.csv", None, 9)}
+    assert {r.file_name: r.data_lines for r in X.file_summary(lines).collect()} == {"a.csv": 1, "b.csv": 1, "c.csv": 1}
