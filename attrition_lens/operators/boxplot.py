@@ -5,25 +5,14 @@ Quartiles use linear interpolation at position ``p * (n - 1)``; the fences lie
 its fence, clamped so it never falls inside the box; outliers lie strictly
 beyond the fences.
 
-Exact quartiles work on the distinct values of each group with their
-multiplicities: the rows are first combined map-side to ``(group, value, n)``.
-When the widest group is checked to hold at most
-:data:`PERCENTILE_DISTINCT_LIMIT` distinct values, Spark's ``percentile``
-takes the multiplicity as its frequency (its per-group map is then of a
-proven size); beyond that, the values at the wanted ranks are found by
-iterative histogram narrowing (:mod:`attrition_lens.operators.quantiles`),
-so no task ever holds a whole group, however hot.  The approximate variant uses
-``percentile_approx`` (a bounded-size sketch) on rows; on weighted rows (a
-cube) it picks the nearest-rank value by the same narrowing.
-
-The per-group tables (fences, quantile targets) are broadcast only when the
-same small job that measures the widest group has counted at most
-:data:`BROADCAST_GROUP_LIMIT` groups; beyond that they are shuffle-joined.
-
-The ``(group, value, n)`` table feeds the shape check, every narrowing pass
-and the whisker aggregate, so it is written once as a table in the shared
-folder and read by all of them: the detail rows (and whatever plan produced
-them) are read once per box summary, not once per pass.
+Exact quartiles come from the distinct values of each group with their
+multiplicities (:mod:`attrition_lens.operators.quantiles`), which also give the
+whiskers, so the detail rows are read once.  The approximate form reads the
+rows twice: for ``percentile_approx``, a sketch of bounded size, and for the
+whiskers.
+
+The fences have one row per group and are written as a small table, so that
+Spark knows their size and broadcasts them only when they are small.
 """
 
 from __future__ import annotations
@@ -34,16 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
-from attrition_lens.operators.quantiles import exact_quantiles
+from attrition_lens.operators.quantiles import exact_quantiles, ordered_counts
 from attrition_lens.session import materialize
 
 QUARTILES = [0.25, 0.5, 0.75]
-# Spark's exact ``percentile`` merges a group's distinct values into one map
-# in one task; it is used only when the widest group is checked to be within
-# this many distinct values, and histogram narrowing is used beyond it.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-# Groups (one small row each) up to which per-group tables are broadcast.
-BROADCAST_GROUP_LIMIT = 100_000
 WHISKER_IQR = 1.5
 APPROX_ACCURACY = 10000
 
@@ -56,57 +39,13 @@ def value_counts(df: DataFrame, measure: str, by: Sequence[str],
             .groupBy(*by, "_v").agg(F.sum("_w").alias("_n")))
 
 
-def written_value_counts(df: DataFrame, measure: str, by: Sequence[str],
-                         weight: str | None = None) -> DataFrame:
-    """:func:`value_counts` written as a table, for plans that read it several times."""
-    return materialize(value_counts(df, measure, by, weight), "box_values")
-
-
-def quartiles(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
-              weight: str | None = None, approx: bool = False,
-              dist: DataFrame | None = None,
-              shape: tuple[int, int] | None = None) -> DataFrame:
-    """``by..., n, _q`` where ``_q`` holds the three quartiles.
-
-    ``shape`` is ``(groups, widest group)`` from :func:`group_shape` when the
-    caller has measured it already.
-    """
-    by = list(by)
-    if approx and weight is None:
-        return df.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(F.col(measure).cast("double"), QUARTILES,
-                                APPROX_ACCURACY).alias("_q"))
-    dist = dist if dist is not None else written_value_counts(df, measure, by, weight)
-    groups, widest = shape if shape is not None else group_shape(dist, by)
-    if not approx and widest <= PERCENTILE_DISTINCT_LIMIT:
-        return dist.groupBy(*by).agg(
-            F.sum("_n").cast("long").alias("n"),
-            F.expr(f"percentile(_v, array({', '.join(map(str, QUARTILES))}), _n)").alias("_q"))
-    return exact_quantiles(dist, by, QUARTILES, nearest=approx,
-                           broadcast=groups <= BROADCAST_GROUP_LIMIT)
-
-
-def group_shape(dist: DataFrame, by: Sequence[str]) -> tuple[int, int]:
-    """The number of groups and the most distinct values in one (one small job)."""
-    if not by:
-        return 1, dist.count()
-    counts = dist.groupBy(*by).agg(F.count(F.lit(1)).alias("_k"))
-    row = counts.agg(F.count(F.lit(1)).alias("g"), F.max("_k").alias("w")).first()
-    return row["g"] or 0, row["w"] or 0
-
-
-def _small(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
-
-
-def fences(q: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Quartiles and fences, one small row per group."""
+def fences(quartiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Quartiles and fences, one small row per group, written as a table."""
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     iqr = q3 - q1
-    return q.select(*by, "n", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
-                    (q1 - WHISKER_IQR * iqr).alias("_lo_fence"),
-                    (q3 + WHISKER_IQR * iqr).alias("_hi_fence"))
+    return materialize(quartiles.select(
+        *by, F.col("n").cast("long").alias("n"), q1.alias("q1"), med.alias("median"), q3.alias("q3"),
+        (q1 - WHISKER_IQR * iqr).alias("_lo_fence"), (q3 + WHISKER_IQR * iqr).alias("_hi_fence")), "box-fences")
 
 
 def box_summary(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
@@ -114,51 +53,36 @@ def box_summary(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.A
                 whiskers: bool = True) -> DataFrame:
     """One row per group: n, q1, median, q3, whiskers and outlier counts.
 
-    Whiskers and outlier counts are conditional aggregates over the distinct
-    ``(group, value, n)`` table joined to each group's fences, so the detail
-    rows are read once.  The fence table has one row per group; it is
-    broadcast when the groups are counted to be few (a class, a department,
-    a site, saved filters) and shuffle-joined on the group otherwise.
+    ``weight`` names a column with the number of records a row stands for;
+    quartiles of such rows are always exact.
     """
     by = list(by)
-    dist = written_value_counts(df, measure, by, weight)
-    shape = group_shape(dist, by)
-    small = shape[0] <= BROADCAST_GROUP_LIMIT
-    q = quartiles(df, measure, by, weight, approx, dist=dist, shape=shape)
-    f = fences(q, by)
-    v, n = F.col("_v"), F.col("_n")
-    joined = dist.join(_small(f.select(*by, "q1", "q3", "_lo_fence", "_hi_fence"), small), by)
-    tails = joined.groupBy(*by).agg(
-        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_wl"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_wh"),
-        F.sum(F.when(v < F.col("_lo_fence"), n).otherwise(0)).cast("long").alias("n_low_outliers"),
-        F.sum(F.when(v > F.col("_hi_fence"), n).otherwise(0)).cast("long").alias("n_high_outliers"),
-    )
-    out = _small(f, small).join(tails, by)
-    cols = [*by, F.col("n").cast("long").alias("n"), "q1", "median", "q3"]
-    if whiskers:
-        cols += [F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
-                 F.greatest(F.col("_wh"), F.col("q3")).alias("whisker_high")]
-    cols += ["n_low_outliers", "n_high_outliers"]
-    return out.select(*cols)
+    if approx and weight is None:
+        values = df.select(*by, F.col(measure).cast("double").alias("_v"), F.lit(1).alias("_n"))
+        quartiles = values.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", QUARTILES, APPROX_ACCURACY).alias("_q"))
+    else:
+        values = ordered_counts(value_counts(df, measure, by, weight), by)
+        quartiles = exact_quantiles(values, by, QUARTILES)
+    v, n, low, high = F.col("_v"), F.col("_n"), F.col("_lo_fence"), F.col("_hi_fence")
+    box = ["n", "q1", "median", "q3"]
+    out = values.join(fences(quartiles, by), by).groupBy(*by, *box).agg(
+        F.min(F.when(v >= low, v)).alias("_wl"),
+        F.max(F.when(v <= high, v)).alias("_wh"),
+        F.sum(F.when(v < low, n).otherwise(0)).cast("long").alias("n_low_outliers"),
+        F.sum(F.when(v > high, n).otherwise(0)).cast("long").alias("n_high_outliers"))
+    ends = [F.least("_wl", "q1").alias("whisker_low"), F.greatest("_wh", "q3").alias("whisker_high")]
+    return out.select(*by, *box, *(ends if whiskers else []), "n_low_outliers", "n_high_outliers")
 
 
 def box_outliers(df: DataFrame, measure: str = S.SALARY, by: Sequence[str] = (S.ATTRITION,),
                  key: str = S.EMPLOYEE_ID) -> DataFrame:
-    """The rows a box plot draws beyond its whiskers, with the side they lie on.
-
-    The fences (one row per group) are computed from the distinct values; when
-    the groups are counted to be few they are broadcast to the detail rows,
-    which then stream through once without a shuffle.
-    """
+    """The rows a box plot draws beyond its whiskers, with the side they lie on."""
     by = list(by)
-    dist = written_value_counts(df, measure, by)
-    shape = group_shape(dist, by)
-    f = fences(quartiles(df, measure, by, dist=dist, shape=shape), by).select(
-        *by, "_lo_fence", "_hi_fence")
+    values = ordered_counts(value_counts(df, measure, by), by)
+    limits = fences(exact_quantiles(values, by, QUARTILES), by).select(*by, "_lo_fence", "_hi_fence")
     m = F.col(measure)
     side = (F.when(m < F.col("_lo_fence"), F.lit("low"))
             .when(m > F.col("_hi_fence"), F.lit("high")))
-    return (df.join(_small(f, shape[0] <= BROADCAST_GROUP_LIMIT), by)
-            .select(key, *by, m.alias(measure), side.alias("side"))
+    return (df.join(limits, by).select(key, *by, m.alias(measure), side.alias("side"))
             .where(F.col("side").isNotNull()))

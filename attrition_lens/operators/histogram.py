@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BINS = 15
-# Groups (one small row of bounds each) up to which the bounds are broadcast.
-BROADCAST_GROUP_LIMIT = 100_000
 
 
 def effective_bounds(lo: Column, hi: Column) -> tuple[Column, Column]:
@@ -49,17 +47,13 @@ def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence[str] = (),
               weight: str | None = None, edges_per_group: bool = False,
-              groups: DataFrame | None = None,
-              broadcast_bounds: bool | None = None) -> DataFrame:
+              groups: DataFrame | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins, overall or per group of ``by``.
 
     With ``by`` and shared edges (the default) the edges come from all rows
     together, computed once as scalar subqueries.  With
     ``edges_per_group=True`` each group's own range sets its edges; the
-    per-group bounds are one small row per group joined to the values:
-    broadcast when ``broadcast_bounds`` says the groups are few, or, when it
-    is not given, when counting them finds at most
-    :data:`BROADCAST_GROUP_LIMIT`; shuffle-joined otherwise.
+    per-group bounds are joined to the distinct values.
     ``groups`` lists the groups to report (with zero bins when they have no
     rows); by default the groups that occur.  ``weight`` gives each row a
     multiplicity.  Output: ``by..., bin, lower_edge, upper_edge, n``.
@@ -78,10 +72,7 @@ def histogram(df: DataFrame, column: str, bins: int = DEFAULT_BINS, by: Sequence
         bounds = keyset.join(stats, by, "left")
         lo_e, hi_e = effective_bounds(F.col("_lo"), F.col("_hi"))
         bounds = bounds.select(*by, lo_e.alias("_lo"), hi_e.alias("_hi"))
-        if broadcast_bounds is None:
-            broadcast_bounds = keyset.count() <= BROADCAST_GROUP_LIMIT
-        small = F.broadcast(bounds) if broadcast_bounds else bounds
-        binned = vals.join(small, by).select(
+        binned = vals.join(bounds, by).select(
             *by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_w")
         grid = bounds
     else:

@@ -1,125 +1,60 @@
 """Exact quantiles per group without gathering a group into one task.
 
-The input is a table of distinct ``(group, value, n)`` rows.  For each group
-and each wanted rank the value at that rank is found by narrowing:
-
-1. per group: total count, minimum and maximum (an aggregate);
-2. repeat ``levels`` times: split each target's current value range into
-   ``buckets`` equal-width buckets, count the rows per bucket (a partially
-   aggregated group-by, so a group holding a third of all rows is combined
-   inside every task), and keep the bucket that contains the target rank,
-   narrowed to the exact minimum and maximum value seen in it;
-3. rank the few distinct values left in each target's range with a window
-   and pick the one at the target rank.
-
-Every step that touches many rows is a map-side combined aggregate; the
-windows see at most ``buckets`` rows per target, then the values left after
-narrowing (the range shrinks by about ``buckets`` per level).  The targets
-table has a handful of rows per group; it is broadcast when the caller has
-checked that the groups are few, and shuffle-joined otherwise.
+The distinct ``(group, value, n)`` rows are range-partitioned by group and
+value and keep the number of their partition.  Adding up ``n`` per group and
+partition tells which partition holds a wanted rank; only those partitions are
+then ranked, each on its own.  The rows are distinct, so the ranges come out
+even whatever the distribution of the values and however large a group is.
 
 Linear interpolation between the two ranks around ``p * (n - 1)`` gives the
-same quantiles as Spark's ``percentile``; ``nearest`` picks the value at
-``round(p * (n - 1))`` instead (an order statistic of the group).
+same quantiles as Spark's ``percentile``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
-LEVELS = 1
-
-
-def _targets(stats: DataFrame, by: list[str], probabilities: Sequence[float],
-             nearest: bool) -> DataFrame:
-    """One row per (group, probability, side) with the wanted 0-based rank."""
-    items = []
-    for i, p in enumerate(probabilities):
-        pos = F.lit(float(p)) * (F.col("_total") - 1)
-        if nearest:
-            sides = [F.round(pos).cast("long")]
-        else:
-            sides = [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
-        for s, rank in enumerate(sides):
-            items.append(F.struct(F.lit(i).alias("_q"), F.lit(s).alias("_side"),
-                                  rank.alias("_rank")))
-    return stats.select(*by, "_total", "_lo", "_hi", F.lit(0).cast("long").alias("_below"),
-                        F.inline(F.array(*items)))
+from attrition_lens.session import materialize
 
 
-def _small(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
+def ordered_counts(dist: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., _v, _n)`` rows written in order, with ``_part``, the number of their range.
 
-
-def _narrow(dist: DataFrame, targets: DataFrame, by: list[str], buckets: int,
-            broadcast: bool) -> DataFrame:
-    """Keep, for each target, the bucket of its range that holds its rank.
-
-    Bucket counts are computed once per distinct range (targets of a group
-    share one range at the first level), then each target picks its bucket.
+    Written, as the numbers must stay the same for every later read.
     """
-    keys = by + ["_q", "_side"]
-    ranges = targets.select(*by, "_lo", "_hi").distinct().withColumn(
-        "_width", (F.col("_hi") - F.col("_lo")) / float(buckets))
-    v = F.col("_v")
-    bucket = F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(
-        F.try_divide(v - F.col("_lo"), F.col("_width"))).cast("int")))
-    bucket = F.coalesce(bucket, F.lit(0))
-    inside = dist.join(_small(ranges, broadcast), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    counts = inside.groupBy(*by, "_lo", "_hi", bucket.alias("_b")).agg(
-        F.sum("_n").alias("_cnt"), F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
-    w = (Window.partitionBy(*by, "_lo", "_hi").orderBy("_b")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    chosen = ranked.join(targets, by + ["_lo", "_hi"]).where(
-        (F.col("_below") + F.col("_before") <= F.col("_rank"))
-        & (F.col("_rank") < F.col("_below") + F.col("_before") + F.col("_cnt")))
-    return chosen.select(*by, "_total", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
-                         (F.col("_below") + F.col("_before")).alias("_below"),
-                         "_q", "_side", "_rank")
+    ordered = dist.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id())
+    return materialize(ordered, "ordered-counts")
 
 
-def exact_quantiles(dist: DataFrame, by: Sequence[str], probabilities: Sequence[float],
-                    nearest: bool = False, buckets: int = BUCKETS,
-                    levels: int = LEVELS, broadcast: bool = True) -> DataFrame:
-    """``by..., n, _q`` (an array of quantiles) from ``(by..., _v, _n)`` rows.
-
-    ``broadcast`` says the groups are few enough (checked by the caller) for
-    the per-group range and target tables to be broadcast.
-    """
+def exact_quantiles(ordered: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """``by..., n, _q`` (an array of quantiles) from the rows of :func:`ordered_counts`."""
     by = list(by)
-    stats = dist.groupBy(*by).agg(F.sum("_n").alias("_total"), F.min("_v").alias("_lo"),
-                                  F.max("_v").alias("_hi"))
-    targets = _targets(stats, by, probabilities, nearest)
-    for _ in range(levels):
-        targets = _narrow(dist, targets, by, buckets, broadcast)
-    keys = by + ["_q", "_side"]
-    v = F.col("_v")
-    left = dist.join(_small(targets, broadcast), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = left.withColumn("_cum", F.col("_below") + F.sum("_n").over(w))
-    picked = ranked.where((F.col("_cum") - F.col("_n") <= F.col("_rank"))
-                          & (F.col("_rank") < F.col("_cum")))
-    sides = picked.groupBy(*by, "_q").agg(
-        F.max("_total").alias("n"),
-        F.max(F.when(F.col("_side") == 0, v)).alias("_a"),
-        F.max(F.when(F.col("_side") == 1, v)).alias("_b"),
-        F.max(F.when(F.col("_side") == 0, F.col("_rank"))).alias("_ka"))
-    if nearest:
-        value = F.col("_a")
-    else:
-        pos = F.col("_p") * (F.col("n") - 1)
-        lower, upper = F.floor(pos), F.ceil(pos)
-        value = F.when((lower == upper) | (F.col("_a") == F.col("_b")), F.col("_a")).otherwise(
-            (upper - pos) * F.col("_a") + (pos - lower) * F.col("_b"))
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    per_q = sides.withColumn("_p", F.element_at(probs, F.col("_q") + 1)).select(
-        *by, "n", "_q", value.alias("_value"))
-    return per_q.groupBy(*by).agg(
-        F.max("n").cast("long").alias("n"),
-        F.array(*[F.max(F.when(F.col("_q") == i, F.col("_value")))
-                  for i in range(len(probabilities))]).alias("_q"))
+    positions = [F.lit(float(p)) * (F.col("_total") - 1) for p in probabilities]
+    ranks = [(F.floor(p), F.ceil(p)) for p in positions]
+
+    def holds(rank, start, n):
+        return (start <= rank) & (rank < start + n)
+
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ordered.groupBy(*by, "_part").agg(F.sum("_n").alias("_rows"))
+             .select(*by, "_part", "_rows", F.sum("_rows").over(group).alias("_total"),
+                     F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_below"))
+             .where(reduce(or_, [holds(r, F.col("_below"), F.col("_rows")) for pair in ranks for r in pair]))
+             .drop("_rows"))
+    within = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ordered.join(parts, [*by, "_part"]).withColumn(
+        "_start", F.col("_below") + F.sum("_n").over(within) - F.col("_n"))
+    ends = [F.max(F.when(holds(r, F.col("_start"), F.col("_n")), F.col("_v"))).alias(f"_v{i}_{side}")
+            for i, pair in enumerate(ranks) for side, r in enumerate(pair)]
+    found = ranked.groupBy(*by).agg(F.max("_total").alias("_total"), *ends)
+    values = []
+    for i, (pos, (lower, upper)) in enumerate(zip(positions, ranks)):
+        a, b = F.col(f"_v{i}_0"), F.col(f"_v{i}_1")
+        values.append(F.when((lower == upper) | (a == b), a).otherwise((upper - pos) * a + (pos - lower) * b))
+    return found.select(*by, F.col("_total").cast("long").alias("n"), F.array(*values).alias("_q"))

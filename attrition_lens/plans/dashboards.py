@@ -36,6 +36,11 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(_write(df, path))
 
 
+def _cleaned_base(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """The cleaned rows, written with only the columns that charts use."""
+    return _materialize(spark, cleaned_staff(spark, base_dir).select(*S.CHART_COLUMNS), f"{out}/_cleaned")
+
+
 CONCURRENT_WRITES = 4
 
 
@@ -67,7 +72,7 @@ def descriptive_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     cleaned table, and returns the class counts.
     """
     out = out_dir or new_job_dir(spark, "descriptive_report")
-    clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
+    clean = _cleaned_base(spark, base_dir, out)
     _write_all({
         "department_crosstab": classes.class_crosstab(clean, S.DEPARTMENT),
         "age_histogram": histogram.histogram(clean, S.AGE),
@@ -88,7 +93,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
     correlation matrix of the cohort; returns the KPIs with tile labels.
     """
     out = out_dir or new_job_dir(spark, "dashboard_refresh")
-    clean = _materialize(spark, cleaned_staff(spark, base_dir), f"{out}/_cleaned")
+    clean = _cleaned_base(spark, base_dir, out)
     bounds = _materialize(spark, cohorts.facet_bounds(clean), f"{out}/facet_bounds")
     cohort = clean.where(cohorts.default_cohort_predicate(clean, bounds))
     _write_all({
@@ -108,32 +113,20 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """The whole dashboard for every saved filter state over one cleaned base.
 
-    The cube of filtered columns (exact and salary-banded) is matched to the
-    filters once and written; every per-filter table is a weighted aggregate
-    over one of those written matches.
+    The cleaned rows are written once; every table matches them to the filters
+    and aggregates in the same stage, so no copy per filter is ever written.
     Returns the per-filter KPIs with tile labels.
     """
     out = out_dir or new_job_dir(spark, "dashboard_refresh_by_filter")
     filters = read_cohort_filters(spark, base_dir)
-    # Cleaning happens once, inside the cube's scan; the written cube is the
-    # base every filter is served from.
-    cube = _materialize(spark, SF.staff_cube(cleaned_staff(spark, base_dir)), f"{out}/_cube")
-    few = SF.banding_possible(filters)
-    exact = _materialize(spark, SF.match_filters(cube, filters, broadcast=few), f"{out}/_matched")
-    if few:
-        bounds = SF.salary_bounds(filters)
-        banded = SF.banded_cube(cube, filters, bounds)
-        summed = _materialize(spark, SF.match_filters(banded, filters, broadcast=few,
-                                                      bounds=bounds), f"{out}/_matched_banded")
-    else:
-        summed = exact
+    matched = SF.match_filters(_cleaned_base(spark, base_dir, out), filters)
     _write_all({
-        "class_shares": FR.class_shares_by_filter(summed),
-        "department_crosstab": FR.crosstab_by_filter(summed),
-        "age_histogram": FR.age_histogram_by_filter(summed, filters),
-        "correlation_matrix": FR.correlation_by_filter(summed, filters),
-        "salary_box": FR.salary_box_by_filter(exact),
-        "experience_salary_points": FR.points_by_filter(exact),
-        "kpis": kpis.with_kpi_labels(FR.kpis_by_filter(summed, filters)),
+        "class_shares": FR.class_shares_by_filter(matched),
+        "department_crosstab": FR.crosstab_by_filter(matched),
+        "age_histogram": FR.age_histogram_by_filter(matched, filters),
+        "correlation_matrix": FR.correlation_by_filter(matched, filters),
+        "salary_box": FR.salary_box_by_filter(matched),
+        "experience_salary_points": FR.points_by_filter(matched),
+        "kpis": kpis.with_kpi_labels(FR.kpis_by_filter(matched, filters)),
     }, out)
     return spark.read.parquet(f"{out}/kpis")

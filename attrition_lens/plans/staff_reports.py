@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from attrition_lens import schema as S
 from attrition_lens.operators import boxplot, classes, cleaning, cohorts, correlation
 from attrition_lens.operators import histogram, kpis, scatter
+from attrition_lens.operators.cohorts import STANDARD_COHORT, Cohort
 from attrition_lens.sources.tables import read_staff
 
 
@@ -30,19 +31,19 @@ def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(read_staff(spark, base_dir))
 
 
-def cohort_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_rows(cleaned_staff(spark, base_dir), cohorts.STANDARD_COHORT)
+def cohort_rows(spark: SparkSession, base_dir: str, cohort: Cohort = STANDARD_COHORT) -> DataFrame:
+    """The cleaned rows that a cohort's filters keep."""
+    return cohorts.cohort_rows(cleaned_staff(spark, base_dir), cohort)
 
 
-def cohort_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four headline figures of the standard dashboard cohort."""
-    return kpis.headline_figures(cohorts.cohort_rows(cleaned_staff(spark, base_dir),
-                                                     cohorts.STANDARD_COHORT))
+def cohort_kpis(spark: SparkSession, base_dir: str, cohort: Cohort = STANDARD_COHORT) -> DataFrame:
+    """The four headline figures of a cohort."""
+    return kpis.headline_figures(cohort_rows(spark, base_dir, cohort))
 
 
-def kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.kpi_labels(cohorts.cohort_rows(cleaned_staff(spark, base_dir),
-                                               cohorts.STANDARD_COHORT))
+def kpi_labels(spark: SparkSession, base_dir: str, cohort: Cohort = STANDARD_COHORT) -> DataFrame:
+    """The rate and salary texts of a cohort's tiles."""
+    return kpis.kpi_labels(cohort_rows(spark, base_dir, cohort))
 
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:

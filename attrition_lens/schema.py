@@ -32,6 +32,9 @@ STAFF_SCHEMA = T.StructType([
     T.StructField(ATTRITION, T.StringType()),
 ])
 
+# The columns that filters and charts use.
+CHART_COLUMNS = [AGE, GENDER, DEPARTMENT, EXPERIENCE, SALARY, ATTRITION]
+
 # Numeric measures used by the distribution statistics, in display order.
 MEASURES = [AGE, EXPERIENCE, SALARY]
 

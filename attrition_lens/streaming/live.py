@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from attrition_lens import schema as S
@@ -30,10 +31,18 @@ from attrition_lens.sources.tables import read_cohort_filters, table_path
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -85,10 +94,8 @@ def _staff_stream(spark: SparkSession, staff_path: str, files_per_trigger: int |
 
 
 def _result(spark: SparkSession, path: str, empty: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return empty()
+    """The result table, or ``empty()`` when no batch has been written yet."""
+    return spark.read.parquet(path) if _exists(spark, path) else empty()
 
 
 # --- live figures ---------------------------------------------------------
@@ -126,99 +133,106 @@ def live_cohort_kpis_by_filter(spark: SparkSession, staff_path: str, filters: Da
                                out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Every saved filter's figures, kept current as records arrive.
 
-    The stream's state is the cube of filtered columns (bounded by the value
-    domains, not the row count).  Each micro-batch matches the current cube
-    to the saved filters and rewrites the per-filter figures.
+    Arriving rows are matched to the saved filters and added up at once, so
+    the stream's state is one row per filter.
     """
-    from attrition_lens.plans.saved_filter_reports import kpis_by_filter
+    from attrition_lens.plans.saved_filter_reports import finish_kpis_by_filter
 
-    cube = SF.staff_cube(_staff_stream(spark, staff_path, files_per_trigger))
+    rows = _staff_stream(spark, staff_path, files_per_trigger).select(*S.CHART_COLUMNS)
+    sums = SF.match_filters(rows, filters).groupBy(SF.FILTER_ID).agg(*kpis.kpi_aggregates())
     out = f"{out_dir}/result"
 
-    few = SF.banding_possible(filters)
-    bounds = SF.salary_bounds(filters) if few else None
-
     def finish(batch: DataFrame) -> DataFrame:
-        if bounds is None:
-            return kpis_by_filter(SF.match_filters(batch, filters, broadcast=few), filters)
-        banded = SF.banded_cube(batch, filters, bounds, moments=False)
-        return kpis_by_filter(SF.match_filters(banded, filters, broadcast=few, bounds=bounds),
-                              filters)
+        return finish_kpis_by_filter(batch, filters)
 
-    _run(start_stream(cube, out_dir, _overwrite(out, finish)))
-    return _result(spark, out, lambda: finish(
-        spark.createDataFrame([], ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in S.STAFF_SCHEMA.fields
-            if f.name in SF.CUBE_KEYS) + ", n long")))
+    _run(start_stream(sums, out_dir, _overwrite(out, finish)))
+    return _result(spark, out, lambda: finish(spark.createDataFrame(
+        [], f"{SF.FILTER_ID} long, _n long, _left long, _salary_sum double")))
 
 
 # --- continuous export ingest --------------------------------------------
 
+EXPORT_DAY = "export_day"
+RECORD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    *S.STAFF_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
+FILE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("header_ok", T.BooleanType())])
+
+
+def _with_export_day(df: DataFrame) -> DataFrame:
+    """Add the day in the file's name as text; ``undated`` when it names none."""
+    return df.withColumn(EXPORT_DAY, F.coalesce(X.export_day(F.col("file_name")).cast("string"), F.lit("undated")))
+
+
+def _overwrite_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
 def ingest_exports(spark: SparkSession, lines_path: str, out_dir: str,
                    files_per_trigger: int | None = None) -> DataFrame:
     """Load export lines continuously into the typed records table.
 
-    Each micro-batch appends its lines to a landing table partitioned by
-    (file_name, batch_id) (rewriting the same partitions on replay), then
-    rebuilds just the files it touched from all their landed lines: the
-    latest delivery wins whatever the arrival order, each line counts once,
-    and the header is checked.  Two tables partitioned by file_name are
-    written with dynamic partition overwrite: ``records`` (complete typed
-    records with their delivery time) and ``files`` (each file's latest
-    delivery and header check).  The result serves the records of each
-    file's latest delivery when its header passed, so a redelivery that
-    fails the check, or whose lines are all incomplete, hides the older
-    records instead of leaving them in place.
+    Each micro-batch adds its lines to a landing table partitioned by the
+    export day in the file names and by batch (rewriting the same partitions on
+    replay).  It then reads the export days it touched, and no others, and
+    rebuilds them: the latest delivery wins whatever the arrival order, each
+    line counts once, and the header is checked.  This gives two tables:
+    ``records`` (complete typed records with their delivery time) and ``files``
+    (each file's latest delivery and header check).  The result serves the
+    records of each file's latest delivery when its header passed, so a
+    redelivery that fails the check, or whose lines are all incomplete, hides
+    the older records instead of leaving them in place.
     """
     landing, records, files = f"{out_dir}/landing", f"{out_dir}/records", f"{out_dir}/files"
     lines = stream_table(spark, lines_path, S.EXPORT_LINE_SCHEMA, files_per_trigger)
-
-    def overwrite_files(df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(path))
+    landed_schema = T.StructType([*S.EXPORT_LINE_SCHEMA.fields, T.StructField(EXPORT_DAY, T.StringType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name", "batch_id").parquet(landing))
-        touched = batch.select("file_name").distinct()
-        landed = spark.read.parquet(landing).drop("batch_id") \
-                      .join(touched, "file_name", "left_semi")
-        overwrite_files(X.delivery_state(landed), files)
-        overwrite_files(X.load_records(landed, with_delivery=True), records)
+        dated = _with_export_day(batch)
+        _overwrite_partitions(dated.withColumn("batch_id", F.lit(batch_id)), landing, EXPORT_DAY, "batch_id")
+        # One value per calendar day in the batch.
+        days = [r[0] for r in dated.select(EXPORT_DAY).distinct().collect()]
+        landed = (spark.read.schema(landed_schema).parquet(landing)
+                  .where(F.col(EXPORT_DAY).isin(days)).select(*S.EXPORT_LINE_SCHEMA.fieldNames()))
+        _overwrite_partitions(_with_export_day(X.delivery_state(landed)), files, EXPORT_DAY)
+        _overwrite_partitions(_with_export_day(X.load_records(landed, with_delivery=True)), records, EXPORT_DAY)
 
     _run(start_stream(lines, out_dir, write, mode="append"))
     columns = ["file_name", "line_no", *S.STAFF_COLUMNS]
-    try:
-        current = spark.read.parquet(files).where(F.col("header_ok"))
-        stored = spark.read.parquet(records)
-    except Exception:
-        return X.load_records(spark.createDataFrame([], S.EXPORT_LINE_SCHEMA)).select(*columns)
+    if not _exists(spark, records):
+        return spark.createDataFrame([], RECORD_SCHEMA).select(*columns)
+    current = spark.read.schema(FILE_SCHEMA).parquet(files).where("header_ok")
+    stored = spark.read.schema(RECORD_SCHEMA).parquet(records)
     return stored.join(current, ["file_name", "received_at"], "left_semi").select(*columns)
 
 
 # --- jobs over the tables under a base folder -----------------------------
+#
+# Given the ``out_dir`` of an earlier run, a job goes on where that run stopped.
 
-def live_kpis_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return live_kpis(spark, table_path(base_dir, "staff"), new_job_dir(spark, "live_kpis"))
+def live_kpis_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return live_kpis(spark, table_path(base_dir, "staff"), out_dir or new_job_dir(spark, "live_kpis"))
 
 
-def live_class_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_class_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return live_class_counts(spark, table_path(base_dir, "staff"),
-                             new_job_dir(spark, "live_class_counts"))
+                             out_dir or new_job_dir(spark, "live_class_counts"))
 
 
-def live_department_crosstab_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_department_crosstab_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return live_department_crosstab(spark, table_path(base_dir, "staff"),
-                                    new_job_dir(spark, "live_department_crosstab"))
+                                    out_dir or new_job_dir(spark, "live_department_crosstab"))
 
 
-def live_cohort_kpis_by_filter_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_cohort_kpis_by_filter_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return live_cohort_kpis_by_filter(spark, table_path(base_dir, "staff"),
                                       read_cohort_filters(spark, base_dir),
-                                      new_job_dir(spark, "live_cohort_kpis_by_filter"))
+                                      out_dir or new_job_dir(spark, "live_cohort_kpis_by_filter"))
 
 
-def export_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return ingest_exports(spark, table_path(base_dir, "staff_export_lines"),
-                          new_job_dir(spark, "export_stream_ingest"))
+                          out_dir or new_job_dir(spark, "export_stream_ingest"))

@@ -238,15 +238,14 @@ def test_metrics_of_no_rows_are_null(spark):
     assert r is None or (r.accuracy, r.weighted_precision, r.weighted_recall) == (None, None, None)
 
 
-def test_box_plot_narrowing_path_matches_percentile_path(spark, monkeypatch):
+def test_grouped_box_plot_matches_percentile(spark):
     rows = [(20 + i % 30, 1, 1000 + (i * 7919) % 5003 + (i % 3) * 0.25, "Yes" if i % 4 else "No",
              "Sales" if i % 5 else "HR") for i in range(600)]
     df = staff(spark, rows)
     by = [S.DEPARTMENT, S.ATTRITION]
-    direct = sorted(tuple(r) for r in boxplot.box_summary(df, S.SALARY, by=by).collect())
-    monkeypatch.setattr(boxplot, "PERCENTILE_DISTINCT_LIMIT", 0)
-    narrowed = sorted(tuple(r) for r in boxplot.box_summary(df, S.SALARY, by=by).collect())
-    assert len(direct) == len(narrowed) == 4
-    for a, b in zip(direct, narrowed):
-        assert a[:3] == b[:3] and a[-2:] == b[-2:]
-        assert list(a[3:-2]) == pytest.approx(list(b[3:-2]), rel=1e-12)
+    boxes = {tuple(r[:2]): r for r in boxplot.box_summary(df, S.SALARY, by=by).collect()}
+    direct = df.groupBy(*by).agg(F.count("*"), F.expr("percentile(Salary, array(0.25, 0.5, 0.75))")).collect()
+    assert len(direct) == len(boxes) == 4
+    for department, attrition, n, quartiles in direct:
+        box = boxes[department, attrition]
+        assert box.n == n and [box.q1, box.median, box.q3] == pytest.approx(quartiles, rel=1e-12)

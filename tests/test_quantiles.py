@@ -1,4 +1,4 @@
-"""Exact quantiles by narrowing agree with NumPy's linear interpolation."""
+"""Exact quantiles agree with NumPy's linear interpolation, however the values lie."""
 
 from __future__ import annotations
 
@@ -8,26 +8,32 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from attrition_lens.operators.quantiles import exact_quantiles
+from attrition_lens.operators.quantiles import exact_quantiles, ordered_counts
 
 PROBS = [0.25, 0.5, 0.75]
 
 
-def _dist(spark, rows):
-    df = spark.createDataFrame(rows, "g string, v double")
-    return df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed("v", "_v")
+def _ordered(spark, rows):
+    df = spark.createDataFrame(rows, "g string, _v double")
+    return ordered_counts(df.groupBy("g", "_v").agg(F.count(F.lit(1)).alias("_n")), ["g"])
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keep small ranges apart, as they are with much data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("buckets,levels", [(4, 3), (1024, 2), (2, 1)])
-def test_matches_numpy(spark, seed, buckets, levels):
+def test_matches_numpy(spark, many_ranges, seed):
     rng = random.Random(seed)
     rows = [("hot", float(rng.choice([rng.randint(0, 50), rng.random() * 1e5])))
             for _ in range(3000)]
     rows += [(f"g{i}", float(rng.randint(-5, 5))) for i in range(7) for _ in range(rng.randint(1, 9))]
     rows += [("one", 42.0)]
-    out = exact_quantiles(_dist(spark, rows), ["g"], PROBS, buckets=buckets, levels=levels)
-    got = {r.g: (r.n, r._q) for r in out.collect()}
+    got = {r.g: (r.n, r._q) for r in exact_quantiles(_ordered(spark, rows), ["g"], PROBS).collect()}
     for g in {r[0] for r in rows}:
         xs = np.array([v for k, v in rows if k == g])
         n, q = got[g]
@@ -35,54 +41,13 @@ def test_matches_numpy(spark, seed, buckets, levels):
         assert q == pytest.approx(list(np.percentile(xs, [25, 50, 75])), rel=1e-12, abs=1e-9)
 
 
-def test_nearest_rank_returns_members(spark):
-    rows = [("a", float(x)) for x in [5, 1, 9, 9, 3, 7, 2]]
-    out = exact_quantiles(_dist(spark, rows), ["g"], PROBS, nearest=True, buckets=2).first()
-    xs = sorted(v for _, v in rows)
-    # Spark's round is half-up: position 4.5 picks rank 5.
-    assert out._q == [xs[int(p * (len(xs) - 1) + 0.5)] for p in PROBS]
-
-
-def _hinted(df) -> bool:
-    return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-
-@pytest.mark.parametrize("approx", [False, True])
-def test_many_groups_are_shuffle_joined_with_same_result(spark, sf001, monkeypatch, approx):
-    from attrition_lens.operators import boxplot
-    from attrition_lens.plans.staff_reports import cleaned_staff
-
-    clean = cleaned_staff(spark, sf001)
-    by = ["Department", "Attrition"]
-    few = boxplot.box_summary(clean, "Salary", by=by, weight=None, approx=approx)
-    assert _hinted(few)
-    monkeypatch.setattr(boxplot, "BROADCAST_GROUP_LIMIT", 0)
-    many = boxplot.box_summary(clean, "Salary", by=by, approx=approx)
-    assert not _hinted(many)
-    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect()))
-
-
-def test_many_groups_outliers_and_histogram(spark, sf001, monkeypatch):
-    from attrition_lens.operators import boxplot, histogram
-    from attrition_lens.plans.staff_reports import cleaned_staff
-
-    clean = cleaned_staff(spark, sf001)
-    few_out = boxplot.box_outliers(clean, "Salary", by=["Department"])
-    few_hist = histogram.histogram(clean, "Age", by=["Department"], edges_per_group=True)
-    assert _hinted(few_out) and _hinted(few_hist)
-    monkeypatch.setattr(boxplot, "BROADCAST_GROUP_LIMIT", 0)
-    monkeypatch.setattr(histogram, "BROADCAST_GROUP_LIMIT", 0)
-    many_out = boxplot.box_outliers(clean, "Salary", by=["Department"])
-    many_hist = histogram.histogram(clean, "Age", by=["Department"], edges_per_group=True)
-    assert not _hinted(many_out) and not _hinted(many_hist)
-    assert sorted(map(tuple, many_out.collect())) == sorted(map(tuple, few_out.collect()))
-    assert sorted(map(tuple, many_hist.collect())) == sorted(map(tuple, few_hist.collect()))
+def test_one_extreme_value_leaves_the_work_spread(spark, many_ranges):
+    xs = [float(i) for i in range(4000)] + [1e300]
+    ordered = _ordered(spark, [("a", x) for x in xs])
+    sizes = [r["count"] for r in ordered.groupBy("_part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < len(xs) / 2
+    assert exact_quantiles(ordered, ["g"], PROBS).first()._q == [1000.0, 2000.0, 3000.0]
 
 
-def test_narrowing_without_broadcast_matches(spark):
-    rows = [("a", float(x)) for x in [5, 1, 9, 9, 3, 7, 2]] + [("b", 4.0), ("b", 8.0)]
-    hinted = exact_quantiles(_dist(spark, rows), ["g"], PROBS, buckets=2, levels=2)
-    plain = exact_quantiles(_dist(spark, rows), ["g"], PROBS, buckets=2, levels=2,
-                            broadcast=False)
-    assert _hinted(hinted) and not _hinted(plain)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hinted.collect()))
+def test_no_rows_give_no_groups(spark):
+    assert exact_quantiles(_ordered(spark, []), ["g"], PROBS).count() == 0

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from attrition_lens.plans import dashboards, staff_reports
+from attrition_lens.operators import boxplot, classes, cohorts, correlation, histogram, kpis, scatter
+from attrition_lens.plans import dashboards, saved_filter_reports, staff_reports
 from compare import assert_same_rows
 
 DESCRIPTIVE_TABLES = {
@@ -34,12 +35,41 @@ def test_descriptive_report_tables_equal_their_jobs(spark, request, scratch, bas
         assert_same_rows(_rows(tables[name], expected.columns), _rows(expected, expected.columns))
 
 
-def test_dashboard_refresh_writes_every_chart(spark, sf001, scratch):
-    out = f"{scratch}/dashboard"
-    dashboards.dashboard_refresh(spark, sf001, out_dir=out).collect()
-    assert {"facet_values", "facet_bounds", "class_shares", "department_crosstab", "age_histogram",
-            "salary_box", "experience_salary_points", "correlation_matrix", "kpis"} \
-        <= set(dashboards.report_tables(spark, out))
+def _assert_tables(spark, out, expected):
+    tables = dashboards.report_tables(spark, out)
+    for name, want in expected.items():
+        assert sorted(tables[name].columns) == sorted(want.columns), name
+        assert_same_rows(_rows(tables[name], want.columns), _rows(want, want.columns))
+
+
+def test_dashboard_refresh_tables_equal_their_operators(spark, odd, scratch):
+    dashboards.dashboard_refresh(spark, odd, out_dir=scratch)
+    clean = staff_reports.cleaned_staff(spark, odd)
+    cohort = clean.where(cohorts.default_cohort_predicate(clean))
+    _assert_tables(spark, scratch, {
+        "facet_values": staff_reports.facet_values(spark, odd),
+        "facet_bounds": staff_reports.facet_bounds(spark, odd),
+        "class_shares": classes.class_shares(cohort),
+        "department_crosstab": classes.class_crosstab(cohort),
+        "age_histogram": histogram.histogram(cohort, "Age"),
+        "salary_box": boxplot.box_summary(cohort),
+        "experience_salary_points": scatter.point_counts(cohort, hue="Attrition"),
+        "correlation_matrix": correlation.correlation_matrix(cohort),
+        "kpis": kpis.with_kpi_labels(kpis.headline_figures(cohort)),
+    })
+
+
+def test_dashboard_refresh_by_filter_tables_equal_their_jobs(spark, odd, scratch):
+    dashboards.dashboard_refresh_by_filter(spark, odd, out_dir=scratch)
+    _assert_tables(spark, scratch, {
+        "class_shares": saved_filter_reports.cohort_class_shares_by_filter(spark, odd),
+        "department_crosstab": saved_filter_reports.cohort_crosstab_by_filter(spark, odd),
+        "age_histogram": saved_filter_reports.cohort_age_histogram_by_filter(spark, odd),
+        "correlation_matrix": saved_filter_reports.cohort_correlation_by_filter(spark, odd),
+        "salary_box": saved_filter_reports.cohort_salary_box_by_filter(spark, odd),
+        "experience_salary_points": saved_filter_reports.cohort_points_by_filter(spark, odd),
+        "kpis": kpis.with_kpi_labels(saved_filter_reports.cohort_kpis_by_filter(spark, odd)),
+    })
 
 
 def test_failed_table_write_is_raised_after_the_others(spark, scratch):

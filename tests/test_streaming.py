@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
@@ -93,3 +94,35 @@ def test_failed_redelivery_hides_older_records(spark, tmp_path):
     spark.createDataFrame(incomplete, S.EXPORT_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     assert live.ingest_exports(spark, src, out).count() == 0
     assert X.load_records(spark.read.parquet(src)).count() == 0
+
+
+def test_registered_jobs_continue_from_their_folder(spark, sf001, tmp_path):
+    base, out = str(tmp_path / "base"), str(tmp_path / "out")
+    staff = _split(read_staff(spark, sf001), 2)
+    _append_parts(staff, f"{base}/staff.parquet", [0])
+    live.live_class_counts_stream(spark, base, out_dir=out)
+    _append_parts(staff, f"{base}/staff.parquet", [1])
+    counts = live.live_class_counts_stream(spark, base, out_dir=out)
+    clean = cleaning.drop_incomplete(read_staff(spark, sf001))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, classes.class_counts(clean).collect()))
+
+
+def test_unreadable_result_is_an_error(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        live._result(spark, str(tmp_path), lambda: spark.range(0)).collect()
+
+
+def test_ingest_rebuilds_only_the_days_it_touched(spark, tmp_path):
+    t = dt.datetime(2025, 1, 9)
+    # Made-up deliveries of two export days.
+    row = "1,30,Female,Sales,Analyst,3,Bachelor,Austin,50000,No"
+    src, out = str(tmp_path / "in"), tmp_path / "out"
+    written = []
+    for day in ("20250102", "20250103"):
+        name = f"hr_export_{day}_1_1.csv"
+        spark.createDataFrame([(name, 1, HEADER, t), (name, 2, row, t)], S.EXPORT_LINE_SCHEMA) \
+             .coalesce(1).write.mode("append").parquet(src)
+        assert live.ingest_exports(spark, src, str(out)).count() == len(written) + 1
+        written.append({p.name for p in (out / "records" / "export_day=2025-01-02").glob("*.parquet")})
+    assert written[0] == written[1]
