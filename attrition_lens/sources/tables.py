@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 
@@ -18,9 +19,17 @@ def _require(df: DataFrame, columns: list[str], what: str) -> DataFrame:
     return df
 
 
-def read_staff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The employee records, projected to the ten employee columns."""
-    df = spark.read.parquet(table_path(base_dir, "staff"))
+def read_staff(spark: SparkSession, source: str) -> DataFrame:
+    """The employee records, projected to the ten employee columns.
+
+    ``source`` is the folder that holds the tables or the path of a CSV file
+    with a header.  CSV fields that do not parse as their column's type are
+    null; the order of the columns in the file does not matter.
+    """
+    if source.lower().endswith((".csv", ".csv.gz")):
+        raw = _require(spark.read.option("header", True).csv(source), S.STAFF_COLUMNS, source)
+        return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in S.STAFF_SCHEMA])
+    df = spark.read.parquet(table_path(source, "staff"))
     return _require(df, S.STAFF_COLUMNS, "staff").select(*S.STAFF_COLUMNS)
 
 
