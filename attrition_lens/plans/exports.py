@@ -41,8 +41,7 @@ def export_inferred_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def inferred_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw export record typed by the inferred schema (eager: the
     inference job runs first), incomplete records included."""
-    lines = read_export_lines(spark, base_dir)
-    return X.inferred_records(lines, X.schema_dict(X.inferred_schema(lines)))
+    return X.inferred_records(read_export_lines(spark, base_dir))
 
 
 def export_numeric_coercion(spark: SparkSession, base_dir: str) -> DataFrame:

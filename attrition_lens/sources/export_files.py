@@ -18,6 +18,8 @@ The lines table can be built from real files with :func:`read_export_files`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition_lens import schema as S
+from attrition_lens.session import materialize
 
 BOM = "﻿"
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -58,21 +61,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "received_at")
 
 
-def latest_delivery(lines: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery, each ``line_no`` once, cleaned.
-
-    The latest ``received_at`` per file is a partially aggregated group-by
-    (so a file with a huge share of the lines is combined map-side), then a
-    left-semi join keeps that delivery's lines.  Adds ``text``: the line
-    without its carriage return, and without a byte-order mark on line 1.
-    """
-    latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    # Copies of a line are equal in every column, so a plain distinct (a hash
-    # aggregate on the four columns) removes them.
-    kept = lines.join(latest, ["file_name", "received_at"], "left_semi").distinct()
+def _with_text(lines: DataFrame) -> DataFrame:
+    """Add ``text``: the line without its carriage return, and without a byte-order mark on line 1."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    return kept.withColumn("text", text)
+    return lines.withColumn("text", F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text))
 
 
 def _fields(text: Column) -> Column:
@@ -87,45 +79,44 @@ def _position_column(column: str) -> str:
     return f"_pos_{column}"
 
 
-def headers(latest: DataFrame) -> DataFrame:
-    """One row per file: its header fields, whether it names all ten columns,
+def headers(lines: DataFrame) -> DataFrame:
+    """One row per delivery: its header fields, whether it names all ten columns,
     and the (1-based) position of each of the ten columns in it (0 if absent).
 
     Positions are found once per file here, so each data line only indexes
     into its fields.
     """
-    h = latest.where(F.col("line_no") == 1).select("file_name", _fields(F.col("text")).alias("header"))
+    first = _with_text(lines.where(F.col("line_no") == 1).distinct())
+    h = first.select("file_name", "received_at", _fields(F.col("text")).alias("header"))
     positions = [F.coalesce(F.array_position(F.col("header"), c), F.lit(0)).cast("int")
                  .alias(_position_column(c)) for c in S.STAFF_COLUMNS]
-    # One compact test (all ten names among the header's fields), so that
-    # when the optimizer pushes it down to the scan the header is split once.
     required = F.array(*[F.lit(c) for c in S.STAFF_COLUMNS])
     ok = F.size(F.array_intersect(F.col("header"), required)) == len(S.STAFF_COLUMNS)
-    return h.select("file_name", "header", *positions, ok.alias("header_ok"))
+    return h.select("file_name", "received_at", "header", *positions, ok.alias("header_ok"))
+
 
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """One row per file: its latest delivery, how many there were, and that delivery's header.
 
-# Above this many delivered files the per-file header table is joined with
-# a shuffle instead of being broadcast to the data lines.
-BROADCAST_FILE_LIMIT = 200_000
+    A file without a first line has a null header.  Written as a table, so
+    that Spark knows its size and broadcasts it only when it is small.
+    """
+    times = (lines.select("file_name", "received_at").distinct().groupBy("file_name")
+             .agg(F.count("received_at").alias("deliveries"), F.max("received_at").alias("received_at")))
+    return materialize(times.join(headers(lines), ["file_name", "received_at"], "left")
+                       .withColumn("header_ok", F.coalesce("header_ok", F.lit(False))), "export-files")
 
 
-def data_lines(latest: DataFrame, broadcast_headers: bool | None = None) -> DataFrame:
-    """Non-blank lines after the header, with their split fields and header.
+def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Non-blank lines after the header of each file's latest delivery, split, with what ``files`` says of the file.
 
-    Joined to the per-file header table (one row per file) on ``file_name``.
-    The header table is broadcast when the number of files is within
-    :data:`BROADCAST_FILE_LIMIT`, checked by counting the files; beyond that
-    both sides are shuffled and AQE splits a file with a large share of the
-    lines.  Broadcasting also keeps the header parsing out of the data lines'
-    generated code.
+    Copies of a line are equal in every column, so a plain distinct removes them.
     """
-    body = latest.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
-    hdr = headers(latest)
-    if broadcast_headers is None:
-        broadcast_headers = latest.select("file_name").distinct().count() <= BROADCAST_FILE_LIMIT
-    hdr = F.broadcast(hdr) if broadcast_headers else hdr
-    return body.select("file_name", "line_no", "received_at", _fields(F.col("text")).alias("fields")) \
-               .join(hdr, "file_name")
+    latest = files.select("file_name", "received_at")
+    body = _with_text(lines.where(F.col("line_no") > 1).join(latest, ["file_name", "received_at"], "left_semi").distinct())
+    return (body.where(F.trim(F.col("text")) != "")
+            .select("file_name", F.col("line_no").cast("int").alias("line_no"), _fields(F.col("text")).alias("fields"))
+            .join(files, "file_name"))
 
 
 def field_of(column: str) -> Column:
@@ -143,38 +134,31 @@ def typed(raw: Column, data_type: str) -> Column:
     return raw
 
 
-def typed_records(lines: DataFrame, with_delivery: bool = False) -> DataFrame:
+def _staff_columns() -> list[Column]:
+    """The ten employee columns of a data line, typed."""
+    return [typed(field_of(f.name), NUMERIC_TYPES.get(f.name, "string")).cast(f.dataType).alias(f.name)
+            for f in S.STAFF_SCHEMA.fields]
+
+
+def _complete(columns: Sequence[Column], salary: Column) -> Column:
+    return reduce(and_, [c.isNotNull() for c in columns]) & ~F.isnan(salary)
+
+
+def typed_records(lines: DataFrame, with_delivery: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Every data line of a well-headed file, typed with the employee schema.
 
     Incomplete records are kept; :func:`load_records` drops them.
-    ``with_delivery`` adds the delivery time (``received_at``) last.
+    ``with_delivery`` adds the delivery time (``received_at``) last;
+    ``files`` is the :func:`delivered_files` table if already at hand.
     """
-    data = data_lines(latest_delivery(lines)).where(F.col("header_ok"))
-    cols = []
-    for field in S.STAFF_SCHEMA.fields:
-        dtype = NUMERIC_TYPES.get(field.name, "string")
-        cols.append(typed(field_of(field.name), dtype).cast(field.dataType).alias(field.name))
-    if with_delivery:
-        cols.append(F.col("received_at"))
-    return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
+    data = data_lines(lines, delivered_files(lines) if files is None else files).where("header_ok")
+    return data.select("file_name", "line_no", *_staff_columns(), *(["received_at"] if with_delivery else []))
 
 
-def load_records(lines: DataFrame, with_delivery: bool = False) -> DataFrame:
+def load_records(lines: DataFrame, with_delivery: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Complete typed employee records of the latest delivery of each file."""
-    records = typed_records(lines, with_delivery)
-    cond = F.lit(True)
-    for c in S.STAFF_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
-    return records.where(cond & ~F.isnan(F.col(S.SALARY)))
-
-
-def delivery_state(lines: DataFrame) -> DataFrame:
-    """Per file: its latest delivery time and whether that delivery's header
-    names the ten required columns."""
-    latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    hdr = headers(latest_delivery(lines)).select("file_name", "header_ok")
-    return latest.join(hdr, "file_name", "left").select(
-        "file_name", "received_at", F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"))
+    return typed_records(lines, with_delivery, files).where(
+        _complete([F.col(c) for c in S.STAFF_COLUMNS], F.col(S.SALARY)))
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -183,31 +167,25 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
     The ordered limit runs as a per-task top-n followed by a final merge, so
     only ``n`` rows per task leave the executors.
     """
-    data = data_lines(latest_delivery(lines))
+    data = data_lines(lines, delivered_files(lines)).where("header is not null")
     cols = [field_of(c).alias(c) for c in S.STAFF_COLUMNS]
-    return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols) \
-               .orderBy("file_name", "line_no").limit(n)
+    return data.select("file_name", "line_no", *cols).orderBy("file_name", "line_no").limit(n)
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
-    """Per file: latest delivery, deliveries, data lines, loaded and dropped lines."""
-    latest = latest_delivery(lines)
-    deliveries = lines.groupBy("file_name").agg(
-        F.countDistinct("received_at").alias("deliveries"),
-        F.max("received_at").alias("received_at"))
-    hdr = headers(latest).select("file_name", "header_ok")
-    body = latest.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
-    loaded = load_records(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    counts = body.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
-    out = (deliveries.join(hdr, "file_name", "left")
-           .join(counts, "file_name", "left")
-           .join(loaded, "file_name", "left"))
-    data = F.coalesce(F.col("data_lines"), F.lit(0)).cast("long")
-    kept = F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("long")
-    return out.select("file_name", "received_at", F.col("deliveries").cast("long").alias("deliveries"),
-                      data.alias("data_lines"), kept.alias("loaded_rows"),
-                      (data - kept).alias("dropped_lines"),
-                      F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"))
+    """Per file: latest delivery, deliveries, data lines, loaded and dropped lines.
+
+    The lines are parsed once, and both counts come from one aggregate.
+    """
+    files = delivered_files(lines)
+    columns = _staff_columns()
+    loads = F.col("header_ok") & _complete(columns, columns[S.STAFF_COLUMNS.index(S.SALARY)])
+    counts = data_lines(lines, files).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count_if(loads).alias("loaded_rows"))
+    data, kept = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("data_lines", "loaded_rows"))
+    return files.join(counts, "file_name", "left").select(
+        "file_name", "received_at", "deliveries", data.alias("data_lines"), kept.alias("loaded_rows"),
+        (data - kept).alias("dropped_lines"), "header_ok")
 
 
 def export_day(file_name: Column) -> Column:
@@ -255,9 +233,16 @@ def day_summary(lines: DataFrame) -> DataFrame:
 
 # --- type inference -------------------------------------------------------
 
-def _header_columns(latest: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The split data lines with their headers, written for the passes that inference takes, and the files."""
+    files = delivered_files(lines)
+    data = data_lines(lines, files).where("header is not null")
+    return materialize(data.select("file_name", "line_no", "header", "fields"), "export-fields"), files
+
+
+def _header_columns(files: DataFrame) -> DataFrame:
     """The columns of all headers: those of the first file by name in its order, then what later files add."""
-    places = (headers(latest).select("file_name", F.posexplode("header").alias("pos", "column_name"))
+    places = (files.select("file_name", F.posexplode("header").alias("pos", "column_name"))
               .where(F.col("column_name").isNotNull())
               .groupBy("column_name").agg(F.min(F.struct("file_name", "pos")).alias("first")))
     # One row per column name.
@@ -297,30 +282,37 @@ def _decide(has_values: Column, not_int: Column, not_long: Column, not_double: C
     return t.when(not_long == 0, "bigint").when(not_double == 0, "double").otherwise("string")
 
 
-def inferred_schema(lines: DataFrame) -> DataFrame:
+def inferred_schema(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The type a header-and-inference CSV read gives each header column.
 
     int when every non-empty value is a decimal integer within 32 bits, else
     bigint within 64 bits, else double when every value is a decimal number
     or NaN, else string; a column without values is string.  One aggregate
-    over (column, value) pairs.
+    over (column, value) pairs.  ``parsed`` is the :func:`parsed_lines` result
+    if already at hand.
     """
-    latest = latest_delivery(lines)
-    votes = _type_votes(_column_values(data_lines(latest)), nan_is_number=True)
-    out = _header_columns(latest).join(votes, "column_name", "left")
+    if parsed:
+        data, files = parsed
+    else:
+        files = delivered_files(lines)
+        data = data_lines(lines, files)
+    votes = _type_votes(_column_values(data), nan_is_number=True)
+    out = _header_columns(files).join(votes, "column_name", "left")
     has = F.coalesce(F.col("_values"), F.lit(0)) > 0
     return out.select("position", "column_name",
                       _decide(has, F.col("_not_int"), F.col("_not_long"), F.col("_not_double"))
                       .alias("data_type")).orderBy("position")
 
 
-def inferred_records(lines: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Every raw data record typed by the inferred ``types`` (column -> type).
+def inferred_records(lines: DataFrame, types: dict[str, str] | None = None,
+                     parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Every raw data record typed by ``types`` (column -> type), which are inferred if not given.
 
     A value that does not parse as its column's type is null; doubles accept
     NaN, as a CSV read does.
     """
-    data = data_lines(latest_delivery(lines))
+    parsed = parsed or parsed_lines(lines)
+    types = schema_dict(inferred_schema(lines, parsed)) if types is None else types
     cols = []
     for name, dtype in types.items():
         raw = F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
@@ -330,7 +322,7 @@ def inferred_records(lines: DataFrame, types: dict[str, str]) -> DataFrame:
         else:
             val = typed(raw, dtype)
         cols.append(val.cast(dtype).alias(name))
-    return data.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
+    return parsed[0].select("file_name", "line_no", *cols)
 
 
 def schema_dict(schema_rows: DataFrame) -> dict[str, str]:
@@ -351,27 +343,24 @@ def drop_incomplete_records(records: DataFrame, columns: Sequence[str]) -> DataF
     return records.where(cond)
 
 
-def numeric_coercion(lines: DataFrame, schema_rows: DataFrame | None = None) -> DataFrame:
+def numeric_coercion(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Which text columns of the cleaned, inferred-type export become numbers.
 
     After dropping incomplete records, a string column becomes bigint when
     every remaining value is an optional sign and digits within 64 bits, else
     double when every value is a plain decimal with an optional exponent,
     else it stays string.  Numeric columns keep their inferred type.
-    ``schema_rows`` is the :func:`inferred_schema` result if already at hand.
     """
-    schema_rows = inferred_schema(lines) if schema_rows is None else schema_rows
-    types = schema_dict(schema_rows)
-    clean = drop_incomplete_records(inferred_records(lines, types), list(types))
-    strings = [c for c, t in types.items() if t == "string"]
-    if strings:
-        values = clean.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-            for c in strings])).alias("p")).select("p.*")
-        votes = _type_votes(values, nan_is_number=False)
-    else:
-        votes = schema_rows.sparkSession.createDataFrame(
-            [], "column_name string, _values long, _not_int long, _not_long long, _not_double long")
+    parsed = parsed or parsed_lines(lines)
+    # One row per column; fetched once and used as a table again.
+    types = schema_dict(inferred_schema(lines, parsed))
+    schema_rows = lines.sparkSession.createDataFrame(
+        [(i, name, dtype) for i, (name, dtype) in enumerate(types.items(), 1)],
+        "position int, column_name string, data_type string")
+    clean = drop_incomplete_records(inferred_records(lines, types, parsed), list(types))
+    strings = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c, t in types.items() if t == "string"]
+    pairs = F.array(*strings) if strings else F.array().cast("array<struct<column_name: string, value: string>>")
+    votes = _type_votes(clean.select(F.explode(pairs).alias("p")).select("p.*"), nan_is_number=False)
     out = schema_rows.join(votes, "column_name", "left")
     has = F.coalesce(F.col("_values"), F.lit(0)) > 0
     final = F.when(F.col("data_type") != "string", F.col("data_type")).otherwise(
@@ -383,17 +372,9 @@ def numeric_coercion(lines: DataFrame, schema_rows: DataFrame | None = None) ->
 def coerce_numeric_records(lines: DataFrame) -> DataFrame:
     """The cleaned inferred-type export with text columns converted where
     :func:`numeric_coercion` says every value parses."""
-    # The inferred schema is a few rows; fetch it once and reuse it as a table.
-    fetched = inferred_schema(lines).collect()
-    types = {r["column_name"]: r["data_type"] for r in fetched}
-    schema_rows = lines.sparkSession.createDataFrame(
-        [tuple(r) for r in fetched], "position int, column_name string, data_type string")
-    decisions = {r["column_name"]: r["final_type"]
-                 for r in numeric_coercion(lines, schema_rows).collect()}
-    clean = drop_incomplete_records(inferred_records(lines, types), list(types))
-    cols = ["file_name", "line_no"]
-    for name, dtype in types.items():
-        c = F.col(f"`{name}`")
-        target = decisions.get(name, dtype)
-        cols.append(c.cast(target).alias(name) if target != dtype else c)
-    return clean.select(*cols)
+    parsed = parsed_lines(lines)
+    decided = numeric_coercion(lines, parsed).collect()
+    types = {r["column_name"]: r["inferred_type"] for r in decided}
+    clean = drop_incomplete_records(inferred_records(lines, types, parsed), list(types))
+    return clean.select("file_name", "line_no", *[
+        F.col(f"`{r['column_name']}`").cast(r["final_type"]).alias(r["column_name"]) for r in decided])

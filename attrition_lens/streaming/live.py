@@ -197,8 +197,9 @@ def ingest_exports(spark: SparkSession, lines_path: str, out_dir: str,
         days = [r[0] for r in dated.select(EXPORT_DAY).distinct().collect()]
         landed = (spark.read.schema(landed_schema).parquet(landing)
                   .where(F.col(EXPORT_DAY).isin(days)).select(*S.EXPORT_LINE_SCHEMA.fieldNames()))
-        _overwrite_partitions(_with_export_day(X.delivery_state(landed)), files, EXPORT_DAY)
-        _overwrite_partitions(_with_export_day(X.load_records(landed, with_delivery=True)), records, EXPORT_DAY)
+        delivered = X.delivered_files(landed)
+        _overwrite_partitions(_with_export_day(delivered.select(*FILE_SCHEMA.fieldNames())), files, EXPORT_DAY)
+        _overwrite_partitions(_with_export_day(X.load_records(landed, with_delivery=True, files=delivered)), records, EXPORT_DAY)
 
     _run(start_stream(lines, out_dir, write, mode="append"))
     columns = ["file_name", "line_no", *S.STAFF_COLUMNS]

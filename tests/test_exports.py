@@ -183,3 +183,21 @@ def test_wide_and_differing_headers(spark):
     assert list(types) == ["X", "Y", "Z", *S.STAFF_COLUMNS, "Notes", "More"] and types["More"] == "int"
     assert {(r.file_name, r.X, r.More) for r in X.inferred_records(lines, types).collect()} == {("a.csv", 1, None), ("b.csv", None, 9)}
     assert {r.file_name: r.data_lines for r in X.file_summary(lines).collect()} == {"a.csv": 1, "b.csv": 1, "c.csv": 1}
+
+
+def test_coerced_table_values(spark):
+    """Made up for the test: a text column that turns numeric once incomplete records are gone."""
+    good = "1,30,Female,Sales,7,3,Bachelor,Austin,50000,No"
+    lines = lines_df(spark, [("a.csv", T0, [HEADER, good, "2,31,Male,Sales,n/a,4,,Austin,1.5,No", good.replace("7", "8.5")])])
+    assert dict(X.inferred_records(lines).dtypes)["Job_Title"] == "string"
+    table = X.coerce_numeric_records(lines)
+    assert dict(table.dtypes)["Job_Title"] == "double" and dict(table.dtypes)["Salary"] == "double"
+    assert sorted((r.line_no, r.Job_Title, r.Salary, r.Gender) for r in table.collect()) == [
+        (2, 7.0, 50000.0, "Female"), (4, 8.5, 50000.0, "Female")]
+
+
+def test_summary_reads_the_text_twice(spark, tmp_path):
+    """Once for the headers and once for the data lines."""
+    lines_df(spark, [("a.csv", T0, ODD_FILE)]).write.parquet(f"{tmp_path}/lines")
+    plan = X.file_summary(spark.read.parquet(f"{tmp_path}/lines"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("line:string") <= 1

@@ -51,5 +51,5 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_export_header_check_reads_only_header_lines(spark, sf001):
-    plan = _formatted(X.headers(X.latest_delivery(read_export_lines(spark, sf001))))
+    plan = _formatted(X.headers(read_export_lines(spark, sf001)))
     assert "EqualTo(line_no,1)" in plan
