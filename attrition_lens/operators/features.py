@@ -57,6 +57,14 @@ def encode(df: DataFrame, indexer: StringIndexerModel, target: str = S.ATTRITION
     return indexer.transform(df).withColumnRenamed(target + INDEX_SUFFIX, LABEL)
 
 
+def with_categories(encoded: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+    """Name the categories behind the indexes of an encoded table again, as a file does not keep them."""
+    for column in S.FEATURE_CATEGORIES:
+        attribute = {"type": "nominal", "name": column + INDEX_SUFFIX, "vals": labels_of(indexer, column)}
+        encoded = encoded.withMetadata(column + INDEX_SUFFIX, {"ml_attr": attribute})
+    return encoded
+
+
 def assemble(encoded: DataFrame, columns: Sequence[str] = tuple(FEATURE_COLUMNS)) -> DataFrame:
     """Add the unscaled ``features`` vector in the order of ``columns``."""
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(encoded)
@@ -98,6 +106,11 @@ def keyed_split(df: DataFrame, key: str = S.EMPLOYEE_ID) -> DataFrame:
             .select(key, F.when(keyed_train_flag(key), "train").otherwise("test").alias("split")))
 
 
+def random_train_flag(seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> Column:
+    """True with probability 0.7, drawn anew for each row."""
+    return F.rand(seed) < train_fraction
+
+
 def random_split(df: DataFrame, seed: int = SPLIT_SEED,
                  train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Every row with ``split`` drawn at random, ``train`` with probability 0.7.
@@ -106,5 +119,5 @@ def random_split(df: DataFrame, seed: int = SPLIT_SEED,
     complete.  Which rows land where depends on the input partitioning, as
     with ``randomSplit``.
     """
-    return df.withColumn("split", F.when(F.rand(seed) < train_fraction, "train")
+    return df.withColumn("split", F.when(random_train_flag(seed, train_fraction), "train")
                          .otherwise("test"))

@@ -9,8 +9,7 @@ does not depend on partitioning.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
@@ -21,7 +20,6 @@ from attrition_lens.session import materialize
 from attrition_lens.sources.tables import read_staff
 
 
-
 def category_dictionaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.category_dictionaries(cleaned_staff(spark, base_dir))
 
@@ -47,12 +45,24 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.random_split(cleaned_staff(spark, base_dir))
 
 
+def _fit(clean: DataFrame, is_train: Column) -> tuple[M.AttritionModel, DataFrame, DataFrame]:
+    """A model, its training rows and the test rows.
+
+    The rows are encoded and split once and written: MLlib passes over them
+    several times, and fitting and scoring must see the same random draw.
+    """
+    indexer = FE.fit_indexer(clean)
+    encoded = materialize(FE.encode(clean, indexer).withColumn("_train", is_train).select(
+        S.EMPLOYEE_ID, S.DEPARTMENT, S.ATTRITION, *FE.FEATURE_COLUMNS, FE.LABEL, "_train"), "encoded-staff")
+    rows = FE.assemble(FE.with_categories(encoded, indexer))
+    train, test = rows.where("_train"), rows.where("not _train")
+    return M.train_attrition_model(indexer, train), train, test
+
+
 def _keyed_model(spark: SparkSession, base_dir: str) -> tuple[M.AttritionModel, DataFrame]:
     """Model trained on the keyed training rows, and the keyed test rows."""
-    clean = cleaned_staff(spark, base_dir)
-    train_flag = FE.keyed_train_flag()
-    model = M.train_attrition_model(clean, clean.where(train_flag))
-    return model, clean.where(~train_flag)
+    model, _, test = _fit(cleaned_staff(spark, base_dir), FE.keyed_train_flag())
+    return model, test
 
 
 def tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,37 +91,28 @@ def predicted_leavers_by_department(spark: SparkSession, base_dir: str) -> DataF
         F.count_if(F.col("predicted_class") == S.LEAVER).alias("predicted_leavers"))
 
 
-def _evaluate(model: M.AttritionModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def _train_and_evaluate(spark: SparkSession, base_dir: str, is_train: Column) -> DataFrame:
+    """Show the raw table and ten predictions, and return the metrics."""
+    raw = read_staff(spark, base_dir)
+    raw.printSchema()
+    raw.show(5)
+    model, train, test = _fit(cleaned_staff(spark, base_dir), is_train)
     scored = model.score(test)
     scored.select(FE.LABEL, "prediction").show(10)
-    metrics = M.classification_metrics(scored)
     train_rows = train.agg(F.count(F.lit(1))).scalar()
-    return metrics.select(
+    return M.classification_metrics(scored).select(
         train_rows.alias("train_rows"), F.col("n_rows").alias("test_rows"),
         "accuracy", "weighted_precision", "weighted_recall")
 
 
 def train_evaluate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training script end to end, on the seeded random 70/30 split."""
-    raw = read_staff(spark, base_dir)
-    raw.printSchema()
-    raw.show(5)
-    clean = cleaned_staff(spark, base_dir)
-    # Written once, so that fitting and scoring see the same random draw.
-    split = materialize(FE.random_split(clean), "random-split")
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
-    model = M.train_attrition_model(clean, train)
-    return _evaluate(model, train, test)
+    return _train_and_evaluate(spark, base_dir, FE.random_train_flag())
 
 
 def train_evaluate_tree_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training job on the keyed split."""
-    clean = cleaned_staff(spark, base_dir)
-    flag = FE.keyed_train_flag()
-    train, test = clean.where(flag), clean.where(~flag)
-    model = M.train_attrition_model(clean, train)
-    return _evaluate(model, train, test)
+    return _train_and_evaluate(spark, base_dir, FE.keyed_train_flag())
 
 
 def fixed_rule_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

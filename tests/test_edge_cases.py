@@ -209,7 +209,8 @@ def test_tree_fits_a_feature_with_33_categories(spark):
     rows = [(i, 20 + i % 40, "Female", "Sales", f"Title {i % 33}", i % 20, "Bachelor", "Austin",
              float(30000 + i), "Yes" if i % 33 < 5 else "No") for i in range(400)]
     df = spark.createDataFrame(rows, STAFF_DDL)
-    model = modeling.train_attrition_model(df, df)
+    indexer = features.fit_indexer(df)
+    model = modeling.train_attrition_model(indexer, features.assemble(features.encode(df, indexer)))
     assert model.tree.numNodes >= 1
     assert features.max_categories(model.indexer) == 33
 
