@@ -21,6 +21,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def text_key() -> Column:
+    """Tells rows apart that share an id but not the text."""
+    return F.xxhash64(F.col("doc_id").cast("string"), "text")
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches``, a few at a time, so that Python objects stay few."""
     for batch in batches:
@@ -42,3 +47,13 @@ def without(docs: DataFrame, dropped: DataFrame, key: str, value: Column) -> Dat
     """``docs`` less the rows whose ``value`` is among the ``key`` column of ``dropped``; null values stay."""
     gone = dropped.select(F.col(key).alias("_dropped_key"))
     return docs.join(gone, value == F.col("_dropped_key"), "left_anti")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> DataFrame:
+    """doc_id, ``label`` and text of at most ``sample`` labelled ids; an id with several rows counts once."""
+    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+              .groupBy("doc_id").agg(F.min(label).cast("int").alias(label))
+              .orderBy(F.xxhash64("doc_id")).limit(sample))
+    # ``chosen`` has at most ``sample`` rows.
+    return (docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", label).agg(F.min("text").alias("text")))

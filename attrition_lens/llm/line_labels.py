@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition_lens.llm.common import id_type, read_documents, slices, text_bytes
+from attrition_lens.llm.common import id_type, labelled_texts, read_documents, slices, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 20
@@ -139,17 +139,14 @@ class LineField:
 
 def fit_lines(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField:
     """A field for ``docs`` from the quality labels (1 good, 0 not) of at most ``sample`` of them."""
-    chosen = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [describe_lines(t)[0].astype("<f4").tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(found, pa.binary())], names=["quality", "lines"])
 
-    # ``chosen`` has at most ``sample`` rows.
-    rows = (docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select(F.col("quality").cast("int").alias("quality"), "text")
+    # At most ``sample`` rows.
+    rows = (labelled_texts(docs, labels, "quality", sample)
             .mapInArrow(describe, "quality int, lines binary").toArrow().to_pylist())
     rows = [(np.frombuffer(r["lines"], "<f4").reshape(-1, FEATURES).astype(float), 1 - r["quality"]) for r in rows if r["lines"]]
     return LineField.fit([r[0] for r in rows], [r[1] for r in rows])

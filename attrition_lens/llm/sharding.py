@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition_lens.llm.common import read_documents, text_bytes
+from attrition_lens.session import materialize
 
-#: Documents of a shard are numbered in this many separate groups.
-NUMBERING_GROUPS = 4096
+#: Rows are numbered in blocks of two to this power.
+BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -69,23 +70,24 @@ def choose_shard(tree: list[Shard]) -> Column:
 def assign_shards(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None = None) -> DataFrame:
     """``docs`` with a shard, the shard under the grown tree, and a gapless slot within the shard.
 
-    Slots come from two steps, so that no task numbers a whole shard: counts per
-    shard and numbering group give each group its first slot, then each group
-    numbers its own rows.
+    Slots come from two steps, so that no task numbers a whole shard or all rows
+    of one id: counts per shard and block of rows give each block its first
+    slot, then each block numbers its own rows.  The rows are written with their
+    numbers first, so a task that runs again cannot shift them.  Columns of
+    ``docs`` named shard, grown_shard or slot are replaced.
     """
-    group = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(NUMBERING_GROUPS))
-    dealt = (docs.withColumn("shard", choose_shard(tree))
-             .withColumn("grown_shard", choose_shard(grown) if grown else F.lit(None).cast("int"))
-             .withColumn("slot_group", group))
-    before = Window.partitionBy("shard").orderBy("slot_group").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per shard and group, whatever the number of documents.
-    firsts = (dealt.groupBy("shard", "slot_group").count()
-              .select("shard", "slot_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
-    within = Window.partitionBy("shard", "slot_group").orderBy("doc_id")
+    dealt = materialize(docs.withColumn("shard", choose_shard(tree))
+                        .withColumn("grown_shard", choose_shard(grown) if grown else F.lit(None).cast("int"))
+                        .withColumn("_row", F.monotonically_increasing_id()), "dealt")
+    dealt = dealt.withColumn("_block", F.shiftright("_row", BLOCK_BITS))
+    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (dealt.groupBy("shard", "_block").count()
+              .select("shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")))
+    within = Window.partitionBy("shard", "_block").orderBy("_row")
     return (dealt.withColumn("slot", F.row_number().over(within) - 1)
-            .join(F.broadcast(firsts), ["shard", "slot_group"])
-            .withColumn("slot", F.col("first") + F.col("slot"))
-            .drop("first", "slot_group"))
+            .join(firsts, ["shard", "_block"])
+            .withColumn("slot", F.col("_first") + F.col("slot"))
+            .drop("_first", "_block", "_row"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition_lens.llm.common import id_type, read_documents, slices, text_bytes
+from attrition_lens.llm.common import id_type, read_documents, slices, text_bytes, text_key, without
 from attrition_lens.llm.components import connected_components
 from attrition_lens.session import materialize
 
@@ -56,16 +56,16 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the signed 64-bit fingerprint of every row."""
+    """doc_id, text_key and the signed 64-bit fingerprint of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(found.view(np.int64))],
+                                             names=["doc_id", "text_key", "fingerprint"])
 
-    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
-        compute, f"doc_id {id_type(docs)}, fingerprint long")
+    return docs.select("doc_id", text_key().alias("text_key"), text_bytes().alias("text")).mapInArrow(
+        compute, f"doc_id {id_type(docs)}, text_key long, fingerprint long")
 
 
 def link_posting(prints: np.ndarray, nodes: np.ndarray) -> tuple[list[int], list[int]]:
@@ -121,7 +121,7 @@ def link_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, fingerprint and component_id, the least doc_id reachable over links."""
+    """doc_id, text_key, fingerprint and component_id, the least doc_id reachable over links."""
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     byte = [F.shiftrightunsigned("fingerprint", 8 * i).bitwiseAND(255) for i in range(8)]
@@ -132,7 +132,25 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
              .mapInArrow(link_sorted, "a long, b long"))
     groups = materialize(nodes.join(connected_components(materialize(links, "similar")), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each group, that with the least id; rows without an id all stay.
+
+    Where several rows of a group have its least id, one of them stays.
+    """
+    groups = materialize(similar_groups(docs, shingle_words).where("doc_id is not null"), "near-copies")
+    first = groups.where("doc_id = component_id").groupBy("component_id").agg(
+        F.min("text_key").alias("first_key"), F.count("*").alias("n"))
+    dropped = groups.join(first.where("n > 1"), "component_id", "left").where(
+        "doc_id != component_id or text_key != first_key").select("text_key").distinct()
+    # Equal rows share their key, so they are found here and merged.
+    repeated = materialize(groups.groupBy("text_key").count().where("count > 1").select("text_key"), "repeated-rows")
+    kept = without(docs, dropped, "text_key", text_key())
+    merged = (kept.join(repeated.withColumnRenamed("text_key", "_repeated_key"), text_key() == F.col("_repeated_key"), "left_semi")
+              .dropDuplicates(["doc_id", "text"]))
+    return without(kept, repeated, "text_key", text_key()).unionByName(merged)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition_lens.llm.common import held_back, id_type, read_documents, slices, text_bytes
+from attrition_lens.llm.common import held_back, id_type, labelled_texts, read_documents, slices, text_bytes
 from attrition_lens.session import materialize
 
 SAMPLE = 24_000
@@ -160,10 +160,7 @@ def fit_probability(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model from the labels (1 toxic, 0 not) of at most ``sample`` rows of ``docs``."""
-    chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))
-    # ``chosen`` has at most ``sample`` rows.
-    rows = materialize(docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id").select(
+    rows = materialize(labelled_texts(docs, labels, "toxic", sample).select(
         "toxic", "text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0).alias("for_words")), "labelled")
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition_lens.llm.common import read_documents
+from attrition_lens.llm.common import read_documents, text_key
 from attrition_lens.session import materialize
 
 SPAN = 10
@@ -120,11 +120,6 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
 
 
-def text_key() -> Column:
-    """Tells rows apart that share an id but not the text."""
-    return F.xxhash64(F.col("doc_id").cast("string"), "text")
-
-
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, n_words, n_hit, items and contaminated for every row of ``docs``."""
     counted = docs.select("doc_id", text_key().alias("text_key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))

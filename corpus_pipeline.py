@@ -9,10 +9,9 @@ and cut into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from attrition_lens.llm import line_labels, packing, personal_data, simhash, winnowing
-from attrition_lens.llm.common import without
+from attrition_lens.llm.common import text_key, without
 from attrition_lens.session import materialize
 
 
@@ -24,14 +23,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the least id, of each group of near copies."""
-    copies = simhash.similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return without(docs, copies, "doc_id", F.col("doc_id"))
+    return simhash.drop_near_copies(docs)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
     leaks = winnowing.find_passages(docs, winnowing.read_benchmark(spark, sf_dir)).select("text_key")
-    return without(docs, leaks, "text_key", winnowing.text_key())
+    return without(docs, leaks, "text_key", text_key())
 
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

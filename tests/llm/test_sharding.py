@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from attrition_lens.llm import sharding
 from attrition_lens.llm.sharding import Shard, assign_shards, even_tree
 
 
@@ -23,6 +24,12 @@ def test_slots_are_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_rows_of_one_id_are_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_BITS", 4)
+    docs = spark.range(300).selectExpr("7L as doc_id", "id as slot").repartition(3)
+    assert sorted(r.slot for r in assign_shards(docs, even_tree(3)).collect()) == list(range(300))
+
+
 def test_weights_and_confined_movement(spark):
     tree = [Shard("a", "a1", 0), Shard("a", "a2", 1), Shard("b", "b1", 2, 2.0), Shard("b", "b1", 3, 0.0)]
     heavier = tree[:2] + [Shard("b", "b1", 2, 4.0)]

@@ -3,8 +3,9 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
-from attrition_lens.llm.simhash import fingerprint, similar_groups
+from attrition_lens.llm.simhash import drop_near_copies, fingerprint, similar_groups
 
 
 def plain_fingerprint(text):
@@ -48,3 +49,12 @@ def test_groups_match_brute_force(spark):
 def test_long_text_and_empty_table(spark):
     assert fingerprint(b"a b " * 100_000) == plain_fingerprint("a b " * 100_000)
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made up for the test: ids that repeat with the same and with other texts, and rows without an id."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (4, c), (4, c + " "), (None, c), (None, None)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", F.lit(1))).collect()
+    assert [(r.doc_id, r.text) for r in kept if r.doc_id in (1, 2, 3)] in ([(1, a), (2, b)], [(2, b), (1, a)])
+    assert len([r for r in kept if r.doc_id == 4]) == 1 and len([r for r in kept if r.doc_id is None]) == 2
