@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -37,6 +38,8 @@ END_ID = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 CACHED_WORDS = 400_000
+#: A blank before other white space or at the end.
+_LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -73,18 +76,16 @@ def load_encoding(folder: str | None, vocabulary: str):
 def encode_text(text: str, encoding, word_ids: WordIds) -> bytes:
     """Token ids of ``text`` as little-endian 32-bit numbers.
 
-    A single blank between two words always starts a new piece, so such words
-    can be encoded one by one and looked up when they come again.
+    A blank with a word right behind it always starts a new piece, so if all
+    blanks are like that, the words can be encoded one by one and looked up
+    when they come again.
     """
     if SPECIAL in text:
         return as_bytes(encoding.encode(text, allowed_special="all"))
-    if not text:
-        return b""
-    words = text.split(" ")
-    # Equal only if all white space is single blanks and line ends between words.
-    if len(text.split()) != len(words) + text.count("\n"):
+    if _LOOSE_BLANK.search(text):
         return as_bytes(encoding.encode_ordinary(text))
-    return as_bytes(encoding.encode_ordinary(words[0])) + b"".join(map(word_ids.__getitem__, words[1:]))
+    first, *words = text.split(" ")
+    return as_bytes(encoding.encode_ordinary(first)) + b"".join(map(word_ids.__getitem__, words))
 
 
 def tokenize(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABULARY) -> DataFrame:
