@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
+from attrition_lens.sources.csv_files import numeric_columns
 
 WEIGHT = "_m_n"
 
@@ -117,7 +118,7 @@ def weighted_centres(df: DataFrame, columns: Sequence[str], weight: str | None)
     return [F.coalesce(means.getField(f"m{i}"), F.lit(0.0)) for i in range(len(columns))]
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = tuple(S.MEASURES),
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = tuple(S.MEASURES),
                        by: Sequence[str] = (), weight: str | None = None,
                        groups: DataFrame | None = None) -> DataFrame:
     """One row per group and ordered column pair, diagonal included.
@@ -126,9 +127,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = tuple(S.MEASURES)
     ``covar_samp`` in one aggregate pass.  With ``weight`` (rows that stand
     for several records) the rows become moments centred on the overall
     weighted mean, which keeps cancellation small.  ``groups`` lists groups
-    to report even when they have no rows.
+    to report even when they have no rows.  With ``columns=None`` all numeric
+    columns that ``df`` has are compared, but for the groups' and the weight.
     """
-    by, cols = list(by), list(columns)
+    by = list(by)
+    cols = [c for c in numeric_columns(df) if c not in (*by, weight)] if columns is None else list(columns)
     if weight is not None:
         centres = weighted_centres(df, cols, weight)
         moments = df.select(*by, *moment_columns(cols, centres, F.col(weight)))

@@ -55,14 +55,6 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/attrition_lens/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared folder and return it."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
 

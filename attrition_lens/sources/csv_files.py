@@ -1,8 +1,7 @@
 """Employee CSV files read with a header and inferred column types.
 
 This is how both scripts load their input: one header-and-inference read of
-a CSV path.  The schema report and the uncleaned preview the training script
-prints come before cleaning.
+a CSV path.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -31,17 +29,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df
 
 
-def schema_rows(df: DataFrame) -> DataFrame:
-    """The schema as rows ``(position, column_name, data_type)``."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
-
-
-def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows; ordered by ``order_by`` when it must be repeatable."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def numeric_columns(df: DataFrame, wide_only: bool = False) -> list[str]:
     """Names of the numeric columns.
 
@@ -51,12 +38,3 @@ def numeric_columns(df: DataFrame, wide_only: bool = False) -> list[str]:
     wide = (T.LongType, T.DoubleType)
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, wide if wide_only else T.NumericType)]
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-
-def first_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest ``key`` (a per-task top-n, then a merge)."""
-    return df.orderBy(F.col(key)).limit(n)

@@ -157,6 +157,13 @@ def test_correlation_is_null_for_constant_or_single_row(spark):
     assert all(x.r is None for x in correlation.correlation_matrix(one).collect())
 
 
+def test_correlation_finds_the_numeric_columns(spark):
+    df = spark.range(5).selectExpr("id", "cast(-id as double) as down", "'x' as name", "1 as grp")
+    found = {(x.column_x, x.column_y): x.r for x in correlation.correlation_matrix(df, columns=None, by=["grp"]).collect()}
+    assert set(found) == {(a, b) for a in ("id", "down") for b in ("id", "down")}
+    assert found["id", "down"] == pytest.approx(-1)
+
+
 def test_weighted_and_moment_correlation_match_plain(spark):
     rows = [(20 + i % 17, i % 11, 30000 + 137 * (i % 23), "No") for i in range(200)]
     df = staff(spark, rows)
