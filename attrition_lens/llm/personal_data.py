@@ -50,10 +50,20 @@ PATTERNS = {
 }
 #: What a text must have for a pattern to be worth a search.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
-PROPOSALS = (r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
-             r"|(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._-]{0,40} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,40}"
-             r"(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,40}){1,4}")
-PROPOSAL_HINT = r"[0-9](?:[ ()./-]{0,2}[0-9]){6}|@|\(at\)|\[at\]"
+#: Runs of digits that proposals start in, and where in a run they can start.
+NUMBER_RUN = r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+"
+NUMBER_START = r"(?<![A-Za-z0-9])(?:(?<=[^A-Za-z0-9])[+(])?[0-9]++"
+#: Numbers of so many digits, each up to the end of a group of digits.
+NUMBERS = [rf"^[+(]?[0-9](?:[ ()./-]{{0,2}}[0-9]){{{n - 1}}}(?![A-Za-z0-9])" for n in range(7, 20)]
+_AT, _DOT, _PART = r" ?(?:@|\(at\)|\[at\])", r" ?(?:\.|\(dot\)|\[dot\])", " ?[A-Za-z0-9-]{1,40}"
+ADDRESS_START = rf"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._-]{{0,40}}{_AT}(?={_PART}{_DOT}{_PART})"
+#: Addresses with so many dots behind the at sign.
+ADDRESSES = [rf"^[A-Za-z0-9][A-Za-z0-9._-]{{0,40}}{_AT}{_PART}(?:{_DOT}{_PART}){{{n}}}" for n in range(1, 5)]
+#: No proposal is longer, with the character after it.
+LONGEST_NUMBER, LONGEST_ADDRESS = 60, 300
+NUMBER_HINT, ADDRESS_HINT = r"[0-9](?:[ ()./-]{0,2}[0-9]){6}", r"@|\(at\)|\[at\]"
+#: A blank behind one dot of a host but not behind another: the next sentence is in it.
+MIXED_DOTS = r"(?:@|\(at\)|\[at\]).*[A-Za-z0-9]\.[A-Za-z0-9].*\. "
 TELLING = r"(?i)(?:tel|phone|call|fax|mobile|card|visa|mail|contact|reach|address|\bip)[^0-9A-Za-z]*(?:[A-Za-z]+[^0-9A-Za-z]*)?$"
 
 
@@ -112,6 +122,41 @@ def certain_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(of(rank, kind) for rank, kind in enumerate(KINDS))))
 
 
+def proposals(text: Column) -> Column:
+    """Spans that may be personal data; they overlap, as each start is tried with several ends."""
+    def from_start(whole: Column, start: Column, shapes: list[str], longest: int, offset: Column) -> Column:
+        def ends(piece: Column) -> Column:
+            found = F.filter(F.array(*(F.regexp_extract(piece, shape, 0) for shape in shapes)), lambda f: f != "")
+            return F.transform(found, lambda f: F.struct(
+                (offset + start).alias("start"), F.lit(0).alias("rank"), (offset + start + F.length(f)).alias("end"), f.alias("found")))
+
+        return with_value(F.substr(whole, start + 1, F.lit(longest)), ends)
+
+    def in_run(run: Column) -> Column:
+        # The run with the character before it (a blank at the start of the text) and the one after it.
+        size = run["end"] - run["start"]
+        around = F.when(run["start"] == 0, F.concat(F.lit(" "), F.substr(text, F.lit(1), size + 1))
+                        ).otherwise(F.substr(text, run["start"], size + 2))
+        return with_value(around, lambda a: F.flatten(F.transform(
+            matches(a, NUMBER_START, 0), lambda s: from_start(a, s["start"], NUMBERS, LONGEST_NUMBER, run["start"] - 1))))
+
+    none = F.array().cast(SPANS)
+    numbers = F.when(text.rlike(NUMBER_HINT), F.flatten(F.transform(matches(text, NUMBER_RUN, 0), in_run))).otherwise(none)
+    addresses = F.when(text.rlike(ADDRESS_HINT), F.flatten(F.transform(
+        matches(text, ADDRESS_START, 0), lambda s: from_start(text, s["start"], ADDRESSES, LONGEST_ADDRESS, F.lit(0))))).otherwise(none)
+    return F.concat(numbers, addresses)
+
+
+def longest_apart(spans: Column) -> Column:
+    """The longest spans that don't overlap, the first of equally long ones."""
+    def step(kept: Column, span: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"])), kept
+                      ).otherwise(F.concat(kept, F.array(span)))
+
+    by_length = F.array_sort(F.transform(spans, lambda s: F.struct((s["start"] - s["end"]).alias("order"), s.alias("span"))))
+    return F.aggregate(F.transform(by_length, lambda s: s["span"]), F.array().cast(SPANS), step)
+
+
 def features(found: Column, before: Column) -> Column:
     """Format and context of a proposal, as an array of numbers."""
     def of(digits: Column) -> Column:
@@ -121,7 +166,9 @@ def features(found: Column, before: Column) -> Column:
                   F.length(F.regexp_replace(found, r"[^.]", "")), F.length(F.regexp_replace(found, r"[^/]", "")),
                   found.startswith("+"), found.contains("("), F.when(F.length(digits).between(14, 19), passes_luhn(digits)),
                   F.when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), small_parts(found)), at,
-                  found.rlike(r"(19|20)[0-9]{2}[-/. ]?[01][0-9][-/. ]?[0-3][0-9]"), before.rlike(TELLING)]
+                  found.rlike(r"(19|20)[0-9]{2}[-/. ]?[01][0-9][-/. ]?[0-3][0-9]"), before.rlike(TELLING),
+                  F.length(F.get(groups, F.lit(0))), F.length(F.element_at(groups, F.when(F.size(groups) > 0, -1).otherwise(None))),
+                  found.contains("(") == found.contains(")"), found.rlike(MIXED_DOTS)]
         return F.transform(F.array(*(v.cast("double") for v in values)), lambda v: F.coalesce(v, F.lit(0.0)))
 
     return with_value(digits_of(found), of)
@@ -172,16 +219,23 @@ def training_rows(spans: DataFrame) -> DataFrame:
         return F.struct(text.alias("found"), before.alias("before"), F.lit(label).alias("label"))
 
     plain = F.lit("the number ")
+    extra = F.concat(F.lit(" "), F.substr(digits, F.lit(2), 1 + last % 3))
+    less = F.regexp_replace(found, "[ .-][0-9]+$", "")
+    local = F.ltrim(F.regexp_replace(found, r"^\+[0-9]+", ""))
+    dashed = F.regexp_replace(F.regexp_replace(local, "^[^0-9]+", ""), r"[ ()]+", "-")
     letters = F.regexp_replace(found, "[0-9]", "")
     examples = F.when(kind == 0, F.array(
         row(found, 1), row(letters, 1), row(F.regexp_replace(letters, "@", " (at) "), 1), row(F.regexp_replace(found, "@", " (at) "), 1),
-        row(F.regexp_replace(F.regexp_replace(found, "@", "[at]"), r"\.", " [dot] "), 1))
+        row(F.regexp_replace(F.regexp_replace(found, "@", "[at]"), r"\.", " [dot] "), 1),
+        row(F.concat(F.regexp_replace(found, "@", " (at) "), F.lit(". Then")), 0))
     ).when(kind == 1, F.array(row(found, 1), row(F.concat(F.lit("9"), found, F.lit("99")), 0), row(F.concat(digits, F.lit(".50")), 0, plain))
-    ).when(kind == 2, F.array(row(found, 1), row(F.regexp_replace(digits, "(....)(?=.)", "$1-"), 1), row(wrong, 0),
+    ).when(kind == 2, F.array(row(found, 1), row(F.regexp_replace(digits, "(....)(?=.)", "$1-"), 1), row(wrong, 0), row(F.concat(found, extra), 0),
                               row(wrong, 0, plain), row(date, 0), row(F.substr(digits, F.lit(1), F.lit(9)), 0, plain))
-    ).otherwise(F.array(row(found, 1), row(F.ltrim(F.regexp_replace(found, r"^\+[0-9]+", "")), 1),
+    ).otherwise(F.array(row(found, 1), row(local, 1), row(dashed, 1), row(F.regexp_replace(dashed, "-", "."), 1),
                         row(F.regexp_replace(F.regexp_replace(found, r"^\+", ""), r"[ ()]+", "-"), 1, F.lit("phone ")),
-                        row(digits, 0, plain), row(F.substr(digits, F.lit(1), F.lit(8)), 0, plain), row(date, 0, plain)))
+                        row(digits, 0, plain), row(F.substr(digits, F.lit(1), F.lit(8)), 0, plain), row(date, 0, plain),
+                        row(F.concat(found, extra), 0), row(F.concat(local, extra), 0),
+                        row(F.concat(dashed, extra), 0), row(less, 0)))
     return spans.select(F.explode(examples).alias("r")).select("r.*").where("length(found) > 0")
 
 
@@ -214,7 +268,7 @@ def before_of(text: Column, start: Column) -> Column:
 
 
 def all_spans(text: Column, certain: Column, judge: ProposalJudge | None) -> Column:
-    """Certain spans and the accepted proposals that touch none of them."""
+    """Certain spans and, of the accepted proposals that touch none of them, the longest ones that are apart."""
     if judge is None:
         return certain
 
@@ -229,8 +283,7 @@ def all_spans(text: Column, certain: Column, judge: ProposalJudge | None) -> Col
                 .when(digits >= 14, 2).otherwise(3))
         return F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"), span["found"].alias("found"))
 
-    more = F.when(text.rlike(PROPOSAL_HINT), F.transform(F.filter(matches(text, PROPOSALS, 0), accepted), named)
-                  ).otherwise(F.array().cast(SPANS))
+    more = F.transform(longest_apart(F.filter(proposals(text), accepted)), named)
     return F.array_sort(F.concat(certain, more))
 
 

@@ -51,3 +51,14 @@ def test_proposals(spark):
     assert found == [["email"], ["phone"], [], ["email"]]
     assert rows[0].redacted == "call me on [PHONE] today or write to [EMAIL] from [IP]"
     assert find_personal_data(docs.limit(0), fit_judge(docs.limit(0))).count() == 0
+
+
+def test_numbers_beside_other_digits(spark):
+    texts = [f"call me on +1 ({i:03}) 555-{7000 + i} today or write to u{i}@mail{i % 7}.example.com from 10.0.{i}.9" for i in range(200)]
+    texts += ["pay with 4111111111111111 now"] * 40
+    odd = ["Des +1 (826) 555-4081 190.137.223.204 du", "call 555-123-4567 2nd floor", "phone (017) 555-7713 100 apples",
+           "jane (at) mail.example.com . bob (at) mail.example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts + odd)), "doc_id long, text string")
+    rows = {r.doc_id: r.redacted for r in find_personal_data(docs, fit_judge(docs.where("doc_id < 240"))).collect()}
+    assert [rows[240 + i] for i in range(4)] == ["Des [PHONE] [IP] du", "call [PHONE] 2nd floor", "phone [PHONE] 100 apples",
+                                                 "[EMAIL] . [EMAIL]"]
