@@ -6,12 +6,13 @@ addresses written with ``(at)``.  Boosted trees judge each proposal by its forma
 and the words before it, and it is taken when its chance reaches a threshold
 that was calibrated on rows kept out of training.
 
-The trees learn from at most ``SAMPLE`` certain spans of the corpus: from these and
-other spellings of them as examples, and from numbers made of their digits that
-are no personal data (wrong check digits, dates, amounts) as counterexamples.
+The trees learn from at most ``SAMPLE`` certain spans, as many of each kind, chosen
+from the whole corpus by their hash, and from ``TYPICAL`` built-in ones of each
+kind, so that they know the kinds that the corpus lacks.  These and other
+spellings of them are the examples; numbers made of their digits that are no
+personal data (wrong check digits, dates, amounts) are the counterexamples.
 The fitted trees become one column expression, so all texts are searched by
-built-in functions within one scan.  A corpus with no certain span gets no
-proposals either.
+built-in functions within one scan.
 
 A null text counts as empty and has no spans.  Rows are searched one by one,
 repeated ids too; an empty table gives an empty result.
@@ -22,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,6 +36,7 @@ from attrition_lens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
+TYPICAL = 60
 LEAST_PRECISION = 0.99
 #: Characters before a proposal that count as its context.
 CONTEXT = 24
@@ -239,19 +242,43 @@ def training_rows(spans: DataFrame) -> DataFrame:
     return spans.select(F.explode(examples).alias("r")).select("r.*").where("length(found) > 0")
 
 
-def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> ProposalJudge | None:
-    """Trees and threshold from at most ``sample`` certain spans of ``docs``."""
+def typical_spans(spark: SparkSession) -> DataFrame:
+    """``TYPICAL`` spans of each kind, in the usual formats."""
+    i = F.col("id")
+    card = F.concat(F.lit("4"), F.lpad((i * 104_729_000_003 % 10**14).cast("string"), 14, "0"))
+    checked = F.concat(card, F.element_at(F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: passes_luhn(F.concat(card, d))), 1))
+    area, line = F.lpad((i * 37 % 800 + 200).cast("string"), 3, "0"), F.lpad((i * 7919 % 10_000).cast("string"), 4, "0")
+    phone = F.when(i % 3 == 0, F.concat(F.lit("+1 ("), area, F.lit(") 555-"), line)
+                   ).when(i % 3 == 1, F.concat(F.lit("+1 "), area, F.lit("-555-"), line)
+                          ).otherwise(F.concat(F.lit("+44 20 7946 "), line))
+    found = [F.concat(F.lit("user"), i, F.lit("@mail"), i % 7, F.lit(".example.com")),
+             F.concat_ws(".", F.lit(10), i, i * 7 % 256, F.lit(9)), checked, phone]
+    before = F.get(F.array(*map(F.lit, ("mail to ", "from ", "and ", "call "))), (i % 4).cast("int"))
+    return spark.range(TYPICAL).select(F.explode(F.array(*(
+        F.struct(F.lit(rank).alias("rank"), f.alias("found"), before.alias("before")) for rank, f in enumerate(found)))).alias("s")).select("s.*")
+
+
+def sample_spans(docs: DataFrame, sample: int) -> DataFrame:
+    """rank, found and before of at most ``sample`` distinct certain spans, each kind having an equal share."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = (docs.select(text.alias("text")).select("text", F.explode(certain_spans(F.col("text"))).alias("s"))
-             .select("s.rank", "s.found", before_of(F.col("text"), F.col("s.start")).alias("before")).limit(sample))
+    spans = materialize(
+        docs.select(text.alias("text")).select("text", F.explode(certain_spans(F.col("text"))).alias("s"))
+        .select("s.rank", "s.found", before_of(F.col("text"), F.col("s.start")).alias("before"))
+        .groupBy("rank", "found").agg(F.min("before").alias("before")), "certain-spans")
+    chosen = [spans.where(F.col("rank") == rank).orderBy(F.xxhash64("found"), "found").limit(sample // len(KINDS))
+              for rank in range(len(KINDS))]
+    return reduce(DataFrame.unionByName, chosen)
+
+
+def fit_judge(docs: DataFrame, sample: int = SAMPLE) -> ProposalJudge:
+    """Trees and threshold from at most ``sample`` certain spans of ``docs`` and the typical ones."""
+    spans = sample_spans(docs, sample).unionByName(typical_spans(docs.sparkSession))
     rows = materialize(training_rows(spans).select(
         array_to_vector(features(F.col("found"), F.col("before"))).alias("features"), F.col("label").cast("double").alias("label"),
         (F.pmod(F.xxhash64("found", "before"), F.lit(3)) == 0).alias("kept_out")).coalesce(1), "proposals")
     train, test = rows.where("not kept_out"), rows.where("kept_out")
-    if train.select("label").distinct().count() < 2:
-        return None
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(train)
-    # At most a few rows for each of the ``sample`` spans.
+    # At most a few rows for each span.
     scored = sorted(((r.p, r.label) for r in model.transform(test).select(
         vector_to_array("probability")[1].alias("p"), "label").collect()), reverse=True)
     threshold, right = 0.999, 0

@@ -2,7 +2,7 @@
 
 import re
 
-from attrition_lens.llm.personal_data import KINDS, find_personal_data, fit_judge
+from attrition_lens.llm.personal_data import KINDS, find_personal_data, fit_judge, sample_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -62,3 +62,15 @@ def test_numbers_beside_other_digits(spark):
     rows = {r.doc_id: r.redacted for r in find_personal_data(docs, fit_judge(docs.where("doc_id < 240"))).collect()}
     assert [rows[240 + i] for i in range(4)] == ["Des [PHONE] [IP] du", "call [PHONE] 2nd floor", "phone [PHONE] 100 apples",
                                                  "[EMAIL] . [EMAIL]"]
+
+
+def test_judge_is_fitted_whatever_kinds_occur(spark):
+    # The many addresses come first, the phone numbers last; all are made up for the test.
+    texts = [f"write to u{i}@mail{i % 7}.example.com" for i in range(400)]
+    odd = ["write to jane.doe (at) mail.example (dot) com", "phone (217) 555-7713", "on 2021-04-17 we paid 123456789 for it"]
+    docs = spark.createDataFrame(list(enumerate(texts + odd)), "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r for r in find_personal_data(docs, fit_judge(docs.where("doc_id < 400"))).collect()}
+    assert [[KINDS[s.rank] for s in rows[400 + i].spans] for i in range(3)] == [["email"], ["phone"], []]
+    phones = spark.createDataFrame([(i, f"+1 (217) 555-{i}") for i in range(1000, 1020)], "doc_id long, text string")
+    counts = {r["rank"]: r["count"] for r in sample_spans(docs.unionByName(phones), 40).groupBy("rank").count().collect()}
+    assert counts == {0: 10, 3: 10}
