@@ -9,10 +9,11 @@ estimates of all depths into one probability.  Text that the deepest context
 has not seen is scored from the longest one that has.
 
 Training counts are gathered over all training texts: byte strings of one more
-than the depth, and words.  The tree is worked out once from the distinct byte
-strings, whose number is set by how the languages spell and not by the size of
-the corpus; it is checked against ``MOST_STRINGS`` before it is sent to the
-executors.  Word counts stay distributed, but for the words that make up at
+than the depth, and words.  The tree is worked out from the distinct byte
+strings.  If there are more than ``MOST_STRINGS``, it is cut into branches by the
+last ``BRANCH`` bytes of the context: the nodes above are weighed from the
+estimates of all branches, and then the branches are completed and score their
+share of each text one after another, with the same result.  Word counts stay distributed, but for the words that make up at
 least one in ``FREQUENT_SHARE`` tokens, of which there can be no more than that.
 
 A null text is empty and is scored by its end alone.  Rows are scored one by
@@ -24,11 +25,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ from attrition_lens.session import materialize
 DEPTH = 5
 #: The deepest contexts are kept when seen this often; rarer ones are scored a byte shorter.
 LEAST_SEEN = 4
-MOST_STRINGS = 1 << 24
+#: Byte strings that are held at once.
+MOST_STRINGS = 1 << 22
+BRANCH = 2
 FREQUENT_SHARE = 1 << 22
 BYTES_AT_ONCE = 1 << 22
 _ONE, _EIGHT = np.uint64(1), np.uint64(8)
@@ -138,6 +142,94 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (up - 0.5) * np.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) - 1 / (360 * up**3) - below
 
 
+def low(n_bytes: int, more_bits: int = 0) -> np.uint64:
+    """A mask of the last bytes and some bits before them."""
+    return (_ONE << np.uint64(8 * n_bytes + more_bits)) - _ONE
+
+
+def levels_of(strings: np.ndarray, counts: np.ndarray, depth: int, top: int = 0) -> list:
+    """For each depth from ``top`` on, the byte strings cut to it and their counts; None above."""
+    levels = [None] * (depth + 1)
+    level, n = strings, counts
+    for d in range(depth, top - 1, -1):
+        if d < depth:
+            level, n = tally(level & low(d + 1), n)
+        levels[d] = (level, n)
+    return levels
+
+
+def chain_of(levels: list, j: int, top: int = 0) -> list[dict]:
+    """For each depth from ``top`` on, the nodes of decision ``j`` with their own estimates."""
+    chain = []
+    for d in range(top, len(levels)):
+        level, n = levels[d]
+        prefix = level >> np.uint64(8 - j)
+        first = np.flatnonzero(np.r_[len(prefix) > 0, prefix[1:] != prefix[:-1]])
+        ones = np.add.reduceat(n * ((level >> np.uint64(7 - j)) & _ONE).astype(np.int64), first).astype(float)
+        both = np.add.reduceat(n, first).astype(float)
+        keys = prefix[first]
+        parent = np.searchsorted(chain[-1]["keys"], keys & low(d - 1, j)) if chain else None
+        own = (log_gamma(ones + 0.5) + log_gamma(both - ones + 0.5) - log_gamma(both + 1) - math.log(math.pi))
+        chain.append({"keys": keys, "parent": parent, "own": own, "kt": (ones + 0.5) / (both + 1), "n": both})
+    return chain
+
+
+def weigh(chain: list[dict], children: np.ndarray | None = None) -> np.ndarray:
+    """Sets the nodes' weights from the deepest up and returns the mixed estimates of the first level.
+
+    ``children`` are the summed estimates below the deepest nodes; without them these are leaves.
+    """
+    below = None
+    for d in range(len(chain) - 1, -1, -1):
+        own = chain[d].pop("own")
+        if below is not None:
+            children = np.bincount(chain[d + 1]["parent"], weights=below, minlength=len(own))
+        if children is None:
+            chain[d]["weight"], below = np.ones(len(own)), own
+        else:
+            mixed = np.logaddexp(own, children)
+            chain[d]["weight"], below = np.exp(own - mixed), mixed - math.log(2)
+    return below
+
+
+def branch_estimates(strings: np.ndarray, counts: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each decision: the nodes at depth ``BRANCH`` and their mixed estimates."""
+    order = np.argsort(strings)
+    levels = levels_of(strings[order], counts[order], depth, BRANCH)
+    found = []
+    for j in range(8):
+        chain = chain_of(levels, j, BRANCH)
+        found.append((chain[0]["keys"], weigh(chain)))
+    return found
+
+
+@dataclass
+class Crown:
+    """The nodes above all branches, and what they leave to the branches: (keys, done, rest) for each decision."""
+
+    nodes: list[list[tuple[np.ndarray, np.ndarray]]]
+    left: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def fit(cls, strings: np.ndarray, counts: np.ndarray, branches: list[list[tuple[np.ndarray, np.ndarray]]]) -> Crown:
+        """From the counted strings of ``BRANCH`` bytes and the estimates of all branches."""
+        levels = levels_of(*tally(strings, counts), BRANCH - 1)
+        nodes, left = [[None] * 8 for _ in range(BRANCH)], []
+        for j in range(8):
+            chain = chain_of(levels, j)
+            keys, below = (np.concatenate(x) for x in zip(*(b[j] for b in branches), strict=True))
+            parent = np.searchsorted(chain[-1]["keys"], keys & low(BRANCH - 1, j))
+            weigh(chain, np.bincount(parent, weights=below, minlength=len(chain[-1]["keys"])))
+            done, rest = 0.0, 1.0
+            for d, node in enumerate(chain):
+                if d:
+                    done, rest = done[node["parent"]], rest[node["parent"]]
+                nodes[d][j] = (node["keys"], (done + rest * node["kt"]).astype(np.float32))
+                done, rest = done + rest * node["weight"] * node["kt"], rest * (1 - node["weight"])
+            left.append((chain[-1]["keys"], done, rest))
+        return cls(nodes, left)
+
+
 @dataclass
 class ContextTree:
     """For each depth and decision: the nodes in order, and their chance of a set bit."""
@@ -148,40 +240,25 @@ class ContextTree:
     scores: np.ndarray
 
     @classmethod
-    def fit(cls, strings: np.ndarray, counts: np.ndarray, depth: int, least_seen: int = LEAST_SEEN) -> ContextTree:
-        """The weighted tree of the counted byte strings."""
+    def fit(cls, strings: np.ndarray, counts: np.ndarray, depth: int, least_seen: int = LEAST_SEEN,
+            crown: Crown | None = None) -> ContextTree:
+        """The weighted tree of the counted byte strings, or with a ``crown`` the branches that they make up."""
         order = np.argsort(strings)
         strings, counts = strings[order], counts[order]
-        levels = [None] * (depth + 1)
-        level, n = strings, counts
-        for d in range(depth, -1, -1):
-            if d < depth:
-                level, n = tally(level & ((_ONE << np.uint64(8 * (d + 1))) - _ONE), n)
-            levels[d] = (level, n)
+        top = BRANCH if crown else 0
+        levels = levels_of(strings, counts, depth, top)
         nodes: list[list] = [[None] * 8 for _ in range(depth + 1)]
         total = np.zeros(len(strings))
         for j in range(8):
-            chain = []
-            for d in range(depth + 1):
-                level, n = levels[d]
-                prefix = level >> np.uint64(8 - j)
-                first = np.flatnonzero(np.r_[len(prefix) > 0, prefix[1:] != prefix[:-1]])
-                ones = np.add.reduceat(n * ((level >> np.uint64(7 - j)) & _ONE).astype(np.int64), first).astype(float)
-                both = np.add.reduceat(n, first).astype(float)
-                keys = prefix[first]
-                parent = np.searchsorted(chain[-1]["keys"], keys & ((_ONE << np.uint64(8 * (d - 1) + j)) - _ONE)) if d else None
-                own = (log_gamma(ones + 0.5) + log_gamma(both - ones + 0.5) - log_gamma(both + 1) - math.log(math.pi))
-                chain.append({"keys": keys, "parent": parent, "own": own, "kt": (ones + 0.5) / (both + 1), "n": both})
-            below = chain[depth].pop("own")
-            chain[depth]["weight"] = np.ones(len(below))
-            for d in range(depth - 1, -1, -1):
-                children = np.bincount(chain[d + 1]["parent"], weights=below, minlength=len(chain[d]["keys"]))
-                own = chain[d].pop("own")
-                mixed = np.logaddexp(own, children)
-                chain[d]["weight"] = np.exp(own - mixed)
-                below = mixed - math.log(2)
+            chain = chain_of(levels, j, top)
+            weigh(chain)
             done, rest = 0.0, 1.0
-            for d, node in enumerate(chain):
+            if crown:
+                keys, done, rest = crown.left[j]
+                chain[0]["parent"] = np.searchsorted(keys, chain[0]["keys"] & low(top - 1, j))
+                for d in range(top):
+                    nodes[d][j] = crown.nodes[d][j]
+            for d, node in enumerate(chain, top):
                 if d:
                     done, rest = done[node["parent"]], rest[node["parent"]]
                 node["chance"] = done + rest * node["kt"]
@@ -189,13 +266,13 @@ class ContextTree:
                     weight = node.pop("weight")
                     done, rest = done + rest * weight * node.pop("kt"), rest * (1 - weight)
                 nodes[d][j] = (node["keys"], node["chance"].astype(np.float32))
-            last = chain[depth]
+            last = chain[-1]
             if depth:
                 context = last["keys"] >> np.uint64(j)
                 seen = np.add.reduceat(last["n"], start := np.flatnonzero(np.r_[len(context) > 0, context[1:] != context[:-1]]))
                 # all nodes of a context share the fate of its first decision
                 often = np.repeat(seen, np.diff(np.r_[start, len(context)])) >= least_seen
-                last["chance"] = np.where(often, last["chance"], chain[depth - 1]["chance"][last["parent"]])
+                last["chance"] = np.where(often, last["chance"], chain[-2]["chance"][last["parent"]])
                 nodes[depth][j] = (last["keys"][often], last["chance"][often].astype(np.float32))
             own = last["chance"][np.searchsorted(last["keys"], strings >> np.uint64(8 - j))]
             bit = (strings >> np.uint64(7 - j)) & _ONE
@@ -273,7 +350,68 @@ def collect_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return (table["code"].to_numpy().view(np.uint64).copy(), table["n"].to_numpy().copy())
 
 
-def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> DataFrame:
+def branch_of(strings: np.ndarray) -> np.ndarray:
+    return (strings >> _EIGHT) & low(BRANCH)
+
+
+def shares_of(strings: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Ranges (first, last) of branches with at most ``most`` byte strings each, or with a single branch."""
+    branch = F.shiftrightunsigned("code", 8).bitwiseAND(int(low(BRANCH)))
+    # There are at most 65,536 branches.
+    sizes = strings.groupBy(branch.alias("branch")).count().orderBy("branch").collect()
+    starts, held = [0], 0
+    for row in sizes:
+        if held and held + row["count"] > most:
+            starts.append(row["branch"])
+            held = 0
+        held += row["count"]
+    return list(zip(starts, [s - 1 for s in starts[1:]] + [int(low(BRANCH))], strict=True))
+
+
+def fit_shares(strings: DataFrame, depth: int, most: int) -> Iterator[tuple[int, int, ContextTree]]:
+    """The tree in shares (first branch, last branch, tree), each worked out when it is asked for."""
+    if depth <= BRANCH or strings.count() <= most:
+        yield 0, int(low(BRANCH)), ContextTree.fit(*collect_counts(strings), depth)
+        return
+    branch = F.shiftrightunsigned("code", 8).bitwiseAND(int(low(BRANCH)))
+    shares = [(a, b, strings.where(branch.between(a, b))) for a, b in shares_of(strings, most)]
+    short = strings.groupBy(F.col("code").bitwiseAND(int(low(BRANCH))).alias("code")).agg(F.sum("n").alias("n"))
+    crown = Crown.fit(*collect_counts(short), [branch_estimates(*collect_counts(share), depth) for _, _, share in shares])
+    for a, b, share in shares:
+        yield a, b, ContextTree.fit(*collect_counts(share), depth, crown=crown)
+
+
+def score_share(docs: DataFrame, first: int, last: int, tree: ContextTree, depth: int) -> DataFrame:
+    """row and more_score, what the bytes after contexts of these branches add to each text's score."""
+    model = docs.sparkSession.sparkContext.broadcast(tree)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = model.value
+        if not hasattr(tree, "table"):
+            tree.table = ScoreTable(tree)
+        for group in grouped(batches):
+            texts = group["text"].to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [group["row"], pa.array(sum_scores(tree, texts, depth, first, last))], names=["row", "more_score"])
+
+    scored = materialize(docs.select("row", "text").mapInArrow(score, "row long, more_score double"), "more-scores")
+    model.destroy()
+    return scored
+
+
+def sum_scores(tree: ContextTree, texts: list[bytes], depth: int, first: int, last: int) -> np.ndarray:
+    """For each text, the summed scores of its bytes after contexts of the branches ``first`` to ``last``."""
+    strings = byte_strings(texts, depth)
+    starts = np.r_[0, np.cumsum([len(t) + 1 for t in texts])[:-1]]
+    if (first, last) == (0, int(low(BRANCH))):
+        return np.add.reduceat(tree.table.score(strings).astype(float), starts)
+    branch, scores = branch_of(strings), np.zeros(len(strings))
+    mine = (branch >= first) & (branch <= last)
+    scores[mine] = tree.table.score(strings[mine])
+    return np.add.reduceat(scores, starts)
+
+
+def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH, most_strings: int = MOST_STRINGS) -> DataFrame:
     """Scores of all rows of ``docs`` by models of the ``training`` rows.
 
     Adds to doc_id: n_tokens, n_known, train_tokens, base_score (by word
@@ -283,17 +421,22 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
     counts = materialize(count_corpus(training, depth), "corpus-counts")
     words, strings = counts.where("kind = 'word'"), counts.where("kind = 'string'")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    if (size := strings.count()) > MOST_STRINGS:
-        raise ValueError(f"{size} byte strings do not fit a model; choose a depth below {depth}")
+    shares = fit_shares(strings, depth, most_strings)
+    first, last, tree = next(shares)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("text"))
+    if last < int(low(BRANCH)):
+        # Rows keep their numbers while the shares take turns.
+        rows = materialize(rows, "numbered-texts")
     frequent = max(1, tokens // FREQUENT_SHARE)
     model = spark.sparkContext.broadcast(
-        (ContextTree.fit(*collect_counts(strings), depth), *tally(*collect_counts(words.where(F.col("n") > frequent)))))
+        (tree, *tally(*collect_counts(words.where(F.col("n") > frequent)))))
+    del tree
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known, uses = model.value
         if not hasattr(tree, "table"):
             tree.table = ScoreTable(tree)
-        logs, row = np.log10(uses + 0.5), TaskContext.get().partitionId() << 40
+        logs = np.log10(uses + 0.5)
         for group in grouped(batches):
             texts = group["text"].to_pylist()
             tokens_of = [words_of(t) for t in texts]
@@ -304,20 +447,23 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
             hit = known[at] == codes if len(known) else np.zeros(len(codes), bool)
             part = np.where(hit, logs[at], 0.0) if len(known) else np.zeros(len(codes))
             rare = codes.view(np.int64)[~hit]
-            bytes_from = np.r_[0, np.cumsum([len(t) + 1 for t in texts])[:-1]]
-            scores = tree.table.score(byte_strings(texts, depth)).astype(float)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(texts))), group["doc_id"], pa.array(ends - starts),
+                [group["row"], group["doc_id"], pa.array(ends - starts),
                  pa.array(np.add.reduceat(hit.astype(np.int64), starts)), pa.array(np.add.reduceat(part, starts)),
-                 pa.array(np.add.reduceat(scores, bytes_from)), pa.array([len(t) + 1 for t in texts], pa.int64()),
+                 pa.array(sum_scores(tree, texts, depth, first, last)), pa.array([len(t) + 1 for t in texts], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.add.reduceat((~hit).astype(np.int64), starts))], pa.int32()),
                                           pa.array(rare))],
                 names=["row", "doc_id", "n_tokens", "hits", "part", "score", "n_bytes", "rare"])
-            row += len(texts)
 
-    scored = materialize(docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
+    scored = materialize(rows.mapInArrow(
         score, f"row long, doc_id {id_type(docs)}, n_tokens long, hits long, part double, score double, "
                "n_bytes long, rare array<long>"), "scores")
+    model.destroy()
+    # starmap lets go of each tree before the next one is worked out.
+    more = list(starmap(lambda a, b, tree: score_share(rows, a, b, tree, depth), shares))
+    if more:
+        added = reduce(DataFrame.unionByName, more).groupBy("row").agg(F.sum("more_score").alias("more_score"))
+        scored = scored.join(added, "row").withColumn("score", F.col("score") + F.col("more_score")).drop("more_score")
     rare = (scored.select("row", F.explode("rare").alias("code"))
             .join(words.where(F.col("n") <= frequent).select("code", "n"), "code")
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_part")))

@@ -81,3 +81,10 @@ def test_empty_tables(spark):
     assert score_texts(none, none).count() == 0
     one = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
     assert abs(score_texts(one, none).first().score - 24 * math.log10(.5)) < 1e-4
+
+
+def test_scores_do_not_depend_on_how_many_strings_are_held(spark):
+    texts = [*TRAINING, None, "the cat on the hat", "zzz qqq"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    whole, parts = ({r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 5"), 4, most).collect()} for most in (1000, 20))
+    assert whole.keys() == parts.keys() and all(abs(whole[i] - parts[i]) < 1e-4 for i in whole)
