@@ -54,6 +54,7 @@ def test_proposals(spark):
 
 
 def test_numbers_beside_other_digits(spark):
+    # All numbers and addresses are made up for the test.
     texts = [f"call me on +1 ({i:03}) 555-{7000 + i} today or write to u{i}@mail{i % 7}.example.com from 10.0.{i}.9" for i in range(200)]
     texts += ["pay with 4111111111111111 now"] * 40
     odd = ["Des +1 (826) 555-4081 190.137.223.204 du", "call 555-123-4567 2nd floor", "phone (017) 555-7713 100 apples",
