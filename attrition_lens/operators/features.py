@@ -60,8 +60,10 @@ def encode(df: DataFrame, indexer: StringIndexerModel, target: str = S.ATTRITION
 def with_categories(encoded: DataFrame, indexer: StringIndexerModel) -> DataFrame:
     """Name the categories behind the indexes of an encoded table again, as a file does not keep them."""
     for column in S.FEATURE_CATEGORIES:
-        attribute = {"type": "nominal", "name": column + INDEX_SUFFIX, "vals": labels_of(indexer, column)}
-        encoded = encoded.withMetadata(column + INDEX_SUFFIX, {"ml_attr": attribute})
+        values = labels_of(indexer, column)
+        if values:
+            attribute = {"type": "nominal", "name": column + INDEX_SUFFIX, "vals": values}
+            encoded = encoded.withMetadata(column + INDEX_SUFFIX, {"ml_attr": attribute})
     return encoded
 
 
@@ -86,18 +88,26 @@ def max_categories(indexer: StringIndexerModel,
     return max(len(labels_of(indexer, c)) for c in columns)
 
 
-def keyed_train_flag(key: str = S.EMPLOYEE_ID, seed: int = SPLIT_SEED,
-                     train_fraction: float = TRAIN_FRACTION) -> Column:
-    """True for training rows of the keyed split.
+def key_number(key: str, seed: int) -> Column:
+    """A number from 0 to 2^32 - 1 that depends only on the key and the seed.
 
-    ``h`` is the first 8 hex digits of ``md5("<seed>:<key>")`` read as an
-    unsigned integer; a row trains when ``h % 10000 < fraction * 10000``.
-    It depends only on the key, so every copy of an employee lands on the
-    same side whatever the partitioning.
+    It is the first 8 hex digits of ``md5("<seed>:<key>")``, so every copy of
+    an employee gets the same number whatever the partitioning.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    return (h % 10000) < int(round(train_fraction * 10000))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
+def keyed_train_flag(key: str = S.EMPLOYEE_ID, seed: int = SPLIT_SEED,
+                     train_fraction: float = TRAIN_FRACTION) -> Column:
+    """True for training rows of the keyed split: those whose key number
+    leaves less than ``fraction * 10000`` when divided by 10000."""
+    return (key_number(key, seed) % 10000) < int(round(train_fraction * 10000))
+
+
+def keyed_part(parts: int, key: str = S.EMPLOYEE_ID, seed: int = SPLIT_SEED + 1) -> Column:
+    """The cross-validation part, from 0, that all rows of a key belong to."""
+    return (key_number(key, seed) % parts).cast("int")
 
 
 def keyed_split(df: DataFrame, key: str = S.EMPLOYEE_ID) -> DataFrame:

@@ -108,3 +108,16 @@ def band_figures(df: DataFrame, column: str = S.EXPERIENCE, width: int = DEFAULT
                                      F.nullif(all_left, F.lit(0)).cast("double")) * 100.0,
                         2).alias("leaver_share"),
     )
+
+
+def monthly_trend(records: DataFrame, month: str = "month", by: str = S.DEPARTMENT) -> DataFrame:
+    """The four KPIs per month and group, with the change of the rate.
+
+    ``rate_change`` compares with the group's latest earlier month that has
+    records, however long ago. It is null for the first month and for records
+    without a month. The window sees one row per group and month.
+    """
+    figures = headline_figures(records, by=[month, by])
+    earlier = Window.partitionBy(by, F.col(month).isNull()).orderBy(month)
+    change = F.col("attrition_rate") - F.lag("attrition_rate").over(earlier)
+    return figures.withColumn("rate_change", F.when(F.col(month).isNotNull(), change))

@@ -44,7 +44,7 @@ def _cleaned_base(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
 CONCURRENT_WRITES = 4
 
 
-def _write_all(tables: dict[str, DataFrame], out: str, workers: int = CONCURRENT_WRITES) -> None:
+def write_all(tables: dict[str, DataFrame], out: str, workers: int = CONCURRENT_WRITES) -> None:
     """Write independent tables under ``out`` as concurrent jobs.
 
     Every write is awaited; the first failure is raised after the others
@@ -64,6 +64,17 @@ def report_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{out_dir}/{n}") for n in sorted(names)}
 
 
+def descriptive_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """The training script's five descriptive charts over cleaned rows, by table name."""
+    return {
+        "department_crosstab": classes.class_crosstab(clean, S.DEPARTMENT),
+        "age_histogram": histogram.histogram(clean, S.AGE),
+        "salary_box": boxplot.box_summary(clean, S.SALARY, by=[S.ATTRITION]),
+        "experience_salary_points": scatter.point_counts(clean),
+        "class_counts": classes.class_counts(clean),
+    }
+
+
 def descriptive_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training script's five descriptive charts as tables.
 
@@ -73,13 +84,7 @@ def descriptive_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out = out_dir or new_job_dir(spark, "descriptive_report")
     clean = _cleaned_base(spark, base_dir, out)
-    _write_all({
-        "department_crosstab": classes.class_crosstab(clean, S.DEPARTMENT),
-        "age_histogram": histogram.histogram(clean, S.AGE),
-        "salary_box": boxplot.box_summary(clean, S.SALARY, by=[S.ATTRITION]),
-        "experience_salary_points": scatter.point_counts(clean),
-        "class_counts": classes.class_counts(clean),
-    }, out)
+    write_all(descriptive_tables(clean), out)
     return spark.read.parquet(f"{out}/class_counts")
 
 
@@ -96,7 +101,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
     clean = _cleaned_base(spark, base_dir, out)
     bounds = _materialize(spark, cohorts.facet_bounds(clean), f"{out}/facet_bounds")
     cohort = clean.where(cohorts.default_cohort_predicate(clean, bounds))
-    _write_all({
+    write_all({
         "facet_values": cohorts.facet_values(clean),
         "class_shares": classes.class_shares(cohort),
         "department_crosstab": classes.class_crosstab(cohort, S.DEPARTMENT),
@@ -120,7 +125,7 @@ def dashboard_refresh_by_filter(spark: SparkSession, base_dir: str,
     out = out_dir or new_job_dir(spark, "dashboard_refresh_by_filter")
     filters = read_cohort_filters(spark, base_dir)
     matched = SF.match_filters(_cleaned_base(spark, base_dir, out), filters)
-    _write_all({
+    write_all({
         "class_shares": FR.class_shares_by_filter(matched),
         "department_crosstab": FR.crosstab_by_filter(matched),
         "age_histogram": FR.age_histogram_by_filter(matched, filters),

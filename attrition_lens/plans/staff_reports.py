@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 from attrition_lens.operators import boxplot, classes, cleaning, cohorts, correlation
-from attrition_lens.operators import histogram, kpis, scatter
+from attrition_lens.operators import histogram, hotspots, kpis, scatter, spelling
 from attrition_lens.operators.cohorts import STANDARD_COHORT, Cohort
 from attrition_lens.sources.tables import read_staff
 
@@ -31,6 +31,12 @@ def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(read_staff(spark, base_dir))
 
 
+def standardised_staff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staff records with one spelling per value, each distinct record once."""
+    return spelling.distinct_records(
+        spelling.standardise(read_staff(spark, base_dir), S.CATEGORICAL_COLUMNS), S.EMPLOYEE_ID)
+
+
 def cohort_rows(spark: SparkSession, base_dir: str, cohort: Cohort = STANDARD_COHORT) -> DataFrame:
     """The cleaned rows that a cohort's filters keep."""
     return cohorts.cohort_rows(cleaned_staff(spark, base_dir), cohort)
@@ -89,6 +95,16 @@ def attrition_by_tenure_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.band_figures(cleaned_staff(spark, base_dir), S.EXPERIENCE)
 
 
+def attrition_by_pay_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do people who earn less than others with their job title leave more often?"""
+    return hotspots.leavers_by_pay_position(cleaned_staff(spark, base_dir))
+
+
+def attrition_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of categories, such as a location and a job title, against the leavers to expect there."""
+    return hotspots.pair_hotspots(cleaned_staff(spark, base_dir))
+
+
 # --- classes and crosstabs ------------------------------------------------
 
 def class_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ does not depend on partitioning.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,8 @@ def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.random_split(cleaned_staff(spark, base_dir))
 
 
-def _fit(clean: DataFrame, is_train: Column) -> tuple[M.AttritionModel, DataFrame, DataFrame]:
-    """A model, its training rows and the test rows.
+def _encoded_parts(clean: DataFrame, is_train: Column) -> tuple[StringIndexerModel, DataFrame, DataFrame]:
+    """The dictionaries of all rows, and the assembled training and test rows.
 
     The rows are encoded and split once and written: MLlib passes over them
     several times, and fitting and scoring must see the same random draw.
@@ -55,14 +56,13 @@ def _fit(clean: DataFrame, is_train: Column) -> tuple[M.AttritionModel, DataFram
     encoded = materialize(FE.encode(clean, indexer).withColumn("_train", is_train).select(
         S.EMPLOYEE_ID, S.DEPARTMENT, S.ATTRITION, *FE.FEATURE_COLUMNS, FE.LABEL, "_train"), "encoded-staff")
     rows = FE.assemble(FE.with_categories(encoded, indexer))
-    train, test = rows.where("_train"), rows.where("not _train")
-    return M.train_attrition_model(indexer, train), train, test
+    return indexer, rows.where("_train"), rows.where("not _train")
 
 
 def _keyed_model(spark: SparkSession, base_dir: str) -> tuple[M.AttritionModel, DataFrame]:
     """Model trained on the keyed training rows, and the keyed test rows."""
-    model, _, test = _fit(cleaned_staff(spark, base_dir), FE.keyed_train_flag())
-    return model, test
+    indexer, train, test = _encoded_parts(cleaned_staff(spark, base_dir), FE.keyed_train_flag())
+    return M.train_attrition_model(indexer, train), test
 
 
 def tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,18 +91,31 @@ def predicted_leavers_by_department(spark: SparkSession, base_dir: str) -> DataF
         F.count_if(F.col("predicted_class") == S.LEAVER).alias("predicted_leavers"))
 
 
+def evaluate_tree(clean: DataFrame, is_train: Column) -> DataFrame:
+    """Fit a tree on the training rows, show ten test rows with its predictions, and return the metrics.
+
+    One row: train_rows, test_rows and the three metrics, which are null if
+    either part is empty.
+    """
+    indexer, train, test = _encoded_parts(clean, is_train)
+    if train.isEmpty():
+        nothing = F.lit(None).cast("double")
+        return test.agg(F.lit(0).cast("long").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), *[
+            nothing.alias(m) for m in ("accuracy", "weighted_precision", "weighted_recall")])
+    scored = M.train_attrition_model(indexer, train).score(test)
+    scored.select(FE.LABEL, "prediction").show(10)
+    train_rows = train.agg(F.count(F.lit(1))).scalar()
+    return M.classification_metrics(scored).select(
+        train_rows.alias("train_rows"), F.coalesce("n_rows", F.lit(0)).alias("test_rows"),
+        "accuracy", "weighted_precision", "weighted_recall")
+
+
 def _train_and_evaluate(spark: SparkSession, base_dir: str, is_train: Column) -> DataFrame:
     """Show the raw table and ten predictions, and return the metrics."""
     raw = read_staff(spark, base_dir)
     raw.printSchema()
     raw.show(5)
-    model, train, test = _fit(cleaned_staff(spark, base_dir), is_train)
-    scored = model.score(test)
-    scored.select(FE.LABEL, "prediction").show(10)
-    train_rows = train.agg(F.count(F.lit(1))).scalar()
-    return M.classification_metrics(scored).select(
-        train_rows.alias("train_rows"), F.col("n_rows").alias("test_rows"),
-        "accuracy", "weighted_precision", "weighted_recall")
+    return evaluate_tree(cleaned_staff(spark, base_dir), is_train)
 
 
 def train_evaluate_tree(spark: SparkSession, base_dir: str) -> DataFrame:

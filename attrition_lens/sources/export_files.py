@@ -155,21 +155,58 @@ def typed_records(lines: DataFrame, with_delivery: bool = False, files: DataFram
     return data.select("file_name", "line_no", *_staff_columns(), *(["received_at"] if with_delivery else []))
 
 
+def _only_complete(records: DataFrame) -> DataFrame:
+    return records.where(_complete([F.col(c) for c in S.STAFF_COLUMNS], F.col(S.SALARY)))
+
+
 def load_records(lines: DataFrame, with_delivery: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Complete typed employee records of the latest delivery of each file."""
-    return typed_records(lines, with_delivery, files).where(
-        _complete([F.col(c) for c in S.STAFF_COLUMNS], F.col(S.SALARY)))
+    return _only_complete(typed_records(lines, with_delivery, files))
 
 
-def preview(lines: DataFrame, n: int = 5) -> DataFrame:
+def preview(lines: DataFrame, n: int = 5, files: DataFrame | None = None) -> DataFrame:
     """The first ``n`` raw data records by (file_name, line_no), unparsed.
 
-    The ordered limit runs as a per-task top-n followed by a final merge, so
-    only ``n`` rows per task leave the executors.
+    Only the leading files are read: the first by name, and if they hold too
+    few records, eight times as many.
+    """
+    files = (delivered_files(lines) if files is None else files).where("header is not null")
+    raw = [field_of(c).alias(c) for c in S.STAFF_COLUMNS]
+    size = 1
+    while True:
+        leading = [r.file_name for r in files.select("file_name").orderBy("file_name").limit(size).collect()]
+        named = F.col("file_name").isin(leading)
+        found = materialize(data_lines(lines.where(named), files.where(named)).select("file_name", "line_no", *raw)
+                            .orderBy("file_name", "line_no").limit(n), "export-preview")
+        if len(leading) < size or found.count() == n:
+            return found
+        size *= 8
+
+
+def rejected_fields(lines: DataFrame) -> DataFrame:
+    """Every field that keeps its record from being loaded, as written, with the reason.
+
+    ``missing``: the line ends before the field. ``empty``: nothing in it.
+    ``not a number``: not a plain number of the column's type. ``header``: line 1
+    does not name the column, so none of the file's lines load; these faults are
+    listed once per file and column.
     """
-    data = data_lines(lines, delivered_files(lines)).where("header is not null")
-    cols = [field_of(c).alias(c) for c in S.STAFF_COLUMNS]
-    return data.select("file_name", "line_no", *cols).orderBy("file_name", "line_no").limit(n)
+    files = delivered_files(lines)
+    lacking = F.array_except(F.array(*map(F.lit, S.STAFF_COLUMNS)), F.coalesce("header", F.array().cast("array<string>")))
+    nothing = F.lit(None).cast("string")
+    headless = files.where("not header_ok").select(
+        "file_name", F.lit(1).alias("line_no"), F.explode(lacking).alias("column_name"),
+        nothing.alias("raw_value"), F.lit("header").alias("reason"))
+
+    faults = []
+    for column in S.STAFF_COLUMNS:
+        raw = field_of(column)
+        reason = (F.when(F.col(_position_column(column)) > F.size("fields"), "missing").when(raw.isNull(), "empty")
+                  .when(typed(raw, NUMERIC_TYPES.get(column, "string")).isNull(), "not a number"))
+        text = F.when(reason != "missing", F.coalesce(raw, F.lit("")))
+        faults.append(F.struct(F.lit(column).alias("column_name"), text.alias("raw_value"), reason.alias("reason")))
+    found = data_lines(lines, files).where("header_ok").select("file_name", "line_no", F.inline(F.array(*faults)))
+    return headless.unionByName(found.where("reason is not null"))
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
@@ -194,6 +231,11 @@ def export_day(file_name: Column) -> Column:
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
+def export_month(file_name: Column) -> Column:
+    """The first day of the month of :func:`export_day`."""
+    return F.trunc(export_day(file_name), "month")
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
@@ -234,13 +276,24 @@ def day_summary(lines: DataFrame) -> DataFrame:
 # --- type inference -------------------------------------------------------
 
 def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The split data lines with their headers, written for the passes that inference takes, and the files."""
+    """All split data lines with their headers, written for jobs that pass over them several times, and the files."""
     files = delivered_files(lines)
-    data = data_lines(lines, files).where("header is not null")
-    return materialize(data.select("file_name", "line_no", "header", "fields"), "export-fields"), files
+    return materialize(data_lines(lines, files), "export-fields"), files
+
+
+def parsed_records(parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The rows of :func:`load_records` from :func:`parsed_lines`, with any other columns the headers name, as text."""
+    data, files = parsed
+    taken, others = {c.lower() for c in ("file_name", "line_no", *S.STAFF_COLUMNS)}, []
+    for row in header_columns(files).orderBy("position").collect():
+        if row.column_name.lower() not in taken:
+            taken.add(row.column_name.lower())
+            others.append(row.column_name)
+    texts = [_named_field(c).alias(c) for c in others]
+    return _only_complete(data.where("header_ok").select("file_name", "line_no", *_staff_columns(), *texts))
 
 
-def _header_columns(files: DataFrame) -> DataFrame:
+def header_columns(files: DataFrame) -> DataFrame:
     """The columns of all headers: those of the first file by name in its order, then what later files add."""
     places = (files.select("file_name", F.posexplode("header").alias("pos", "column_name"))
               .where(F.col("column_name").isNotNull())
@@ -249,6 +302,12 @@ def _header_columns(files: DataFrame) -> DataFrame:
     return places.select(F.row_number().over(Window.orderBy("first")).alias("position"), "column_name")
 
 
+def _named_field(name: str) -> Column:
+    """The raw text of any header column in a data line; null when absent or empty."""
+    raw = F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
+    return F.when(raw != "", raw)
+
+
 def _column_values(data: DataFrame) -> DataFrame:
     """(column_name, value) for every field of every data line."""
     pairs = F.arrays_zip(F.col("header"), F.col("fields"))
@@ -297,7 +356,7 @@ def inferred_schema(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | None
         files = delivered_files(lines)
         data = data_lines(lines, files)
     votes = _type_votes(_column_values(data), nan_is_number=True)
-    out = _header_columns(files).join(votes, "column_name", "left")
+    out = header_columns(files).join(votes, "column_name", "left")
     has = F.coalesce(F.col("_values"), F.lit(0)) > 0
     return out.select("position", "column_name",
                       _decide(has, F.col("_not_int"), F.col("_not_long"), F.col("_not_double"))
@@ -315,14 +374,13 @@ def inferred_records(lines: DataFrame, types: dict[str, str] | None = None,
     types = schema_dict(inferred_schema(lines, parsed)) if types is None else types
     cols = []
     for name, dtype in types.items():
-        raw = F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
-        raw = F.when(raw != "", raw)
+        raw = _named_field(name)
         if dtype == "double":
             val = F.when(raw == "NaN", F.lit(float("nan"))).otherwise(typed(raw, "double"))
         else:
             val = typed(raw, dtype)
         cols.append(val.cast(dtype).alias(name))
-    return parsed[0].select("file_name", "line_no", *cols)
+    return parsed[0].where("header is not null").select("file_name", "line_no", *cols)
 
 
 def schema_dict(schema_rows: DataFrame) -> dict[str, str]:

@@ -74,7 +74,7 @@ def test_dashboard_refresh_by_filter_tables_equal_their_jobs(spark, odd, scratch
 
 def test_failed_table_write_is_raised_after_the_others(spark, scratch):
     ok = spark.range(3)
-    dashboards._write_all({"first": ok}, scratch)
+    dashboards.write_all({"first": ok}, scratch)
     with pytest.raises(Exception):
-        dashboards._write_all({"first": ok, "second": ok}, scratch)
+        dashboards.write_all({"first": ok, "second": ok}, scratch)
     assert spark.read.parquet(f"{scratch}/second").count() == 3
