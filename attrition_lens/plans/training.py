@@ -97,11 +97,12 @@ def evaluate_tree(clean: DataFrame, is_train: Column) -> DataFrame:
     One row: train_rows, test_rows and the three metrics, which are null if
     either part is empty.
     """
-    indexer, train, test = _encoded_parts(clean, is_train)
-    if train.isEmpty():
+    parts = None if clean.isEmpty() else _encoded_parts(clean, is_train)
+    if parts is None or parts[1].isEmpty():
         nothing = F.lit(None).cast("double")
-        return test.agg(F.lit(0).cast("long").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), *[
+        return clean.agg(F.lit(0).cast("long").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), *[
             nothing.alias(m) for m in ("accuracy", "weighted_precision", "weighted_recall")])
+    indexer, train, test = parts
     scored = M.train_attrition_model(indexer, train).score(test)
     scored.select(FE.LABEL, "prediction").show(10)
     train_rows = train.agg(F.count(F.lit(1))).scalar()
