@@ -3,8 +3,9 @@
 An archive is a folder under the shared folder of the cluster:
 
 * ``ids-N``: the ids of a range of documents in ascending order of ``doc_id``,
-  as little-endian unsigned 32-bit numbers without anything between them, then
-  where each document starts (unsigned 64-bit), then the number of documents.
+  as little-endian unsigned numbers without anything between them (16 bits wide
+  if the vocabulary allows, else 32), then where each document starts (unsigned
+  64-bit), then the number of documents.
 * ``keys-N``: a minimal perfect hash of a share of the document ids. It gives
   each id a place of its own in arrays that are exactly as long as there are
   ids: the number of its first record, how many records it has, and a
@@ -28,10 +29,12 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
@@ -46,17 +49,29 @@ END_ID = 1
 #: Document ids in one ``keys`` file, about.
 KEYS_AT_ONCE = 1 << 20
 CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 64
+#: Documents whose distinct words are looked up together.
+TEXTS_AT_ONCE = 4096
 _SEED = 42
 
 
 # --- encoding -------------------------------------------------------------
 
+def _stem_and_marks(word: str) -> tuple[str, str]:
+    """A word in lower case and the marks behind it, where both have the ids they have together."""
+    stem = word.rstrip(punctuation)
+    if not stem[-1:].lower().isalnum() or "<|" in word:
+        stem = word
+    # Other scripts' capitals may depend on what stands around them.
+    return (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem), word[len(stem):]
+
+
 class WordIds(dict):
-    """Ids of what stands between two blanks, as bytes.
+    """Ids of words in lower case, as bytes, kept for words seen before.
 
     The vocabulary drops white space and never merges across it, so a text's
-    ids are those of its words in a row. Marks behind a word are pieces of their
-    own, and case does not count.
+    ids are those of what stands between its blanks, in a row. Each distinct word
+    of a batch is looked up once.
     """
 
     def __init__(self, path: str):
@@ -64,23 +79,50 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        plain = word.isascii() and word.isalpha()
-        if plain and not word.islower():
-            ids = self[word.lower()]
-        elif not plain and word[-1:] in (".", ",") and word[:-1].lower().isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
+        size = self.tokenizer.get_vocab_size()
+        self.kind = id_kind(size)
+        #: True for ids that end a word.
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
+    def _learn(self, words: set[str]) -> None:
+        """Words of letters alone are one piece each, so many can be encoded at once and told apart again."""
+        letters = [word for word in words if word.isalpha()]
+        ids = self._ids(" ".join(letters))
+        cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()]
+        if len(cuts) == len(letters) + 1:
+            raw = ids.tobytes()
+            self.update(zip(letters, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+        self.update((word, self._ids(word).tobytes()) for word in words - self.keys())
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with the end id, and how many each text has."""
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = lists.flatten().dictionary_encode()
+        parts = list(map(_stem_and_marks, coded.dictionary.to_pylist()))
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        new = {part for pair in parts for part in pair} - self.keys()
+        self._learn(new)
+        known = [self[word] + self[marks] for word, marks in parts]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self[word]
+
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // np.dtype(self.kind).itemsize
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        held = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(known), self.kind)))
+        ids = held.take(coded.indices).flatten().to_numpy()
+        before = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
+        cuts = before[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        return np.insert(ids, cuts[1:], end_id), np.diff(cuts) + 1
+
+
+def id_kind(vocabulary_size: int) -> str:
+    """The narrowest unsigned little-endian number that holds all ids."""
+    return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
 
 @lru_cache(maxsize=1)
@@ -153,6 +195,7 @@ class Archive:
     parts: list[int]
     first_records: list[int]
     first_ids: list[int]
+    kind: str = "<u4"
     _keys: tuple = field(default=(None, None), repr=False)
 
     def _at(self, name: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -190,8 +233,8 @@ class Archive:
         return np.searchsorted(np.array(self.first_records), records, side="right") - 1
 
     def read(self, place: int, records: np.ndarray) -> list[tuple[int, bytes]]:
-        """Start in the corpus, and ids, of ascending records of one id file; neighbours are read at once."""
-        found = []
+        """Start in the corpus, and 32-bit ids, of ascending records of one id file; neighbours are read at once."""
+        found, width = [], np.dtype(self.kind).itemsize
         own = records - self.first_records[place]
         with self.open(f"ids-{self.parts[place]}") as source:
             size = source.size()
@@ -199,7 +242,8 @@ class Archive:
             directory = size - 8 * (n + 2)
             for run in np.split(own, np.flatnonzero(np.diff(own) != 1) + 1):
                 starts = np.frombuffer(source.read_at(8 * (len(run) + 1), directory + 8 * int(run[0])), "<u8").astype(np.int64)
-                ids = source.read_at(4 * int(starts[-1] - starts[0]), 4 * int(starts[0]))
+                raw = source.read_at(width * int(starts[-1] - starts[0]), width * int(starts[0]))
+                ids = np.frombuffer(raw, self.kind).astype("<u4").tobytes()
                 ends = 4 * (starts - starts[0])
                 found += [(self.first_ids[place] + int(s), ids[a:b]) for s, a, b in zip(starts, ends, ends[1:])]
         return found
@@ -219,8 +263,8 @@ def _write_ids(docs: DataFrame, archive: Archive, vocabulary: str) -> DataFrame:
     """Write the id files; returns per document its key, file and place there, and how many ids the file then had."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words, end = TaskContext.get().partitionId(), word_ids(vocabulary), np.array([END_ID], "<u4").tobytes()
-        batches = (b for b in slices(batches) if b.num_rows)
+        part, words = TaskContext.get().partitionId(), word_ids(vocabulary)
+        batches = (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE))
         first = next(batches, None)
         if first is None:
             return
@@ -229,9 +273,9 @@ def _write_ids(docs: DataFrame, archive: Archive, vocabulary: str) -> DataFrame:
         def fill(out) -> None:
             batch = first
             while batch is not None:
-                ids = [words.encode(text or "") + end for text in batch["text"].to_pylist()]
-                out.write(b"".join(ids))
-                sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+                ids, counts = words.encode(batch["text"], END_ID)
+                out.write(ids.tobytes())
+                sizes.append(counts)
                 keys.append(batch["key"].to_numpy())
                 prints.append(batch["print"].to_numpy())
                 batch = next(batches, None)
@@ -259,8 +303,9 @@ def write_archive(docs: DataFrame, folder: str, tokenizers: str | None = None, v
     """
     files, path = arrow_fs.FileSystem.from_uri(folder)
     files.create_dir(path)
-    archive = Archive(folder, 1, [], [0], [0])
-    entries = _write_ids(docs, archive, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], vocabulary))
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], vocabulary)
+    archive = Archive(folder, 1, [], [0], [0], word_ids(vocabulary).kind)
+    entries = _write_ids(docs, archive, vocabulary)
 
     # One row per id file.
     for row in (entries.groupBy("part").agg(F.count("*").alias("records"), F.max("ids").alias("ids")).orderBy("part").collect()):
