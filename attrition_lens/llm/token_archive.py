@@ -48,7 +48,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Document ids in one ``keys`` file, about.
 KEYS_AT_ONCE = 1 << 20
-CACHED_WORDS = 1_000_000
+#: Beyond this many, only the words of the last batch are kept.
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 #: Documents whose distinct words are looked up together.
 TEXTS_AT_ONCE = 4096
@@ -101,15 +102,13 @@ class WordIds(dict):
         """The ids of all texts in a row, each with the end id, and how many each text has."""
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
-        parts = list(map(_stem_and_marks, coded.dictionary.to_pylist()))
+        parts = [(word, "") if word in self else _stem_and_marks(word) for word in coded.dictionary.to_pylist()]
+        self._learn({part for pair in parts for part in pair if part not in self})
+        known = [self[word] + self[marks] for word, marks in parts]
         if len(self) > CACHED_WORDS:
+            kept = {part: self[part] for pair in parts for part in pair if len(part) <= LONGEST_CACHED}
             self.clear()
-        new = {part for pair in parts for part in pair} - self.keys()
-        self._learn(new)
-        known = [self[word] + self[marks] for word, marks in parts]
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del self[word]
+            self.update(kept)
 
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // np.dtype(self.kind).itemsize
         starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
