@@ -51,8 +51,9 @@ KEYS_AT_ONCE = 1 << 20
 #: Beyond this many, only the words of the last batch are kept.
 CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
-#: Documents whose distinct words are looked up together.
-TEXTS_AT_ONCE = 4096
+#: New words encoded together, and documents whose distinct words are looked up together.
+WORDS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 5_000
 _SEED = 42
 
 
@@ -88,34 +89,43 @@ class WordIds(dict):
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Words of letters alone are one piece each, so many can be encoded at once and told apart again."""
         letters = [word for word in words if word.isalpha()]
-        ids = self._ids(" ".join(letters))
-        cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()]
-        if len(cuts) == len(letters) + 1:
-            raw = ids.tobytes()
-            self.update(zip(letters, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
-        self.update((word, self._ids(word).tobytes()) for word in words - self.keys())
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            some = letters[start:start + WORDS_AT_ONCE]
+            ids = self._ids(" ".join(some))
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()]
+            if len(cuts) == len(some) + 1:
+                raw = ids.tobytes()
+                self.update(zip(some, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+        for word in words:
+            if word not in self:
+                self[word] = self._ids(word).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and how many each text has."""
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
-        coded = lists.flatten().dictionary_encode()
-        parts = [(word, "") if word in self else _stem_and_marks(word) for word in coded.dictionary.to_pylist()]
-        self._learn({part for pair in parts for part in pair if part not in self})
-        known = [self[word] + self[marks] for word, marks in parts]
+        offsets, coded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
+        del lists
+        words = coded.dictionary.to_pylist()
+        built = {word: _stem_and_marks(word) for word in words if word not in self}
+        self._learn(list({part for parts in built.values() for part in parts if part not in self}))
+        for word, (stem, marks) in built.items():
+            built[word] = self[stem] + self[marks]
+        known = [built[word] if word in built else self[word] for word in words]
         if len(self) > CACHED_WORDS:
-            kept = {part: self[part] for pair in parts for part in pair if len(part) <= LONGEST_CACHED}
+            kept = {word: self[word] for word in words if word in self and len(word) <= LONGEST_CACHED}
             self.clear()
             self.update(kept)
+        del words, built
 
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // np.dtype(self.kind).itemsize
         starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         held = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(known), self.kind)))
         ids = held.take(coded.indices).flatten().to_numpy()
         before = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
-        cuts = before[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        cuts = before[offsets - offsets[0]]
         return np.insert(ids, cuts[1:], end_id), np.diff(cuts) + 1
 
 
