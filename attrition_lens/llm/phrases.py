@@ -42,7 +42,7 @@ LEAST_COUNT = 100
 COVERED_PERCENT = 100
 TOP = 2000
 FILTER_BITS = 1 << 26
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Ends a piece; it cannot be part of a word.
 STOP = "."
 UNKNOWN_LANGUAGE = "und"

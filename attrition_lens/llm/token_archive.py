@@ -29,7 +29,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -59,17 +58,22 @@ _SEED = 42
 
 # --- encoding -------------------------------------------------------------
 
-def _stem_and_marks(word: str) -> tuple[str, str]:
-    """A word in lower case and the marks behind it, where both have the ids they have together."""
-    stem = word.rstrip(punctuation)
-    if not stem[-1:].lower().isalnum() or "<|" in word:
-        stem = word
-    # Other scripts' capitals may depend on what stands around them.
-    return (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem), word[len(stem):]
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids, but fewer distinct words between their blanks.
+
+    The vocabulary ignores case, and marks behind a letter or digit are a piece of
+    their own. Texts that may name special tokens,
+    or hold the one mark that composes otherwise with small letters, stay as they are.
+    """
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+    # The one capital whose lower case is two characters.
+    lower = pc.utf8_lower(pc.replace_substring(texts, "\u0130", "i\u0307"))
+    apart = pc.replace_substring_regex(lower, r"([\p{L}\p{N}])([!-/:-@\[-`{-~]+) ", r"\1 \2 ")
+    return pc.if_else(pc.match_substring_regex(texts, r"<\||\x{345}"), texts, apart)
 
 
 class WordIds(dict):
-    """Ids of words in lower case, as bytes, kept for words seen before.
+    """Ids of words as bytes, kept for words seen before.
 
     The vocabulary drops white space and never merges across it, so a text's
     ids are those of what stands between its blanks, in a row. Each distinct word
@@ -105,20 +109,17 @@ class WordIds(dict):
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and how many each text has."""
-        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        lists = pc.split_pattern(_spaced(texts), " ")
         offsets, coded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
         del lists
         words = coded.dictionary.to_pylist()
-        built = {word: _stem_and_marks(word) for word in words if word not in self}
-        self._learn(list({part for parts in built.values() for part in parts if part not in self}))
-        for word, (stem, marks) in built.items():
-            built[word] = self[stem] + self[marks]
-        known = [built[word] if word in built else self[word] for word in words]
+        self._learn([word for word in words if word not in self])
+        known = [self[word] for word in words]
         if len(self) > CACHED_WORDS:
-            kept = {word: self[word] for word in words if word in self and len(word) <= LONGEST_CACHED}
+            kept = {word: ids for word, ids in zip(words, known) if len(word) <= LONGEST_CACHED}
             self.clear()
             self.update(kept)
-        del words, built
+        del words
 
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // np.dtype(self.kind).itemsize
         starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
