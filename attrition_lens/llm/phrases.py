@@ -4,11 +4,11 @@ Counting every phrase of up to five words as text would shuffle many times the
 corpus, and nearly all of them are rare. Two passes over the texts avoid that:
 
 1. Each task hashes the words of a block of texts and takes the fingerprints of
-   all single words and word pairs from prefix polynomials (Rabin and Karp).
+   all phrases of one to three words from prefix polynomials (Rabin and Karp).
    A shuffle adds up the fingerprints, and those that are frequent set a bit in a
    filter of fixed size.
-2. A phrase can only be frequent if all its word pairs are. For the phrases that
-   pass the filter, each task keeps a pointer to the first occurrence of a
+2. A longer phrase can only be frequent if all triples of words in it are. For the
+   phrases that pass the filter, each task keeps a pointer to the first occurrence of a
    fingerprint in its block, compares the words of the others with it, so that
    phrases with one fingerprint stay apart, and writes the phrase's text with its
    count. The counts of equal texts are added up and the frequent ones stay.
@@ -37,6 +37,8 @@ from attrition_lens.session import materialize
 
 #: Longest phrase in words.
 LONGEST = 5
+#: Phrases up to this length are all counted by fingerprint.
+COUNTED = 3
 LEAST_COUNT = 100
 #: A phrase goes if a longer one has this share, in per cent, of its occurrences.
 COVERED_PERCENT = 100
@@ -142,13 +144,13 @@ def _has_bit(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 def _count_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, BLOCK_BYTES):
         words = Words(block)
-        for length in (1, 2):
+        for length in range(1, COUNTED + 1):
             found, count = np.unique(words.fingerprints(words.starts(length), length), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["fingerprint", "n"])
 
 
 def frequent_bits(texts: DataFrame, least: int, size: int = FILTER_BITS) -> np.ndarray:
-    """A filter that has a bit for every frequent word and word pair, in ``size`` bits however many there are."""
+    """A filter that has a bit for every frequent phrase of up to three words, in ``size`` bits however many there are."""
     place = F.expr(f"pmod(fingerprint + if(fingerprint < 0, {(1 << 64) % size}, 0), {size})")
     rows = (texts.mapInArrow(_count_fingerprints, "fingerprint long, n long")
             .groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -168,12 +170,13 @@ def _count_phrases(filter_bits, longest: int) -> Callable:
             totals = np.bincount(words.language[~words.stops], minlength=len(words.languages))
             yield pa.RecordBatch.from_arrays([pa.array(words.languages, pa.string()), pa.array([""] * len(totals)), pa.array(totals)],
                                              names=["lang", "phrase", "f"])
-            single, pairs = words.starts(1), words.starts(2)
-            frequent = np.zeros(len(words.at) + longest, bool)
-            frequent[pairs[_has_bit(bits, words.fingerprints(pairs, 2))]] = True
-            chosen = {1: single[_has_bit(bits, words.fingerprints(single, 1))], 2: np.flatnonzero(frequent)}
-            for length in range(3, longest + 1):
-                chosen[length] = chosen[length - 1][frequent[chosen[length - 1] + length - 2]]
+            frequent, chosen = np.zeros(len(words.at) + longest, bool), {}
+            for length in range(1, min(COUNTED, longest) + 1):
+                starts = words.starts(length)
+                chosen[length] = starts[_has_bit(bits, words.fingerprints(starts, length))]
+            frequent[chosen[length]] = True
+            for longer in range(length + 1, longest + 1):
+                chosen[longer] = chosen[longer - 1][frequent[chosen[longer - 1] + longer - length]]
             for length, starts in chosen.items():
                 for first, count in words.distinct(starts, length):
                     yield pa.RecordBatch.from_arrays(
