@@ -4,10 +4,10 @@ Counting every phrase of up to five words as text would shuffle many times the
 corpus, and nearly all of them are rare. Two passes over the texts avoid that:
 
 1. Each task hashes the words of a block of texts and takes the fingerprints of
-   all phrases of one to three words from prefix polynomials (Rabin and Karp).
+   all single words and word pairs from prefix polynomials (Rabin and Karp).
    A shuffle adds up the fingerprints, and those that are frequent set a bit in a
    filter of fixed size.
-2. A longer phrase can only be frequent if all triples of words in it are. For the
+2. A longer phrase can only be frequent if all word pairs in it are. For the
    phrases that pass the filter, each task keeps a pointer to the first occurrence of a
    fingerprint in its block, compares the words of the others with it, so that
    phrases with one fingerprint stay apart, and writes the phrase's text with its
@@ -38,7 +38,7 @@ from attrition_lens.session import materialize
 #: Longest phrase in words.
 LONGEST = 5
 #: Phrases up to this length are all counted by fingerprint.
-COUNTED = 3
+COUNTED = 2
 LEAST_COUNT = 100
 #: A phrase goes if a longer one has this share, in per cent, of its occurrences.
 COVERED_PERCENT = 100
@@ -150,7 +150,7 @@ def _count_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def frequent_bits(texts: DataFrame, least: int, size: int = FILTER_BITS) -> np.ndarray:
-    """A filter that has a bit for every frequent phrase of up to three words, in ``size`` bits however many there are."""
+    """A filter that has a bit for every frequent word and word pair, in ``size`` bits however many there are."""
     place = F.expr(f"pmod(fingerprint + if(fingerprint < 0, {(1 << 64) % size}, 0), {size})")
     rows = (texts.mapInArrow(_count_fingerprints, "fingerprint long, n long")
             .groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
