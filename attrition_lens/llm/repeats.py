@@ -42,7 +42,8 @@ WINDOW = 35
 PHRASE = 8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_PLACE_BITS = np.uint64(24)
+#: Room for a word's place beside the hash of its phrase.
+PLACE_BITS = 24
 
 
 class WordSums:
@@ -66,20 +67,32 @@ class WordSums:
         return found * _BASE
 
 
-def runs(sums: WordSums, n: int, window: int, phrase: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, and hashes of the phrase and of all words of each run."""
-    starts = np.arange(n - phrase + 1)
+def runs(sums: WordSums, n: int, window: int, phrase: int, place_bits: int = PLACE_BITS) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, and hashes of the phrase and of all words of each run.
+
+    A phrase is chosen by numbers that hold part of its hash and its place, so a
+    long text is taken in stretches whose places fit. A run that is cut between
+    two of them is told apart from whole ones, and so compared window by window.
+    """
+    windows, size = n - window + 1, (1 << place_bits) - window
+    found = [_runs_between(sums, first, min(first + size, windows), window, phrase, np.uint64(place_bits))
+             for first in range(0, windows, size)]
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _runs_between(sums: WordSums, start: int, end: int, window: int, phrase: int, bits: np.uint64) -> tuple[np.ndarray, ...]:
+    starts = np.arange(start, end + window - phrase)
     phrases = sums.between(starts, starts + phrase)
-    least = (phrases >> _PLACE_BITS << _PLACE_BITS) | starts.astype(np.uint64)
+    least = (phrases >> bits << bits) | (starts - start).astype(np.uint64)
     wide, width = least, 1
     while 2 * width <= window - phrase + 1:
         wide, width = np.minimum(wide[:-width], wide[width:]), 2 * width
     rest = window - phrase + 1 - width
-    owner = (np.minimum(wide[:len(wide) - rest], wide[rest:]) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    owner = (np.minimum(wide[:len(wide) - rest], wide[rest:]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     count = np.diff(np.r_[first, len(owner)])
-    whole = sums.between(first, first + count - 1 + window) + (owner[first] - first).astype(np.uint64)
-    return first, count, phrases[owner[first]], whole
+    whole = sums.between(start + first, start + first + count - 1 + window) + (owner[first] - first).astype(np.uint64)
+    return start + first, count, phrases[owner[first]], whole
 
 
 def with_neighbours(keys: list[str], judge: Callable) -> Callable:
@@ -130,7 +143,7 @@ def judge_windows(own, before, has_before, after, has_after):
     return (has_before & (own[0] == before[0])) | (has_after & (own[0] == after[0])), {}
 
 
-def repeated_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int, phrase: int, place_bits: int = PLACE_BITS) -> DataFrame:
     """Stretches (text_key, first, count) of windows that start elsewhere too."""
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +152,7 @@ def repeated_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
             for key, text in zip(batch["text_key"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = text.split()
                 if len(words) >= window:
-                    found.append(runs(WordSums(words), len(words), window, phrase))
+                    found.append(runs(WordSums(words), len(words), window, phrase, place_bits))
                     keys.append(np.full(len(found[-1][0]), key, np.int64))
             if found:
                 first, count, phrases, whole = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -173,13 +186,13 @@ def repeated_windows(texts: DataFrame, window: int, phrase: int) -> DataFrame:
         edges.select("text_key", "first", F.lit(1)))
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE, place_bits: int = PLACE_BITS) -> DataFrame:
     """doc_id, n_words, n_removed and the kept words joined by single blanks."""
     if phrase > window:
         raise ValueError("a phrase must fit into a window")
     texts = docs.select("doc_id", text_bytes().alias("text"),
                         F.xxhash64(F.col("doc_id").cast("string"), "text").alias("text_key"))
-    covers = repeated_windows(texts.drop("doc_id"), window, phrase).groupBy("text_key").agg(
+    covers = repeated_windows(texts.drop("doc_id"), window, phrase, place_bits).groupBy("text_key").agg(
         F.collect_list(F.struct("first", "count")).alias("covers"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,13 @@
 """Deal documents out to shards by a weighted hash tree of regions, racks and shards.
 
-Each shard draws a waiting time for a document: an exponential variable with
-the shard's weight as its rate, made from a hash of the document id and the
-shard's name.  A rack draws the least time below it and a region the least of
-its racks, which are again exponential with the summed weights as rates.  A
-document descends to the region, the rack and the shard with the least time.
-So each node gets its share by weight, and when a weight grows or a shard is
-added, the only documents that move are those that the changed shard now wins;
-all other subtrees keep what they had.
+At each node, every child draws a waiting time for a document: an exponential
+variable with the child's weight as its rate, made from a hash of the document id
+and the child's name. The weight of a region or rack is the sum of its shards'.
+The document descends to the child with the least time. So each shard gets its
+share by weight, and a change of weights moves documents only where it can: weight
+that shifts between the shards of a rack moves none out of the rack, and one that
+shifts between racks moves none out of the region. A new region takes documents
+only into itself.
 
 A null id is hashed like any other value, repeated ids go to one shard, and an
 empty table gives an empty result.
@@ -43,28 +43,31 @@ def even_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2)
             for n in range(shards)]
 
 
-def _draw(shard: Shard) -> Column:
-    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("\0")),
-                     F.lit(f"{shard.region}/{shard.rack}/{shard.number}"))
+def _draw(node: str, weight: float) -> Column:
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("\0")), F.lit(node))
     uniform = (F.shiftrightunsigned(key, 11) + 0.5) / float(1 << 53)
-    return -F.log(uniform) / F.lit(float(shard.weight))
+    return -F.log(uniform) / F.lit(float(weight))
 
 
 def choose_shard(tree: list[Shard]) -> Column:
     """Number of the shard that a row's ``doc_id`` descends to."""
 
-    def descend(shards: list[Shard], levels: tuple[str, ...]) -> Column:
-        """The least draw below a node, with the shard it belongs to."""
+    def descend(shards: list[Shard], levels: tuple[str, ...], node: str) -> Column:
         if not levels:
-            return F.struct(_draw(shards[0]).alias("time"), F.lit(shards[0].number).alias("shard"))
+            return F.lit(shards[0].number)
         names = dict.fromkeys(getattr(s, levels[0]) for s in shards)
-        below = [descend([s for s in shards if getattr(s, levels[0]) == name], levels[1:]) for name in names]
-        return F.least(*below) if len(below) > 1 else below[0]
+        children = [[s for s in shards if getattr(s, levels[0]) == name] for name in names]
+        below = [descend(child, levels[1:], f"{node}/{name}") for name, child in zip(names, children)]
+        if len(below) == 1:
+            return below[0]
+        draws = [F.struct(_draw(f"{node}/{name}", sum(s.weight for s in child)).alias("time"), F.lit(i).alias("child"))
+                 for i, (name, child) in enumerate(zip(names, children))]
+        return F.get(F.array(*below), F.least(*draws)["child"])
 
     usable = [s for s in tree if s.weight > 0]
     if not usable:
         raise ValueError("the tree has no shard with a weight above 0")
-    return descend(usable, ("region", "rack", "number"))["shard"]
+    return descend(usable, ("region", "rack", "number"), "")
 
 
 def assign_shards(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ def assign_shards(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's shard of eight, and of nine once one more is added to the last region."""
+    """Every document's shard of eight, and of nine once one more is added in a region of its own."""
     docs = read_documents(spark, base_dir).select(
         "doc_id", (F.octet_length(text_bytes()) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"))

@@ -41,6 +41,17 @@ def test_matches_plain_search(spark, window, phrase, vocabulary):
     assert rows == dict(enumerate(plain_cut(texts, window)))
 
 
+def test_texts_longer_than_places_have_room_for(spark):
+    """With room for 128 places, texts of thousands of words are taken in stretches."""
+    draw = random.Random(2)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join(f"{passage if i % 7 == k else ''} " + " ".join(f"w{draw.randrange(900)}" for _ in range(draw.randrange(60)))
+                      for i in range(60)) for k in range(4)] + [passage, "b " * 700]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in cut_repeats(docs, 35, 8, place_bits=7).collect()}
+    assert rows == dict(enumerate(plain_cut(texts, 35)))
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(50)))
     rows = cut_repeats(spark.createDataFrame([(1, text), (1, text), (2, "x " + text[:20])], "doc_id long, text string")).collect()
