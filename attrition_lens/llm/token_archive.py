@@ -62,14 +62,14 @@ def _spaced(texts: pa.Array) -> pa.Array:
     """Texts with the same ids, but fewer distinct words between their blanks.
 
     The vocabulary ignores case, and marks behind a letter or digit are a piece of
-    their own. Texts that may name special tokens,
-    or hold the one mark that composes otherwise with small letters, stay as they are.
+    their own. Texts stay as they are if they may name special tokens or have the
+    Greek iota below, which composes otherwise with small letters.
     """
     texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
     # The one capital whose lower case is two characters.
     lower = pc.utf8_lower(pc.replace_substring(texts, "\u0130", "i\u0307"))
     apart = pc.replace_substring_regex(lower, r"([\p{L}\p{N}])([!-/:-@\[-`{-~]+) ", r"\1 \2 ")
-    return pc.if_else(pc.match_substring_regex(texts, r"<\||\x{345}"), texts, apart)
+    return pc.if_else(pc.match_substring_regex(texts, r"<\||[\x{345}\x{1F80}-\x{1FFC}]"), texts, apart)
 
 
 class WordIds(dict):

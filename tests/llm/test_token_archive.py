@@ -13,7 +13,8 @@ from attrition_lens.session import new_job_dir
 # Made up for the test: marks, cases and scripts that split words in unusual ways.
 TEXTS = ["", None, "One two, three.", "  two  blanks ", "a\n\nb \n c\t d", "it's 12 o'clock, isn't it?!.", "é à 漢字 🙂 x.",
          "end <|endoftext|> of", "<|ENDOFTEXT|> <|startoftext|>, x", "x" * 5000, "word " * 3000, "a ́b é. İ. ΣΑΣ. ΣΑΣ",
-         "\xa0nbsp\xa0 ", "?. .. ,. a,. 1. v1, ｗ．", "ẞ, ǅ. ŉ."]
+         "\xa0nbsp\xa0 ", "?. .. ,. a,. 1. v1, ｗ．", "ẞ, ǅ. ŉ.",
+         "\u1fbc\u0301 \u0391\u0345\u0301."]
 
 
 @pytest.fixture(scope="module")
