@@ -14,6 +14,11 @@ personal data (wrong check digits, dates, amounts) are the counterexamples.
 The fitted trees become one column expression, so all texts are searched by
 built-in functions within one scan.
 
+Proposals are made and judged in pieces of ``PIECE`` characters that see a little
+of their neighbours, so the time grows in line with a text's length.  A row of
+eight or more plain numbers, divided by white space only, is a table of figures:
+nothing in it is proposed, though what the strict patterns find there stays.
+
 A null text counts as empty and has no spans.  Rows are searched one by one,
 repeated ids too; an empty table gives an empty result.
 """
@@ -53,9 +58,10 @@ PATTERNS = {
 }
 #: What a text must have for a pattern to be worth a search.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: Runs of digits that proposals start in, and where in a run they can start.
-NUMBER_RUN = r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+"
-NUMBER_START = r"(?<![A-Za-z0-9])(?:(?<=[^A-Za-z0-9])[+(])?[0-9]++"
+#: Where a number of seven digits or more can start.
+NUMBER_START = r"(?<![A-Za-z0-9])[+(]?(?=[0-9](?:[ ()./-]{0,2}[0-9]){6})[0-9]++"
+#: Eight or more plain numbers in a row, over at least 30 characters.
+FIGURES = r"(?<!\S)(?=[-0-9.\s]{30})(?:-?[0-9]++(?:\.[0-9]++)?(?:\s++|\z)){8,}+"
 #: Numbers of so many digits, each up to the end of a group of digits.
 NUMBERS = [rf"^[+(]?[0-9](?:[ ()./-]{{0,2}}[0-9]){{{n - 1}}}(?![A-Za-z0-9])" for n in range(7, 20)]
 _AT, _DOT, _PART = r" ?(?:@|\(at\)|\[at\])", r" ?(?:\.|\(dot\)|\[dot\])", " ?[A-Za-z0-9-]{1,40}"
@@ -64,24 +70,51 @@ ADDRESS_START = rf"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._-]{{0,40}}{_AT}(?={_PA
 ADDRESSES = [rf"^[A-Za-z0-9][A-Za-z0-9._-]{{0,40}}{_AT}{_PART}(?:{_DOT}{_PART}){{{n}}}" for n in range(1, 5)]
 #: No proposal is longer, with the character after it.
 LONGEST_NUMBER, LONGEST_ADDRESS = 60, 300
+#: Characters judged together, and how many before them they see.
+PIECE, SEEN_BEFORE = 2048, 100
+#: Items whose running values are gathered together.
+BLOCK = 256
 NUMBER_HINT, ADDRESS_HINT = r"[0-9](?:[ ()./-]{0,2}[0-9]){6}", r"@|\(at\)|\[at\]"
 #: A blank behind one dot of a host but not behind another: the next sentence is in it.
 MIXED_DOTS = r"(?:@|\(at\)|\[at\]).*[A-Za-z0-9]\.[A-Za-z0-9].*\. "
 TELLING = r"(?i)(?:tel|phone|call|fax|mobile|card|visa|mail|contact|reach|address|\bip)[^0-9A-Za-z]*(?:[A-Za-z]+[^0-9A-Za-z]*)?$"
 
 
+def before_each(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each item, the running value that ``step`` made of the items before it, 0 at first.
+
+    Appending copies an array, so values are gathered in blocks and these put together.
+    """
+    def state(at: Column, values: Column) -> Column:
+        return F.struct(at.alias("at"), values.alias("values"))
+
+    def add_block(done: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(items, first, F.lit(BLOCK)), state(done["at"], F.array().cast("array<int>")),
+                            lambda s, item: state(step(s["at"], item), F.concat(s["values"], F.array(s["at"]))))
+        return with_value(block, lambda b: state(b["at"], F.concat(done["values"], b["values"])))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.aggregate(firsts, state(F.lit(0), F.array().cast("array<int>")), add_block, lambda done: done["values"])
+
+
+def pieces_of(text: Column) -> Column:
+    """The text cut every ``PIECE`` characters."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
 def matches(text: Column, pattern: str, rank: int) -> Column:
     """Leftmost matches that don't overlap, with their places in characters."""
     def place(found: Column, gaps: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(F.get(gaps, i - 1))
-            end = start + F.length(F.get(found, i - 1))
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.get(found, i - 1).alias("found"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        sizes = F.transform(found, lambda f, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(f).alias("own")))
+
+        def spans(sizes: Column, ends: Column) -> Column:
+            def span(f: Column, i: Column) -> Column:
+                start = F.get(ends, i) + F.get(sizes, i)["gap"]
+                return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.get(sizes, i)["own"]).alias("end"), f.alias("found"))
+            return F.transform(found, span)
 
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        order = F.when(F.size(found) > 0, F.sequence(F.lit(1), F.size(found))).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(order, start, step, lambda done: done["spans"])
+        return with_value(sizes, lambda z: with_value(
+            before_each(z, lambda at, size: at + size["gap"] + size["own"]), lambda ends: spans(z, ends)))
 
     return with_value(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                       lambda found: with_value(F.split(text, pattern, -1), lambda gaps: place(found, gaps)))
@@ -127,26 +160,20 @@ def certain_spans(text: Column) -> Column:
 
 def proposals(text: Column) -> Column:
     """Spans that may be personal data; they overlap, as each start is tried with several ends."""
-    def from_start(whole: Column, start: Column, shapes: list[str], longest: int, offset: Column) -> Column:
+    def from_start(start: Column, shapes: list[str], longest: int) -> Column:
         def ends(piece: Column) -> Column:
             found = F.filter(F.array(*(F.regexp_extract(piece, shape, 0) for shape in shapes)), lambda f: f != "")
             return F.transform(found, lambda f: F.struct(
-                (offset + start).alias("start"), F.lit(0).alias("rank"), (offset + start + F.length(f)).alias("end"), f.alias("found")))
-
-        return with_value(F.substr(whole, start + 1, F.lit(longest)), ends)
+                start.alias("start"), F.lit(0).alias("rank"), (start + F.length(f)).alias("end"), f.alias("found")))
 
-    def in_run(run: Column) -> Column:
-        # The run with the character before it (a blank at the start of the text) and the one after it.
-        size = run["end"] - run["start"]
-        around = F.when(run["start"] == 0, F.concat(F.lit(" "), F.substr(text, F.lit(1), size + 1))
-                        ).otherwise(F.substr(text, run["start"], size + 2))
-        return with_value(around, lambda a: F.flatten(F.transform(
-            matches(a, NUMBER_START, 0), lambda s: from_start(a, s["start"], NUMBERS, LONGEST_NUMBER, run["start"] - 1))))
+        return with_value(F.substr(text, start + 1, F.lit(longest)), ends)
 
     none = F.array().cast(SPANS)
-    numbers = F.when(text.rlike(NUMBER_HINT), F.flatten(F.transform(matches(text, NUMBER_RUN, 0), in_run))).otherwise(none)
+    starts = F.filter(matches(text, f"{FIGURES}|{NUMBER_START}", 0), lambda s: ~s["found"].rlike(r"\s"))
+    numbers = F.when(text.rlike(NUMBER_HINT), F.flatten(F.transform(
+        starts, lambda s: from_start(s["start"], NUMBERS, LONGEST_NUMBER)))).otherwise(none)
     addresses = F.when(text.rlike(ADDRESS_HINT), F.flatten(F.transform(
-        matches(text, ADDRESS_START, 0), lambda s: from_start(text, s["start"], ADDRESSES, LONGEST_ADDRESS, F.lit(0))))).otherwise(none)
+        matches(text, ADDRESS_START, 0), lambda s: from_start(s["start"], ADDRESSES, LONGEST_ADDRESS)))).otherwise(none)
     return F.concat(numbers, addresses)
 
 
@@ -171,7 +198,7 @@ def features(found: Column, before: Column) -> Column:
                   F.when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), small_parts(found)), at,
                   found.rlike(r"(19|20)[0-9]{2}[-/. ]?[01][0-9][-/. ]?[0-3][0-9]"), before.rlike(TELLING),
                   F.length(F.get(groups, F.lit(0))), F.length(F.element_at(groups, F.when(F.size(groups) > 0, -1).otherwise(None))),
-                  found.contains("(") == found.contains(")"), found.rlike(MIXED_DOTS)]
+                  found.contains("(") == found.contains(")"), found.rlike(MIXED_DOTS), found.rlike("^[0-9]+( +[0-9]+)+$")]
         return F.transform(F.array(*(v.cast("double") for v in values)), lambda v: F.coalesce(v, F.lit(0.0)))
 
     return with_value(digits_of(found), of)
@@ -226,6 +253,7 @@ def training_rows(spans: DataFrame) -> DataFrame:
     less = F.regexp_replace(found, "[ .-][0-9]+$", "")
     local = F.ltrim(F.regexp_replace(found, r"^\+[0-9]+", ""))
     dashed = F.regexp_replace(F.regexp_replace(local, "^[^0-9]+", ""), r"[ ()]+", "-")
+    spaced = F.regexp_replace(dashed, "-", " ")
     letters = F.regexp_replace(found, "[0-9]", "")
     examples = F.when(kind == 0, F.array(
         row(found, 1), row(letters, 1), row(F.regexp_replace(letters, "@", " (at) "), 1), row(F.regexp_replace(found, "@", " (at) "), 1),
@@ -233,8 +261,10 @@ def training_rows(spans: DataFrame) -> DataFrame:
         row(F.concat(F.regexp_replace(found, "@", " (at) "), F.lit(". Then")), 0))
     ).when(kind == 1, F.array(row(found, 1), row(F.concat(F.lit("9"), found, F.lit("99")), 0), row(F.concat(digits, F.lit(".50")), 0, plain))
     ).when(kind == 2, F.array(row(found, 1), row(F.regexp_replace(digits, "(....)(?=.)", "$1-"), 1), row(wrong, 0), row(F.concat(found, extra), 0),
+                              row(F.regexp_replace(digits, "^(.{5})(.{5})", "$1 $2 "), 0), row(F.regexp_replace(digits, "^(.{5})(.{4})(.{5})", "$1 $2 $3 "), 0),
                               row(wrong, 0, plain), row(date, 0), row(F.substr(digits, F.lit(1), F.lit(9)), 0, plain))
-    ).otherwise(F.array(row(found, 1), row(local, 1), row(dashed, 1), row(F.regexp_replace(dashed, "-", "."), 1),
+    ).otherwise(F.array(row(found, 1), row(local, 1, F.when(local.rlike("^[0-9 ]+$"), "phone ").otherwise(F.col("before"))),
+                        row(dashed, 1), row(spaced, 1, F.lit("phone ")), row(spaced, 0, plain), row(spaced, 0, F.lit("1204 377 ")), row(F.regexp_replace(dashed, "-", "."), 1),
                         row(F.regexp_replace(F.regexp_replace(found, r"^\+", ""), r"[ ()]+", "-"), 1, F.lit("phone ")),
                         row(digits, 0, plain), row(F.substr(digits, F.lit(1), F.lit(8)), 0, plain), row(date, 0, plain),
                         row(F.concat(found, extra), 0), row(F.concat(local, extra), 0),
@@ -299,33 +329,65 @@ def all_spans(text: Column, certain: Column, judge: ProposalJudge | None) -> Col
     if judge is None:
         return certain
 
-    def accepted(span: Column) -> Column:
-        free = ~F.exists(certain, lambda c: (c["start"] < span["end"]) & (span["start"] < c["end"]))
-        return free & (with_value(features(span["found"], before_of(text, span["start"])), judge.chance) >= judge.threshold)
+    def accepted(seen: Column, near: Column, span: Column) -> Column:
+        first, last = span["start"] + seen["offset"], span["end"] + seen["offset"]
+        own = span["start"].between(seen["head"], seen["head"] + PIECE - 1)
+        free = ~F.exists(near, lambda c: (c["start"] < last) & (first < c["end"]))
+        return own & free & (with_value(features(span["found"], before_of(seen["text"], span["start"])), judge.chance) >= judge.threshold)
 
-    def named(span: Column) -> Column:
-        """The kind that a proposal's format stands for."""
+    def named(span: Column, offset: Column) -> Column:
+        """A proposal at its place in the whole text, with the kind that its format stands for."""
         digits = F.length(digits_of(span["found"]))
         rank = (F.when(span["found"].rlike(r"@|\(at\)|\[at\]"), 0).when(span["found"].rlike(r"^[0-9]+(\.[0-9]+){3}$"), 1)
                 .when(digits >= 14, 2).otherwise(3))
-        return F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"), span["found"].alias("found"))
+        return F.struct((span["start"] + offset).alias("start"), rank.alias("rank"), (span["end"] + offset).alias("end"), span["found"].alias("found"))
+
+    def in_piece(seen: Column) -> Column:
+        near = F.filter(certain, lambda c: (c["start"] < seen["offset"] + F.length(seen["text"])) & (seen["offset"] < c["end"]))
+        found = with_value(near, lambda n: F.filter(proposals(seen["text"]), lambda s: accepted(seen, n, s)))
+        return F.transform(longest_apart(found), lambda s: named(s, seen["offset"]))
+
+    def with_neighbours(pieces: Column) -> Column:
+        def widen(piece: Column, i: Column) -> Column:
+            head = F.coalesce(F.right(F.get(pieces, i - 1), F.lit(SEEN_BEFORE)), F.lit(""))
+            tail = F.coalesce(F.left(F.get(pieces, i + 1), F.lit(LONGEST_ADDRESS)), F.lit(""))
+            return F.struct(F.concat(head, piece, tail).alias("text"), F.length(head).alias("head"), (i * PIECE - F.length(head)).alias("offset"))
+        return F.transform(pieces, widen)
+
+    def apart(spans: Column) -> Column:
+        """Without those that reach into the next piece's first one."""
+        ends = before_each(spans, lambda at, s: F.when(s["start"] >= at, s["end"]).otherwise(at))
+        return with_value(ends, lambda e: F.filter(spans, lambda s, i: s["start"] >= F.get(e, i)))
 
-    more = F.transform(longest_apart(F.filter(proposals(text), accepted)), named)
-    return F.array_sort(F.concat(certain, more))
+    more = F.flatten(F.transform(with_value(pieces_of(text), with_neighbours), in_piece))
+    found = F.array_sort(F.concat(certain, with_value(F.array_sort(more), apart)))
+    return F.when(text.rlike(NUMBER_HINT) | text.rlike(ADDRESS_HINT), found).otherwise(certain)
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; what overlaps is taken out with the first."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
-        name = F.concat(F.lit("["), F.upper(F.get(F.array(*map(F.lit, KINDS)), span["rank"])), F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["parts"], F.when(span["start"] >= done["at"], F.array(gap, name))
-                                 .otherwise(F.array().cast("array<string>"))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1))))
+    def cuts(ends: Column) -> Column:
+        def cut(span: Column, i: Column) -> Column:
+            at = F.get(ends, i)
+            name = F.concat(F.lit("["), F.upper(F.get(F.array(*map(F.lit, KINDS)), span["rank"])), F.lit("]"))
+            return F.struct(F.greatest(at, span["start"]).alias("start"), F.greatest(at, span["end"]).alias("end"),
+                            F.when(span["start"] >= at, name).otherwise("").alias("name"))
+        return F.transform(spans, cut)
+
+    def blank(piece: Column, first: Column, cuts: Column) -> Column:
+        def step(done: Column, cut: Column) -> Column:
+            gap = F.substr(piece, done["at"] + 1, F.greatest(F.lit(0), cut["start"] - first - done["at"]))
+            name = F.when(cut["start"] >= first, cut["name"]).otherwise("")
+            return F.struct((cut["end"] - first).alias("at"), F.concat(done["text"], gap, name).alias("text"))
+
+        own = F.filter(cuts, lambda c: (c["start"] < c["end"]) & (c["start"] < first + PIECE) & (first < c["end"]))
+        return F.aggregate(own, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                           lambda done: F.concat(done["text"], F.substr(piece, done["at"] + 1)))
+
+    ends = before_each(spans, lambda at, span: F.greatest(at, span["end"]))
+    blanked = with_value(with_value(ends, cuts), lambda c: F.array_join(
+        F.transform(pieces_of(text), lambda piece, i: blank(piece, i * PIECE, c)), ""))
+    return F.when(F.size(spans) == 0, text).otherwise(blanked)
 
 
 def find_personal_data(docs: DataFrame, judge: ProposalJudge | None) -> DataFrame:

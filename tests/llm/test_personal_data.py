@@ -1,6 +1,8 @@
 """Certain spans equal a plain search; other spellings are found, other numbers are not."""
 
+import random
 import re
+import time
 
 from attrition_lens.llm.personal_data import KINDS, find_personal_data, fit_judge, sample_spans
 
@@ -75,3 +77,43 @@ def test_judge_is_fitted_whatever_kinds_occur(spark):
     phones = spark.createDataFrame([(i, f"+1 (217) 555-{i}") for i in range(1000, 1020)], "doc_id long, text string")
     counts = {r["rank"]: r["count"] for r in sample_spans(docs.unionByName(phones), 40).groupBy("rank").count().collect()}
     assert counts == {0: 10, 3: 10}
+
+
+def test_tables_of_numbers_stay(spark):
+    # All names and numbers are made up for the test.
+    draw = random.Random(5)
+
+    def table(n, row, digits=(100, 99_999)):
+        numbers = [str(draw.randint(*digits)) for _ in range(n)]
+        return "\n".join(" ".join(numbers[i:i + row]) for i in range(0, n, row))
+
+    def added(row):
+        """Characters in spans that only the judge takes; long numbers with a right check digit are certain."""
+        return sum(s.end - s.start for s in row.spans if s not in row.certain)
+
+    tables = [table(4_000, 4_000), table(2_000, 3), table(2_000, 7), " ".join(f"{draw.uniform(-99, 999):.2f}" for _ in range(2_000)),
+              "\n".join(f"{name} {table(4, 4)}" for name in ["North", "South", "East", "West"] * 50)]
+    phones = "\n".join(f"{name} (017) 555-{7000 + i}, room {i}" for i in range(400) for name in ["Ann", "Bo"])
+    texts = [*tables, phones, f"{table(900, 900)} and phone (017) 555-7713 of jane (at) mail.example.com", table(20_000, 20_000), table(100_000, 100_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judge = fit_judge(docs.limit(0))
+    rows = {r.doc_id: r for r in find_personal_data(docs.where("doc_id < 7"), judge).collect()}
+    for i, text in enumerate(tables):
+        assert added(rows[i]) < 0.01 * len(text), i
+    assert rows[5].redacted == "\n".join(f"{name} [PHONE], room {i}" for i in range(400) for name in ["Ann", "Bo"])
+    assert rows[6].redacted == texts[6].replace("(017) 555-7713", "[PHONE]").replace("jane (at) mail.example.com", "[EMAIL]")
+    seconds = []
+    for i in (7, 8):
+        start = time.monotonic()
+        found = find_personal_data(docs.where(f"doc_id = {i}"), judge).first()
+        seconds.append(time.monotonic() - start)
+        assert added(found) < 0.01 * len(texts[i])
+    assert seconds[1] < 10 * seconds[0] + 5
+
+
+def test_places_in_long_texts(spark):
+    # Numbers and addresses at every place around the ends of the pieces; all are made up for the test.
+    texts = ["é" * n + " call (017) 555-7713 or jane (at) mail.example.com now" + " word" * 900 for n in range(1980, 2060, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_personal_data(docs.withColumn("spans", docs.text), fit_judge(docs.limit(0))).collect():
+        assert r.redacted == texts[r.doc_id].replace("(017) 555-7713", "[PHONE]").replace("jane (at) mail.example.com", "[EMAIL]")
