@@ -9,8 +9,10 @@ limits: at least ``LEAST_WORDS`` words, and at most ``MOST_REPEATED`` percent
 of them in repeated windows of ``REPEAT_WINDOW`` words.
 
 The field is fitted on the lines of at most ``SAMPLE`` documents with a quality
-label, each line taking its document's label.  If there is no such document, or
-only one label among them, every line counts as content.
+label, each line taking its document's label.  As no document has both labels,
+chains that join the start of a good one and of a bad one are added, so that the
+field learns how content gives way to boilerplate within a page.  If there is no
+labelled document, or only one label among them, every line counts as content.
 
 A null or empty text has no words and is rejected.  Repeated rows are judged
 one by one; an empty table gives an empty result.
@@ -70,6 +72,16 @@ def fails_limits(n_words: int, n_repeated: int) -> bool:
     return n_words < LEAST_WORDS or 100 * n_repeated > MOST_REPEATED * n_words
 
 
+def joined_chains(documents: list[np.ndarray], labels: list[int]) -> list[tuple[np.ndarray, list[int]]]:
+    """Lines and labels of the start of each good document with that of a bad one, in turn first and last."""
+    good, bad = ([d[:CHAIN // 2] for d, y in zip(documents, labels, strict=True) if y == label and len(d)] for label in (0, 1))
+    chains = []
+    for k, pair in enumerate(zip(good, bad, strict=False)):
+        order = (0, 1) if k % 2 else (1, 0)
+        chains.append((np.concatenate([pair[y] for y in order]), [y for y in order for _ in pair[y]]))
+    return chains
+
+
 @dataclass
 class LineField:
     """Weights of a two-label chain; label 1 is boilerplate, label 0 scores nothing by itself."""
@@ -107,14 +119,16 @@ class LineField:
         """Maximum likelihood, by forward and backward sums over all chains at once."""
         if len(set(labels)) < 2:
             return cls(np.r_[-1.0, np.zeros(FEATURES - 1)], np.zeros((2, 2)))
-        chains = [(d[i:i + CHAIN], y) for d, y in zip(documents, labels, strict=True) for i in range(0, len(d), CHAIN)]
+        chains = [(d[i:i + CHAIN], [y] * len(d[i:i + CHAIN])) for d, y in zip(documents, labels, strict=True) for i in range(0, len(d), CHAIN)]
+        chains += joined_chains(documents, labels)
         x, inside = np.zeros((CHAIN, len(chains), FEATURES)), np.zeros((CHAIN, len(chains)))
         for k, (lines, _) in enumerate(chains):
             x[:len(lines), k], inside[:len(lines), k] = lines, 1
-        y = np.array([y for _, y in chains]) * inside
+        y = np.zeros_like(inside)
+        for k, (_, own) in enumerate(chains):
+            y[:len(own), k] = own
         pairs = inside[1:]
-        known = np.zeros((2, 2))
-        known[0, 0], known[1, 1] = (pairs * (1 - y[1:])).sum(), (pairs * y[1:]).sum()
+        known = np.array([[(pairs * (y[:-1] == a) * (y[1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
         theta, mean, square = np.zeros(FEATURES + 4), 0.0, 0.0
         for step in range(1, rounds + 1):
             weights, steps = theta[:FEATURES], theta[FEATURES:].reshape(2, 2)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from attrition_lens.llm.line_labels import FEATURES, LineField, fit_lines, judge_documents
+from attrition_lens.llm.line_labels import FEATURES, LineField, describe_lines, fit_lines, judge_documents
 
 
 def plain_counts(text):
@@ -59,3 +59,16 @@ def test_without_labels_everything_is_content(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_documents(docs, fit_lines(docs, labels)).first().kept
     assert judge_documents(docs.limit(0), fit_lines(docs, labels)).count() == 0
+
+
+def test_article_and_menu_on_one_page():
+    # Made-up pages: sentences, and menus of short capitalised entries.
+    draw = random.Random(4)
+
+    def menu(n):
+        return "\n".join(" | ".join(draw.choice(["HOME", "LOGIN", "SHOP", "HELP", "NEWS"]) for _ in range(draw.randrange(3, 8))) for _ in range(n))
+
+    texts = [prose(draw, draw.randrange(3, 12)) for _ in range(80)] + [menu(draw.randrange(3, 12)) for _ in range(40)]
+    field = LineField.fit([describe_lines(t.encode())[0] for t in texts], [0] * 80 + [1] * 40)
+    page = "\n".join([menu(3), prose(draw, 8), menu(5)])
+    assert field.decode(describe_lines(page.encode())[0]).tolist() == [1] * 3 + [0] * 8 + [1] * 5
