@@ -140,12 +140,17 @@ def live_cohort_kpis_by_filter(spark: SparkSession, staff_path: str, filters: Da
 
     rows = _staff_stream(spark, staff_path, files_per_trigger).select(*S.CHART_COLUMNS)
     sums = SF.match_filters(rows, filters).groupBy(SF.FILTER_ID).agg(*kpis.kpi_aggregates())
-    out = f"{out_dir}/result"
+    out, totals = f"{out_dir}/result", f"{out_dir}/totals"
 
     def finish(batch: DataFrame) -> DataFrame:
         return finish_kpis_by_filter(batch, filters)
 
-    _run(start_stream(sums, out_dir, _overwrite(out, finish)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A join may stop before the end of a partition, whose state Spark would then not keep.
+        _overwrite(totals)(batch, batch_id)
+        _overwrite(out, finish)(batch.sparkSession.read.schema(batch.schema).parquet(totals), batch_id)
+
+    _run(start_stream(sums, out_dir, write))
     return _result(spark, out, lambda: finish(spark.createDataFrame(
         [], f"{SF.FILTER_ID} long, _n long, _left long, _salary_sum double")))
 

@@ -62,6 +62,21 @@ def test_live_kpis_by_filter_match_batch(spark, sf001, tmp_path):
     assert got.count() == filters.count()
 
 
+def test_live_kpis_by_filter_without_broadcasts(spark, sf001, tmp_path):
+    filters = read_cohort_filters(spark, sf001).where("filter_id % 40 = 1")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = live.live_cohort_kpis_by_filter(spark, f"{sf001}/staff.parquet", filters, str(tmp_path / "o")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = FR.cohort_kpis_by_filter(spark, sf001).join(filters, "filter_id", "left_semi").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_export_ingest_keeps_latest_delivery_in_any_order(spark, tmp_path):
     t0, t1 = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 9)
     # Invented deliveries: the file is sent twice; the later copy raises a salary.
