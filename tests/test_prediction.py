@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 from attrition_lens.operators import features as FE
+from attrition_lens.operators import leaver_models
 from attrition_lens.operators.leaver_models import (
     CANDIDATES, LEAVE_PROBABILITY, SHRINKAGE, fit_leaver_model, leaving_odds)
 from attrition_lens.plans import prediction
@@ -134,6 +135,23 @@ def test_odds_are_at_the_minimum(spark, clean):
         assert found[key].odds_ratio == pytest.approx(math.exp(w), rel=0.01), key
 
 
+def test_odds_take_few_passes(spark, clean):
+    spark.sparkContext.setJobGroup("odds", "passes over the rows")
+    try:
+        few = {(r.feature, r.value): r.odds_ratio for r in leaving_odds(clean).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("odds")) < 80
+    assert few
+
+
+def test_odds_with_too_many_factors_to_pair(spark, clean, monkeypatch):
+    want = {(r.feature, r.value): r.odds_ratio for r in leaving_odds(clean).collect()}
+    monkeypatch.setattr(leaver_models, "MOST_PAIRED", 0)
+    found = {(r.feature, r.value): r.odds_ratio for r in leaving_odds(clean).collect()}
+    assert found == pytest.approx(want, rel=0.01)
+
+
 def test_odds_need_both_outcomes(spark):
     assert leaving_odds(_staff(spark, [(1, 2, "Sales", "No"), (2, 3, "Sales", "No")])).isEmpty()
 
