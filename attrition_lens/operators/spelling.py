@@ -12,7 +12,7 @@ import unicodedata
 from typing import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -57,11 +57,8 @@ def standardise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_records(df: DataFrame, key: str) -> DataFrame:
     """Each distinct row once, with ``copies`` and with ``versions``, the distinct rows its key has.
 
-    Nulls equal nulls, and NaN equals NaN. Keys with several rows are few, so
-    only those are looked up.
+    Nulls equal nulls, and NaN equals NaN. The rows are dealt out by key, and
+    that one shuffle serves both counts.
     """
-    records = materialize(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")), "records")
-    several = (records.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
-               .withColumnRenamed(key, "_key"))
-    return records.join(several, F.col(key).eqNullSafe(F.col("_key")), "left").select(
-        *records.columns, F.coalesce("versions", F.lit(1)).cast("long").alias("versions"))
+    records = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return records.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(key)))

@@ -21,6 +21,12 @@ def test_copies_and_versions(spark):
     assert found == [(0, "2.0", 1, 1), (1, "2.0", 1, 3), (1, "None", 2, 3), (1, "nan", 2, 3), (2, "2.0", 1, 1)]
 
 
+def test_copies_and_versions_share_a_shuffle(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, 3.0)], "k int, v double")
+    plan = distinct_records(df, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_second_run_changes_nothing(spark, odd, tmp_path):
     once = standardised_staff(spark, odd).cache()
     assert once.agg({"copies": "sum"}).first()[0] == spark.read.parquet(f"{odd}/staff.parquet").count()
