@@ -304,8 +304,7 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 def _named_field(name: str) -> Column:
     """The raw text of any header column in a data line; null when absent or empty."""
-    raw = F.try_element_at("fields", F.nullif(F.array_position("header", name), F.lit(0)).cast("int"))
-    return F.when(raw != "", raw)
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
 def _column_values(data: DataFrame) -> DataFrame:
@@ -372,15 +371,18 @@ def inferred_records(lines: DataFrame, types: dict[str, str] | None = None,
     """
     parsed = parsed or parsed_lines(lines)
     types = schema_dict(inferred_schema(lines, parsed)) if types is None else types
+    # Picked out in a step of their own, as typing looks at each field several times.
+    picked = parsed[0].where("header is not null").select("file_name", "line_no", *[
+        _named_field(name).alias(f"_field_{i}") for i, name in enumerate(types)])
     cols = []
-    for name, dtype in types.items():
-        raw = _named_field(name)
+    for i, (name, dtype) in enumerate(types.items()):
+        raw = F.col(f"_field_{i}")
         if dtype == "double":
             val = F.when(raw == "NaN", F.lit(float("nan"))).otherwise(typed(raw, "double"))
         else:
             val = typed(raw, dtype)
         cols.append(val.cast(dtype).alias(name))
-    return parsed[0].where("header is not null").select("file_name", "line_no", *cols)
+    return picked.select("file_name", "line_no", *cols)
 
 
 def schema_dict(schema_rows: DataFrame) -> dict[str, str]:
@@ -401,6 +403,12 @@ def drop_incomplete_records(records: DataFrame, columns: Sequence[str]) -> DataF
     return records.where(cond)
 
 
+def _complete_inferred(lines: DataFrame, parsed: tuple[DataFrame, DataFrame]) -> tuple[dict[str, str], DataFrame]:
+    """The inferred types, and the complete records typed by them, which are written so that they are typed once."""
+    types = schema_dict(inferred_schema(lines, parsed))
+    return types, drop_incomplete_records(materialize(inferred_records(lines, types, parsed), "inferred-records"), list(types))
+
+
 def numeric_coercion(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Which text columns of the cleaned, inferred-type export become numbers.
 
@@ -409,13 +417,15 @@ def numeric_coercion(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | Non
     double when every value is a plain decimal with an optional exponent,
     else it stays string.  Numeric columns keep their inferred type.
     """
-    parsed = parsed or parsed_lines(lines)
-    # One row per column; fetched once and used as a table again.
-    types = schema_dict(inferred_schema(lines, parsed))
-    schema_rows = lines.sparkSession.createDataFrame(
+    return _coercion(*_complete_inferred(lines, parsed or parsed_lines(lines)))
+
+
+def _coercion(types: dict[str, str], clean: DataFrame) -> DataFrame:
+    """:func:`numeric_coercion` from the result of :func:`_complete_inferred`."""
+    # One row per column.
+    schema_rows = clean.sparkSession.createDataFrame(
         [(i, name, dtype) for i, (name, dtype) in enumerate(types.items(), 1)],
         "position int, column_name string, data_type string")
-    clean = drop_incomplete_records(inferred_records(lines, types, parsed), list(types))
     strings = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c, t in types.items() if t == "string"]
     pairs = F.array(*strings) if strings else F.array().cast("array<struct<column_name: string, value: string>>")
     votes = _type_votes(clean.select(F.explode(pairs).alias("p")).select("p.*"), nan_is_number=False)
@@ -430,9 +440,7 @@ def numeric_coercion(lines: DataFrame, parsed: tuple[DataFrame, DataFrame] | Non
 def coerce_numeric_records(lines: DataFrame) -> DataFrame:
     """The cleaned inferred-type export with text columns converted where
     :func:`numeric_coercion` says every value parses."""
-    parsed = parsed_lines(lines)
-    decided = numeric_coercion(lines, parsed).collect()
-    types = {r["column_name"]: r["inferred_type"] for r in decided}
-    clean = drop_incomplete_records(inferred_records(lines, types, parsed), list(types))
+    types, clean = _complete_inferred(lines, parsed_lines(lines))
+    decided = _coercion(types, clean).collect()
     return clean.select("file_name", "line_no", *[
         F.col(f"`{r['column_name']}`").cast(r["final_type"]).alias(r["column_name"]) for r in decided])

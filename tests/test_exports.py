@@ -201,3 +201,9 @@ def test_summary_reads_the_text_twice(spark, tmp_path):
     lines_df(spark, [("a.csv", T0, ODD_FILE)]).write.parquet(f"{tmp_path}/lines")
     plan = X.file_summary(spark.read.parquet(f"{tmp_path}/lines"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("line:string") <= 1
+
+
+def test_inferred_fields_are_picked_out_once(spark, sf001):
+    records = X.inferred_records(spark.read.parquet(f"{sf001}/staff_export_lines.parquet"))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(") == len(S.STAFF_COLUMNS)
