@@ -75,3 +75,21 @@ def test_feature_vectors_follow_the_slot_order(spark, base):
     assert row.features[3:] == [enc.GenderIndex, enc.DepartmentIndex, enc.Job_TitleIndex,
                                 enc.LocationIndex, enc.Education_LevelIndex]
     assert row.label == enc.label
+
+
+TREE_JOBS = [training.tree_fit]
+
+
+@pytest.mark.parametrize("job", TREE_JOBS, ids=lambda job: job.__name__)
+def test_no_task_trains_on_too_many_rows(spark, base, monkeypatch, job):
+    sizes, in_even_parts = [], features.in_even_parts
+
+    def in_small_parts(rows):
+        spread = in_even_parts(rows, 500)
+        sizes.extend(r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(sizes) >= rows.count()
+        return spread
+
+    monkeypatch.setattr(features, "in_even_parts", in_small_parts)
+    job(spark, base)
+    assert len(sizes) > 1 and max(sizes) <= 500
