@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attrition_lens import schema as S
 from attrition_lens.operators import features
-from attrition_lens.plans import training
+from attrition_lens.plans import prediction, training
 from attrition_lens.plans.staff_reports import cleaned_staff
 
 
@@ -77,7 +77,7 @@ def test_feature_vectors_follow_the_slot_order(spark, base):
     assert row.label == enc.label
 
 
-TREE_JOBS = [training.tree_fit]
+TREE_JOBS = [training.tree_fit, prediction.score_new_exports]
 
 
 @pytest.mark.parametrize("job", TREE_JOBS, ids=lambda job: job.__name__)
