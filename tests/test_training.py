@@ -77,7 +77,9 @@ def test_feature_vectors_follow_the_slot_order(spark, base):
     assert row.label == enc.label
 
 
-TREE_JOBS = [training.tree_fit, prediction.score_new_exports]
+TREE_JOBS = [
+    training.tree_fit, prediction.score_new_exports, training.predicted_leavers_by_department,
+]
 
 
 @pytest.mark.parametrize("job", TREE_JOBS, ids=lambda job: job.__name__)
