@@ -80,7 +80,7 @@ def test_feature_vectors_follow_the_slot_order(spark, base):
 TREE_JOBS = [
     training.tree_fit, prediction.score_new_exports, training.predicted_leavers_by_department,
     training.train_evaluate_tree_keyed, training.tree_confusion, training.tree_predict,
-    training.train_evaluate_tree,
+    training.train_evaluate_tree, prediction.retention_watchlist,
 ]
 
 
