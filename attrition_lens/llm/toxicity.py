@@ -83,8 +83,11 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_insertions(words: list[bytes]) -> list[bytes]:
-    """The words of five letters or more with one letter put into them, at places and of kinds that vary."""
-    return [w[:at] + bytes([97 + (7 * k + at) % 26]) + w[at:] for k, w in enumerate(words) if len(w) > 4
+    """The words of five letters or more with one letter put into them, at places and of kinds that vary.
+
+    What grows too long is cut to its first piece, as in :func:`words_of`.
+    """
+    return [(w[:at] + bytes([97 + (7 * k + at) % 26]) + w[at:])[:LONGEST] for k, w in enumerate(words) if len(w) > 4
             for at in (2, len(w) // 2 + 1, len(w) - 1)]
 
 

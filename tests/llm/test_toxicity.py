@@ -2,7 +2,7 @@
 
 import random
 
-from attrition_lens.llm.toxicity import fit_toxicity, score_toxicity, words_of
+from attrition_lens.llm.toxicity import LONGEST, fit_toxicity, score_toxicity, train_words, words_of
 
 
 def corpus(n, seed):
@@ -42,3 +42,11 @@ def test_one_label_or_none(spark):
 
 def test_words_are_read_through_marks():
     assert words_of(b"An ID.I0T! said h e l l o") == {b"an", b"idiot", b"said", b"h", b"e", b"l", b"o", b"hello"}
+
+
+def test_longest_words_can_be_toxic():
+    """Made up for the test: a letter put into the first word makes it longer than words are read."""
+    longest = b"worthlesscreatur"
+    assert len(longest) == LONGEST
+    weights = train_words({longest: 50, b"idiot": 40}, {b"house": 30, b"garden": 20, b"river": 9})
+    assert weights.any()
