@@ -64,6 +64,16 @@ def test_model_selection(spark, sf001, clean):
         (clean.where(FE.keyed_train_flag()).count(), clean.where(~FE.keyed_train_flag()).count())}
 
 
+def test_candidates_share_encoded_rows(spark, sf001, monkeypatch):
+    """Dictionaries are learnt once for each of three parts and once for the final model, not for each candidate."""
+    learnt, fit_indexer = [], FE.fit_indexer
+    monkeypatch.setattr(FE, "fit_indexer", lambda rows: learnt.append(1) or fit_indexer(rows))
+    tree = CANDIDATES["default_tree"]
+    rows = prediction.attrition_model_selection(spark, sf001, {"one": tree, "other": tree}).collect()
+    assert len(learnt) == 4
+    assert rows[0].validation_auc == pytest.approx(rows[1].validation_auc)
+
+
 def test_choice_does_not_see_test_rows(spark, clean, tmp_path):
     """The validation figures stay the same when the test rows' labels are turned round."""
     turned = F.when(F.col(S.ATTRITION) == "Yes", "No").otherwise("Yes")
