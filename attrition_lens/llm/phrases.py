@@ -4,17 +4,20 @@ Counting every phrase of up to five words as text would shuffle many times the
 corpus, and nearly all of them are rare. Two passes over the texts avoid that:
 
 1. Each task hashes the words of a block of texts and takes the fingerprints of
-   all single words and word pairs from prefix polynomials (Rabin and Karp).
-   A shuffle adds up the fingerprints, and those that are frequent set a bit in a
-   filter of fixed size.
-2. A longer phrase can only be frequent if all word pairs in it are. For the
-   phrases that pass the filter, each task keeps a pointer to the first occurrence of a
+   all word pairs from prefix polynomials (Rabin and Karp). A shuffle adds up the
+   fingerprints, and those that are frequent set a bit in a filter of fixed size.
+2. A longer phrase can only be frequent if all word pairs in it are. At each word
+   only the longest phrase that passes the filter is taken, since the shorter ones
+   are its first words. Each task keeps a pointer to the first occurrence of a
    fingerprint in its block, compares the words of the others with it, so that
    phrases with one fingerprint stay apart, and writes the phrase's text with its
-   count. The counts of equal texts are added up and the frequent ones stay.
+   count. Phrases that share their first two words meet in one task in order, where
+   the counts of all their first words are added up and the frequent ones stay.
 
-A full filter would let more phrases through to the second shuffle and change no
-result. All counts are exact and cover all texts.
+Each distinct word of a block has one row, and each word starts at most one row of
+several words, however many phrases are frequent. A full filter would let longer
+phrases through to the second shuffle and change no result. All counts are exact
+and cover all texts.
 
 Phrases are counted for each ``lang`` by itself; a null ``lang`` counts as
 ``und``. Null and empty texts have no words. Repeated rows count as often as they
@@ -37,8 +40,6 @@ from attrition_lens.session import materialize
 
 #: Longest phrase in words.
 LONGEST = 5
-#: Phrases up to this length are all counted by fingerprint.
-COUNTED = 2
 LEAST_COUNT = 100
 #: A phrase goes if a longer one has this share, in per cent, of its occurrences.
 COVERED_PERCENT = 100
@@ -47,6 +48,9 @@ FILTER_BITS = 1 << 26
 BLOCK_BYTES = 2 << 20
 #: Ends a piece; it cannot be part of a word.
 STOP = "."
+#: Stands between the words of a counted phrase. It sorts before all that a word can hold, as words have it escaped.
+BETWEEN = "\0"
+ESCAPES = (("\1", "\1\2"), ("\0", "\1\1"))
 UNKNOWN_LANGUAGE = "und"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -81,7 +85,10 @@ class Words:
         texts = pc.replace_substring_regex(pc.binary_join_element_wise(texts, STOP, ""), r"[.,;:!?\n-\r]", f" {STOP} ")
         lists = pc.split_pattern(texts, " ")
         coded = lists.flatten().dictionary_encode()
-        at, self.spelt = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        spelt = coded.dictionary
+        for plain, escaped in ESCAPES:
+            spelt = pc.replace_substring(spelt, plain, escaped)
+        at, self.spelt = coded.indices.to_numpy(), spelt.to_pylist()
         languages = block["lang"].dictionary_encode()
         self.languages = languages.dictionary.to_pylist()
         language = np.repeat(languages.indices.to_numpy(), np.diff(lists.offsets.to_numpy()))
@@ -131,7 +138,7 @@ class Words:
             starts = starts[~equal]
 
     def phrase(self, start: int, length: int) -> str:
-        return " ".join([self.spelt[i] for i in self.at[start:start + length].tolist()])
+        return BETWEEN.join([self.spelt[i] for i in self.at[start:start + length].tolist()])
 
 
 def _has_bit(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -144,13 +151,12 @@ def _has_bit(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 def _count_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, BLOCK_BYTES):
         words = Words(block)
-        for length in range(1, COUNTED + 1):
-            found, count = np.unique(words.fingerprints(words.starts(length), length), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["fingerprint", "n"])
+        found, count = np.unique(words.fingerprints(words.starts(2), 2), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["fingerprint", "n"])
 
 
 def frequent_bits(texts: DataFrame, least: int, size: int = FILTER_BITS) -> np.ndarray:
-    """A filter that has a bit for every frequent word and word pair, in ``size`` bits however many there are."""
+    """A filter that has a bit for every frequent word pair, in ``size`` bits however many there are."""
     place = F.expr(f"pmod(fingerprint + if(fingerprint < 0, {(1 << 64) % size}, 0), {size})")
     rows = (texts.mapInArrow(_count_fingerprints, "fingerprint long, n long")
             .groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -170,14 +176,18 @@ def _count_phrases(filter_bits, longest: int) -> Callable:
             totals = np.bincount(words.language[~words.stops], minlength=len(words.languages))
             yield pa.RecordBatch.from_arrays([pa.array(words.languages, pa.string()), pa.array([""] * len(totals)), pa.array(totals)],
                                              names=["lang", "phrase", "f"])
-            frequent, chosen = np.zeros(len(words.at) + longest, bool), {}
-            for length in range(1, min(COUNTED, longest) + 1):
-                starts = words.starts(length)
-                chosen[length] = starts[_has_bit(bits, words.fingerprints(starts, length))]
-            frequent[chosen[length]] = True
-            for longer in range(length + 1, longest + 1):
-                chosen[longer] = chosen[longer - 1][frequent[chosen[longer - 1] + longer - length]]
-            for length, starts in chosen.items():
+            pairs = words.starts(2)
+            pairs = pairs[_has_bit(bits, words.fingerprints(pairs, 2))]
+            frequent, chosen = np.zeros(len(words.at) + longest, bool), {1: words.starts(1), 2: pairs}
+            frequent[pairs] = True
+            for longer in range(3, longest + 1):
+                chosen[longer] = chosen[longer - 1][frequent[chosen[longer - 1] + longer - 2]]
+            for length in range(1, longest + 1):
+                starts = chosen[length]
+                if 1 < length < longest:
+                    goes_on = np.zeros(len(words.at), bool)
+                    goes_on[chosen[length + 1]] = True
+                    starts = starts[~goes_on[starts]]
                 for first, count in words.distinct(starts, length):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(words.languages, pa.string()).take(pa.array(words.language[first])),
@@ -187,6 +197,55 @@ def _count_phrases(filter_bits, longest: int) -> Callable:
     return run
 
 
+def _first_words(phrase: str, length: int) -> str:
+    found = " ".join(phrase.split(BETWEEN)[:length])
+    for plain, escaped in reversed(ESCAPES):
+        found = found.replace(escaped, plain)
+    return found
+
+
+def _add_up(longest: int, least: int) -> Callable:
+    """Counts of the first words of all phrases, which come in order; single words have rows of their own."""
+    def frequent(rows: pa.RecordBatch, at: np.ndarray, counts: np.ndarray, length: int) -> pa.RecordBatch:
+        kept = counts >= least
+        if length == 1:
+            kept |= pc.equal(rows["phrase"], "").to_numpy(zero_copy_only=False)[at]
+        found = rows.take(pa.array(at[kept]))
+        return pa.RecordBatch.from_arrays(
+            [found["lang"], pa.array([_first_words(p, length) for p in found["phrase"].to_pylist()], pa.string()),
+             pa.array(counts[kept])], names=["lang", "phrase", "f"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row, and the counts so far of its first words, which may go on in the next batch.
+        last, begun = None, np.zeros(longest + 1, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks().to_batches()[0]
+            f = rows["f"].to_numpy().copy()
+            if last:
+                f[0] = 0
+            lists = pc.split_pattern(rows["phrase"], BETWEEN)
+            lengths = np.diff(lists.offsets.to_numpy())
+            words = np.full((len(f), longest), -1)
+            words[np.arange(longest) < lengths[:, None]] = lists.flatten().dictionary_encode().indices.to_numpy()
+            language = rows["lang"].dictionary_encode().indices.to_numpy()
+            differs = np.r_[True, language[1:] != language[:-1]]
+            for length in range(1, longest + 1):
+                differs[1:] |= words[1:, length - 1] != words[:-1, length - 1]
+                first = np.flatnonzero(differs)
+                counts = np.add.reduceat(np.where(lengths == 1 if length == 1 else lengths >= length, f, 0), first)
+                counts[0] += begun[length]
+                begun[length] = counts[-1]
+                yield frequent(rows, first[:-1], counts[:-1], length)
+            last = rows.slice(len(f) - 1)
+        if last:
+            for length in range(1, longest + 1):
+                yield frequent(last, np.zeros(1, int), begun[length:length + 1], length)
+
+    return run
+
+
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, f``: phrases of up to ``longest`` words that occur ``least`` times or more.
 
@@ -194,8 +253,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     held = docs.sparkSession.sparkContext.broadcast(frequent_bits(texts, least))
-    counted = (texts.mapInArrow(_count_phrases(held, longest), "lang string, phrase string, f long")
-               .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == "")))
+    schema = "lang string, phrase string, f long"
+    counted = (texts.mapInArrow(_count_phrases(held, longest), schema)
+               .repartition("lang", F.substring_index("phrase", BETWEEN, 2)).sortWithinPartitions("lang", "phrase")
+               .mapInArrow(_add_up(longest, least), schema))
     return materialize(counted, "frequent-phrases")
 
 

@@ -68,7 +68,8 @@ def test_equal_fingerprints_and_a_full_filter(spark, rows, monkeypatch):
         value = np.full(1, ~np.uint64(0))
 
     counts = Counter()
-    for batch in P._count_phrases(Held, 3)(iter([block])):
+    counted = pa.Table.from_batches(P._count_phrases(Held, 3)(iter([block]))).sort_by([("lang", "ascending"), ("phrase", "ascending")])
+    for batch in P._add_up(3, 1)(iter(counted.to_batches(max_chunksize=7))):
         for r in batch.to_pylist():
             counts[r["lang"], tuple(r["phrase"].split(" "))] += r["f"]
     expected, totals = count_all(rows, 3)
@@ -76,6 +77,29 @@ def test_equal_fingerprints_and_a_full_filter(spark, rows, monkeypatch):
     assert all(counts[lang, ("",)] == n for lang, n in totals.items())
 
 
+def test_a_word_starts_one_row_however_many_phrases_pass():
+    """Each phrase of a text without repeats passes the filter; it has a row for each word and one for each longest phrase."""
+    import pyarrow as pa
+    words = [f"w{i}" for i in range(1000)]
+    block = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([" ".join(words)])], names=["lang", "text"])
+
+    class Held:
+        value = np.full(1, ~np.uint64(0))
+
+    rows = [r["phrase"] for batch in P._count_phrases(Held, 5)(iter([block])) for r in batch.to_pylist()]
+    assert len(rows) == 1 + 1000 + 999
+
+
+def test_words_with_control_characters(spark):
+    """Made-up words with the characters that sort before a blank or stand between counted words."""
+    words = ["a", "a\x00", "a\x01", "\x01\x02", "\x00\x01", "b", "\x1f"]
+    draw = random.Random(3)
+    rows = [(lang, " ".join(draw.choices(words, k=40))) for lang in ("en", "e\x00n") for _ in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found = {(r.lang, r.phrase): r.f for r in P.frequent_phrases(docs, 5, 3).collect() if r.phrase}
+    assert found == {(lang, " ".join(phrase)): n for (lang, phrase), n in count_all(rows, 5)[0].items() if n >= 3}
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     big = 10 ** 13
     monkeypatch.setattr(P, "frequent_phrases", lambda *_: spark.createDataFrame(
